@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gymcast.config import APPARATUS, COMPOSITE, DEFAULT_TARGET_WEEK, LOGIT_EPS, LOGIT_HIGH, LOGIT_LOW
+from gymcast.operators.cleaning import CLEAN_CTE
 
 SERIES = ("athlete_id", "event")
 SERIES_ORDER = ("meet_day", "meet_id", "score_adj")
@@ -194,3 +195,88 @@ def random_split(features: DataFrame, seed: int = 42, train_share: float = 0.8)
     u = (F.abs(F.xxhash64(F.lit(seed), "athlete_id", "event", "meet_id", "week")) % 1_000_000) / 1_000_000.0
     split = F.when(u < train_share, F.lit("train")).otherwise(F.lit("test"))
     return features.select("athlete_id", "event", "week", "meet_id", "score_adj", split.alias("split"))
+
+
+# Reference SQL (DuckDB) for the feature reports, built on the cleaning chain's SQL.
+_SCORED_CTE = CLEAN_CTE + """,
+scored AS (SELECT * FROM clean WHERE score_adj IS NOT NULL)"""
+
+_FEATURES_CTE = _SCORED_CTE + """,
+feats AS (
+  SELECT athlete_id, event, week, meet_day, meet_id, score_adj,
+    max(score_adj) OVER past AS prior_high,
+    min(score_adj) OVER past AS prior_low,
+    avg(score_adj) OVER past AS prior_mean,
+    lag(score_adj, 1) OVER w AS lag_1,
+    lag(score_adj, 2) OVER w AS lag_2,
+    lag(score_adj, 3) OVER w AS lag_3,
+    (4 * lag(score_adj, 1) OVER w + 2 * lag(score_adj, 2) OVER w + lag(score_adj, 3) OVER w) / 7 AS weighted,
+    CAST(event = 'VT' AS INTEGER) AS ev_vt, CAST(event = 'UB' AS INTEGER) AS ev_ub,
+    CAST(event = 'BB' AS INTEGER) AS ev_bb, CAST(event = 'FX' AS INTEGER) AS ev_fx,
+    CAST(home_away = 'H' AS INTEGER) AS is_home
+  FROM scored
+  WINDOW w AS (PARTITION BY athlete_id, event ORDER BY meet_day, meet_id, score_adj),
+         past AS (PARTITION BY athlete_id, event ORDER BY meet_day, meet_id, score_adj
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)"""
+
+SCORE_FEATURES_SQL = "WITH " + _FEATURES_CTE + "\nSELECT * FROM feats"
+
+
+def next_week_features_sql(target_week: int) -> str:
+    return "WITH " + _SCORED_CTE + f""",
+hist AS (SELECT * FROM scored WHERE week < {target_week} AND event IN ('VT', 'UB', 'BB', 'FX')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id, event
+                               ORDER BY meet_day DESC, meet_id DESC, score_adj DESC) AS rn
+  FROM hist
+),
+nwf AS (
+  SELECT athlete_id, event, CAST({target_week} AS INTEGER) AS week, max(score_adj) AS prior_high,
+         min(score_adj) AS prior_low, avg(score_adj) AS prior_mean,
+         max(CASE WHEN rn = 1 THEN score_adj END) AS lag_1,
+         max(CASE WHEN rn = 2 THEN score_adj END) AS lag_2
+  FROM ranked GROUP BY athlete_id, event HAVING count(*) >= 2
+)"""
+
+
+NEXT_WEEK_FEATURES_SQL = next_week_features_sql(DEFAULT_TARGET_WEEK) + "\nSELECT * FROM nwf"
+
+TOP_FIVE_BY_EVENT_SQL = next_week_features_sql(DEFAULT_TARGET_WEEK) + """,
+leagues AS (SELECT athlete_id, min(league) AS league FROM clean GROUP BY athlete_id),
+ranked_top AS (
+  SELECT l.league, n.event, CAST(row_number() OVER (PARTITION BY l.league, n.event
+           ORDER BY round(n.prior_mean, 9) DESC, n.athlete_id) AS INTEGER) AS rank,
+         n.athlete_id, n.prior_mean, n.lag_1
+  FROM nwf n JOIN leagues l USING (athlete_id)
+)
+SELECT * FROM ranked_top WHERE rank <= 5"""
+
+SERIES_SIZE_FILTER_SQL = "WITH " + _SCORED_CTE + """
+SELECT athlete_id, event, week, meet_id, score_adj FROM scored
+WHERE (athlete_id, event) IN (SELECT athlete_id, event FROM scored GROUP BY ALL HAVING count(*) >= 3)"""
+
+CARRY_FORWARD_FEATURES_SQL = "WITH " + _FEATURES_CTE + """
+SELECT athlete_id, event, CAST(9 AS INTEGER) AS week, prior_high, prior_low, prior_mean, lag_1, lag_2, lag_3,
+       weighted, ev_vt, ev_ub, ev_bb, ev_fx, is_home
+FROM feats WHERE week = 8 AND lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL"""
+
+ZSCORE_SQL = "WITH " + _SCORED_CTE + """,
+st AS (SELECT avg(score_adj) AS m, stddev_samp(score_adj) AS s FROM scored)
+SELECT athlete_id, event, week, score_adj, (score_adj - m) / s AS z, ((score_adj - m) / s) * s + m AS back
+FROM scored, st"""
+
+BOUNDED_LOGIT_SQL = "WITH " + _SCORED_CTE + """,
+c AS (SELECT athlete_id, event, week, score_adj, least(greatest(score_adj, 9.0001), 9.9999) AS c
+      FROM scored WHERE event <> 'AA' AND score_adj >= 9)
+SELECT athlete_id, event, week, score_adj, ln((c - 9) / (10 - c)) AS logit,
+       (10 * exp(ln((c - 9) / (10 - c))) + 9) / (1 + exp(ln((c - 9) / (10 - c)))) AS back
+FROM c"""
+
+SEEN_SERIES_SQL = "WITH " + CLEAN_CTE + """
+SELECT athlete_id, event, week, meet_id, score_adj FROM clean
+WHERE week = 8 AND (athlete_id, event) IN (SELECT athlete_id, event FROM clean WHERE week < 8)"""
+
+HOLDOUT_SPLIT_SQL = "WITH " + _FEATURES_CTE + """
+SELECT athlete_id, event, week, meet_id, score_adj, CASE WHEN week < 8 THEN 'train' ELSE 'test' END AS split
+FROM feats WHERE week <= 8"""
