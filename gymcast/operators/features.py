@@ -223,7 +223,8 @@ feats AS (
 SCORE_FEATURES_SQL = "WITH " + _FEATURES_CTE + "\nSELECT * FROM feats"
 
 
-def next_week_features_sql(target_week: int) -> str:
+def next_week_features_sql(target_week: int | str) -> str:
+    """Reference SQL of the serving features; ``target_week`` may be a number or a SQL expression."""
     return "WITH " + _SCORED_CTE + f""",
 hist AS (SELECT * FROM scored WHERE week < {target_week} AND event IN ('VT', 'UB', 'BB', 'FX')),
 ranked AS (
@@ -240,7 +241,7 @@ nwf AS (
 )"""
 
 
-NEXT_WEEK_FEATURES_SQL = next_week_features_sql(DEFAULT_TARGET_WEEK) + "\nSELECT * FROM nwf"
+NEXT_WEEK_FEATURES_SQL = next_week_features_sql("(SELECT max(week) + 1 FROM clean)") + "\nSELECT * FROM nwf"
 
 TOP_FIVE_BY_EVENT_SQL = next_week_features_sql(DEFAULT_TARGET_WEEK) + """,
 leagues AS (SELECT athlete_id, min(league) AS league FROM clean GROUP BY athlete_id),
@@ -280,3 +281,22 @@ WHERE week = 8 AND (athlete_id, event) IN (SELECT athlete_id, event FROM clean W
 HOLDOUT_SPLIT_SQL = "WITH " + _FEATURES_CTE + """
 SELECT athlete_id, event, week, meet_id, score_adj, CASE WHEN week < 8 THEN 'train' ELSE 'test' END AS split
 FROM feats WHERE week <= 8"""
+
+
+def approx_distinct_athletes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per (league, week): approximate distinct athletes with an adjusted score (HyperLogLog++).
+
+    Sketches merge map-side, so the cost per group is constant however many rows it holds.
+    """
+    who = F.when(F.col("score_adj").isNotNull(), F.col("athlete_id"))
+    return clean.groupBy("league", "week").agg(F.approx_count_distinct(who, rsd).alias("athletes"))
+
+
+def approx_score_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per (event, week): exact count and approximate 10th, 50th and 90th percentiles."""
+    q = F.percentile_approx("score_adj", [0.1, 0.5, 0.9], accuracy)
+    out = scored(clean).groupBy("event", "week").agg(F.count("*").alias("n"), q.alias("_q"))
+    return out.select(
+        "event", "week", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p90"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gymcast.config import DEFAULT_TARGET_WEEK
-from gymcast.operators import cleaning, features
+from gymcast.operators import cleaning, features, participation, uncertainty, venue
 from gymcast.sources import tables
 
 
@@ -103,3 +103,81 @@ def seen_series(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 
 def holdout_split(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return features.holdout_split(score_features(spark, root), k)
+
+
+# Participation.
+
+
+def dense_week_grid(spark: SparkSession, root: str) -> DataFrame:
+    return participation.dense_week_grid(clean_rows(spark, root))
+
+
+def team_activity(spark: SparkSession, root: str) -> DataFrame:
+    return participation.team_activity(dense_week_grid(spark, root))
+
+
+def participation_panel(spark: SparkSession, root: str) -> DataFrame:
+    return participation.participation_panel(dense_week_grid(spark, root))
+
+
+def next_participation_features(
+    spark: SparkSession, root: str, target_week: int = DEFAULT_TARGET_WEEK
+) -> DataFrame:
+    return participation.next_participation_features(clean_rows(spark, root), target_week)
+
+
+# Venue effects.
+
+
+def weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return venue.weekly_rollup(long_rows(spark, root))
+
+
+def weekly_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return venue.weekly_pivot(weekly_rollup(spark, root))
+
+
+def venue_splits(spark: SparkSession, root: str) -> DataFrame:
+    return venue.venue_splits(weekly_rollup(spark, root))
+
+
+def venue_factors(spark: SparkSession, root: str) -> DataFrame:
+    return venue.venue_factors(venue_splits(spark, root))
+
+
+# Dispersion.
+
+
+def series_moments(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.series_moments(clean_rows(spark, root))
+
+
+def variance_curve(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.variance_curve(series_moments(spark, root))
+
+
+def robust_variance(spark: SparkSession, root: str, target_week: int | None = None) -> DataFrame:
+    return uncertainty.robust_variance(clean_rows(spark, root), target_week)
+
+
+def series_max(spark: SparkSession, root: str, target_week: int | None = None) -> DataFrame:
+    return uncertainty.series_max(clean_rows(spark, root), target_week)
+
+
+def model_variance(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.model_variance(clean_rows(spark, root), variance_curve(spark, root))
+
+
+def beta_parameters(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.beta_parameters(model_variance(spark, root))
+
+
+# Approximate dashboards.
+
+
+def approx_distinct_athletes(spark: SparkSession, root: str) -> DataFrame:
+    return features.approx_distinct_athletes(clean_rows(spark, root))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return features.approx_score_quantiles(clean_rows(spark, root))

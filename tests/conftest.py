@@ -75,28 +75,43 @@ def _scalar(v):
     return str(v)
 
 
-def _normal(df: pd.DataFrame, digits: int) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        col = out[c]
-        if pd.api.types.is_float_dtype(col):
-            out[c] = col.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else round(v, digits) + 0.0)
-        else:
-            out[c] = col.map(_scalar)
-    return out.astype(object).where(out.notna(), None)
+def _cell(v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, bool) or type(v).__name__ == "bool_":
+        return str(bool(v))
+    if isinstance(v, (int, float)) or type(v).__name__ in ("float64", "float32", "int64", "int32", "int16", "int8"):
+        return float(v) + 0.0
+    return _scalar(v)
+
+
+def _key(row: tuple, digits: int) -> tuple:
+    return tuple(
+        (x is None, round(x, digits - 2) if isinstance(x, float) else str(x)) for x in row
+    )
 
 
 def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
-    norm = _normal(df, digits)
-    return sorted((tuple(r) for r in norm.itertuples(index=False)), key=lambda t: tuple((x is None, str(x)) for x in t))
+    rows = [tuple(_cell(v) for v in r) for r in df.astype(object).itertuples(index=False)]
+    return sorted(rows, key=lambda r: _key(r, digits))
+
+
+def _same(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
 
 
 def assert_matches_sql(spark_df, root: str, sql: str, digits: int = 6) -> None:
-    """The Spark result equals the DuckDB reference query as a multiset of rows."""
+    """The Spark result equals the DuckDB reference query as a multiset of rows.
+
+    Doubles compare within 10^-digits (absolute or relative); rows are paired after sorting.
+    """
     got = spark_df.toPandas()
     want = duck(root).execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, digits), rows_of(want, digits)
     assert len(g) == len(w), (len(g), len(w))
-    diff = [(a, b) for a, b in zip(g, w) if a != b]
+    tol = 10.0 ** -digits
+    diff = [(a, b) for a, b in zip(g, w) if not all(_same(x, y, tol) for x, y in zip(a, b))]
     assert not diff, diff[:5]
