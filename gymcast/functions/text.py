@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters that decomposition alone would drop, mapped to their usual ASCII spelling:
 # o-slash, ae ligatures, sharp s, curly single quotes and the en and em dashes.
@@ -38,7 +39,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_batch(names: pd.Series) -> pd.Series:
     return names.map(fold_text, na_action="ignore")
 
