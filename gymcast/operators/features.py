@@ -61,41 +61,58 @@ def default_target_week(clean: DataFrame) -> int:
     return int(latest) + 1 if latest is not None else 1
 
 
-def next_week_features(clean: DataFrame, target_week: int | None = None) -> DataFrame:
-    """Serving features for ``target_week`` from scores of earlier weeks only.
+def next_week_features_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
+    """Serving features for several target weeks in one aggregation.
 
-    One row per apparatus series with at least two earlier scores.
+    ``targets`` has a ``target_week`` column with a few distinct weeks (bounded by the season
+    length); it is broadcast and joined by ``week < target_week``, so each scored row feeds
+    every later target. Output: one row per (target_week, series) with at least two scores.
     """
-    if target_week is None:
-        target_week = default_target_week(clean)
-    hist = scored(clean).filter(
-        (F.col("week") < target_week) & F.col("event").isin(*APPARATUS)
-    ).select(*SERIES, *SERIES_ORDER)
+    t = F.broadcast(targets.select(F.col("target_week").cast("int")).distinct())
+    hist = (
+        scored(clean)
+        .filter(F.col("event").isin(*APPARATUS))
+        .select(*SERIES, *SERIES_ORDER, "week")
+        .join(t, F.col("week") < F.col("target_week"))
+    )
     s = F.col("score_adj")
-    stats = hist.groupBy(*SERIES).agg(
+    # The latest score is the one with the greatest order struct; the one before needs a rank.
+    order = F.struct(*[F.col(c) for c in SERIES_ORDER])
+    stats = hist.groupBy("target_week", *SERIES).agg(
         F.max(s).alias("prior_high"), F.min(s).alias("prior_low"), F.avg(s).alias("prior_mean"),
-        F.count("*").alias("n"),
+        F.count("*").alias("n"), F.max_by(s, order).alias("lag_1"),
+    )
+    latest_first = Window.partitionBy("target_week", *SERIES).orderBy(
+        *[F.col(c).desc() for c in SERIES_ORDER]
     )
-    latest_first = Window.partitionBy(*SERIES).orderBy(*[F.col(c).desc() for c in SERIES_ORDER])
-    last_two = (
+    second = (
         hist.withColumn("rn", F.row_number().over(latest_first))
-        .filter(F.col("rn") <= 2)
-        .groupBy(*SERIES)
-        .agg(
-            F.max(F.when(F.col("rn") == 1, s)).alias("lag_1"),
-            F.max(F.when(F.col("rn") == 2, s)).alias("lag_2"),
-        )
+        .filter(F.col("rn") == 2)
+        .select("target_week", *SERIES, s.alias("lag_2"))
     )
     return (
         stats.filter(F.col("n") >= 2)
-        .join(last_two, list(SERIES))
+        .join(second, ["target_week", *SERIES])
         .select(
-            *SERIES, F.lit(target_week).cast("int").alias("week"), "prior_high", "prior_low",
-            "prior_mean", "lag_1", "lag_2",
+            "target_week", *SERIES, "prior_high", "prior_low", "prior_mean", "lag_1", "lag_2",
         )
     )
 
 
+def next_week_features(clean: DataFrame, target_week: int | None = None) -> DataFrame:
+    """Serving features for ``target_week`` from scores of earlier weeks only.
+
+    One row per apparatus series with at least two earlier scores.
+    """
+    if target_week is None:
+        target_week = default_target_week(clean)
+    targets = clean.sparkSession.range(1).select(F.lit(int(target_week)).alias("target_week"))
+    return next_week_features_for(clean, targets).select(
+        *SERIES, F.col("target_week").alias("week"), "prior_high", "prior_low", "prior_mean",
+        "lag_1", "lag_2",
+    )
+
+
 def athlete_league(clean: DataFrame) -> DataFrame:
     """Each athlete's league: the smallest league of their rows."""
     return clean.groupBy("athlete_id").agg(F.min("league").alias("league"))

@@ -142,7 +142,7 @@ def _strip_sql(expr: str) -> str:
     return _STRIP.format(x=expr)
 
 
-_LISTINGS_CTE = """
+LISTINGS_CTE = """
 pz AS (
   SELECT page_id, league, filter_event, coalesce(names, []) AS names, coalesce(prices, []) AS prices,
          coalesce(bios, []) AS bios,
@@ -155,7 +155,7 @@ listings AS (
   FROM pz, LATERAL (SELECT unnest(range(1, n + 1)) AS i)
   WHERE """ + _strip_sql("names[i]") + """ <> ''
 ),
-parsed AS (
+parsed_listings AS (
   SELECT page_id, position, league,
     CASE WHEN regexp_matches(label, '^(.*) \\((\\w\\w)\\)$') THEN regexp_extract(label, '^(.*) \\((\\w\\w)\\)$', 1) ELSE label END AS raw_name,
     CASE WHEN len(string_split(""" + _strip_sql("bio") + """, ' - ')) = 3 THEN string_split(""" + _strip_sql("bio") + """, ' - ')[1] ELSE '' END AS class_year,
@@ -166,13 +166,13 @@ parsed AS (
 ),
 prices AS (
   SELECT page_id, position, league, """ + fold_sql("raw_name") + """ AS name, class_year, team, event, price
-  FROM parsed WHERE price IS NOT NULL
+  FROM parsed_listings WHERE price IS NOT NULL
 ),
 roster AS (SELECT DISTINCT league, athlete_id, name, team FROM meet_scores)"""
 
-EXTRACT_LISTINGS_SQL = "WITH " + _LISTINGS_CTE + "\nSELECT * FROM listings"
+EXTRACT_LISTINGS_SQL = "WITH " + LISTINGS_CTE + "\nSELECT * FROM listings"
 
-BUILD_PRICE_LIST_SQL = "WITH " + _LISTINGS_CTE + "\nSELECT * FROM prices"
+BUILD_PRICE_LIST_SQL = "WITH " + LISTINGS_CTE + "\nSELECT * FROM prices"
 
 FOLD_NAMES_SQL = "SELECT DISTINCT name, " + fold_sql("name") + " AS folded FROM meet_scores WHERE name IS NOT NULL"
 
@@ -188,7 +188,7 @@ SELECT page_id, n_names, n_prices, n_bios, NOT (n_names = n_prices AND n_prices
        tagged, n_names > 0 AND tagged < 3 AS filter_suspect
 FROM s"""
 
-PRICE_COVERAGE_SQL = "WITH " + _LISTINGS_CTE + """,
+PRICE_COVERAGE_SQL = "WITH " + LISTINGS_CTE + """,
 g AS (
   SELECT league, name, list_distinct(list(event) FILTER (WHERE event IN ('VT', 'UB', 'BB', 'FX', 'AA'))) AS have
   FROM prices GROUP BY league, name
@@ -197,11 +197,11 @@ SELECT league, name, CAST(len(coalesce(have, [])) AS INTEGER) AS n_events,
        array_to_string(list_filter(['VT', 'UB', 'BB', 'FX', 'AA'], lambda c: NOT list_contains(coalesce(have, []), c)), ',') AS missing
 FROM g WHERE len(coalesce(have, [])) < 5"""
 
-LINK_PRICES_SQL = "WITH " + _LISTINGS_CTE + """
+LINK_PRICES_SQL = "WITH " + LISTINGS_CTE + """
 SELECT p.page_id, p.position, p.league, p.name, p.event, p.price, r.athlete_id, coalesce(r.team, p.team) AS team
 FROM prices p LEFT JOIN roster r ON r.league = p.league AND r.name = p.name"""
 
-TRACKED_TEAMS_SQL = "WITH " + _LISTINGS_CTE + """,
+TRACKED_TEAMS_SQL = "WITH " + LISTINGS_CTE + """,
 rt AS (SELECT DISTINCT league, team FROM roster)
 SELECT league, team FROM rt
 WHERE EXISTS (

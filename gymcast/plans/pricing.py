@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gymcast.operators import pricing, schedule
 from gymcast.plans.scores import distinct_roster
+from gymcast.plans.staging import staged
 from gymcast.sources import tables
 
 
@@ -14,7 +15,10 @@ def extract_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_price_list(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.build_price_list(tables.price_pages(spark, root))
+    return staged(
+        spark, root, "price_list", ("price_pages",),
+        lambda: pricing.build_price_list(tables.price_pages(spark, root)),
+    )
 
 
 def unpriced_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +60,11 @@ def match_team_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_status(spark: SparkSession, root: str) -> DataFrame:
-    return schedule.team_status(
-        match_team_names(spark, root), tables.schedule_lines(spark, root), valid_teams(spark, root)
+    return staged(
+        spark, root, "team_status", ("schedule_lines", "team_aliases", "meet_scores"),
+        lambda: schedule.team_status(
+            match_team_names(spark, root), tables.schedule_lines(spark, root), valid_teams(spark, root)
+        ),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import cleaning, features, participation, uncertainty, venue
+from gymcast.plans.staging import staged
 from gymcast.sources import tables
 
 
@@ -30,7 +31,11 @@ def long_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_scores(long_rows(spark, root), tables.home_factors(spark, root))
+    """Venue-adjusted scores, staged once per run: nearly every later job starts here."""
+    return staged(
+        spark, root, "clean_scores", ("meet_scores", "home_factors"),
+        lambda: cleaning.clean_scores(long_rows(spark, root), tables.home_factors(spark, root)),
+    )
 
 
 def upsert_score_collections(spark: SparkSession, root: str) -> DataFrame:
