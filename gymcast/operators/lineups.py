@@ -269,52 +269,67 @@ def prune_pool(pool: DataFrame) -> DataFrame:
     return pool.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("slots") + 1).drop("_rn")
 
 
+class _EventPool:
+    """One event's candidates of a scenario as arrays, ordered for seeding."""
+
+    def __init__(self, ids: np.ndarray, price: np.ndarray, score: np.ndarray, slots: int):
+        order = np.lexsort((ids, -score, price))
+        self.ids, self.price, self.score = ids[order], price[order], score[order]
+        self.member = np.zeros(len(ids), dtype=bool)
+        self.member[: min(slots, len(ids))] = True
+
+    def cost(self) -> float:
+        return float(self.price[self.member].sum())
+
+    def best_upgrade(self) -> tuple[float, int, int, float] | None:
+        """(value, index in, index out, price delta) of the best swap for the weakest member."""
+        members = np.flatnonzero(self.member)
+        weakest = members[np.lexsort((self.ids[members], self.score[members]))[0]]
+        wp, ws = self.price[weakest], self.score[weakest]
+        ok = ~self.member & (self.price > wp) & (self.score > ws)
+        if not ok.any():
+            return None
+        idx = np.flatnonzero(ok)
+        value = 1000.0 * (self.score[idx] - ws) / (self.price[idx] - wp)
+        pick = idx[np.lexsort((self.ids[idx], -value))[0]]
+        return float(1000.0 * (self.score[pick] - ws) / (self.price[pick] - wp)), int(pick), int(weakest), float(
+            self.price[pick] - wp
+        )
+
+
 def greedy_lineup(pool: pd.DataFrame) -> pd.DataFrame:
     """Seed and upgrade one scenario's lineup in memory (its pool is small and bounded)."""
     budget = float(pool["budget"].iloc[0])
     slots = int(pool["slots"].iloc[0])
-    p = pool.sort_values(["event", "price", "adjusted_score", "athlete_id"], ascending=[True, True, False, True])
-    members: dict[str, list[int]] = {}
-    info = {}
-    for row in p.itertuples(index=False):
-        info[(row.event, row.athlete_id)] = (float(row.price), float(row.adjusted_score))
-        members.setdefault(row.event, [])
-        if len(members[row.event]) < slots:
-            members[row.event].append(int(row.athlete_id))
-    members = {e: m for e, m in members.items() if m}
-    by_event = {e: g for e, g in p.groupby("event", sort=True)}
-    seed_total = sum(info[(e, a)][0] for e, ms in members.items() for a in ms)
+    events = {
+        e: _EventPool(
+            g["athlete_id"].to_numpy(dtype=np.int64), g["price"].to_numpy(dtype=float),
+            g["adjusted_score"].to_numpy(dtype=float), slots,
+        )
+        for e, g in pool.groupby("event", sort=True)
+    }
+    seed_total = sum(ev.cost() for ev in events.values())
     total = seed_total
     while total < budget:
         best = None
-        for event in sorted(members):
-            ms = members[event]
-            w_id = min(ms, key=lambda a: (info[(event, a)][1], a))
-            wp, ws = info[(event, w_id)]
-            g = by_event[event]
-            cand = g[(~g["athlete_id"].isin(ms)) & (g["price"] > wp) & (g["adjusted_score"] > ws)]
-            if cand.empty:
+        for name in sorted(events):
+            up = events[name].best_upgrade()
+            if up is None or up[3] > budget - total:
                 continue
-            dp = cand["price"].to_numpy() - wp
-            ds = cand["adjusted_score"].to_numpy() - ws
-            value = 1000.0 * ds / dp
-            order = np.lexsort((cand["athlete_id"].to_numpy(), -value))
-            i = order[0]
-            if dp[i] > budget - total:
-                continue
-            pick = (value[i], event, int(cand["athlete_id"].to_numpy()[i]), w_id, dp[i])
-            if best is None or pick[0] > best[0]:
-                best = pick
+            if best is None or up[0] > best[0]:
+                best = (up[0], name, up[1], up[2], up[3])
         if best is None:
             break
-        _, event, in_id, out_id, dp = best
-        members[event] = [a for a in members[event] if a != out_id] + [in_id]
-        total += dp
-    rows = [
-        (int(pool["scenario_id"].iloc[0]), e, a, "starter", info[(e, a)][0], info[(e, a)][1], seed_total > budget)
-        for e, ms in sorted(members.items())
-        for a in sorted(ms)
-    ]
+        _, name, pick, out, delta = best
+        events[name].member[out] = False
+        events[name].member[pick] = True
+        total += delta
+    sid = int(pool["scenario_id"].iloc[0])
+    rows = []
+    for name in sorted(events):
+        ev = events[name]
+        for i in np.flatnonzero(ev.member)[np.argsort(ev.ids[ev.member], kind="stable")]:
+            rows.append((sid, name, int(ev.ids[i]), "starter", float(ev.price[i]), float(ev.score[i]), seed_total > budget))
     return pd.DataFrame(
         rows, columns=["scenario_id", "event", "athlete_id", "role", "price", "adjusted_score", "over_budget"]
     )
@@ -338,9 +353,12 @@ def bench_fill(pool: DataFrame, starters: DataFrame) -> DataFrame:
     return cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*POOL_COLUMNS)
 
 
-def select_lineups(pool: DataFrame) -> DataFrame:
-    """Starters and bench picks of every scenario."""
-    starters = select_starters(pool)
+def select_lineups(pool: DataFrame, starters: DataFrame | None = None) -> DataFrame:
+    """Starters and bench picks of every scenario.
+
+    ``starters`` may be passed when already materialised, so the search is not run twice.
+    """
+    starters = select_starters(pool) if starters is None else starters
     over = starters.select("scenario_id", "over_budget").distinct()
     bench = bench_fill(pool, starters).join(over, "scenario_id").select(
         "scenario_id", "event", "athlete_id", F.lit("bench").alias("role"), "price", "adjusted_score",

@@ -112,13 +112,17 @@ def swap_step(spark: SparkSession, root: str) -> DataFrame:
     return lineups.swap_step(pool, lineups.seed_lineup(pool))
 
 
+def starters(spark: SparkSession, root: str) -> DataFrame:
+    """Starters of every scenario, staged: the upgrade search runs once per run."""
+    return staged(spark, root, "starters", ALL_INPUTS, lambda: lineups.select_starters(scenario_pool(spark, root)))
+
+
 def select_lineups(spark: SparkSession, root: str) -> DataFrame:
-    return lineups.select_lineups(scenario_pool(spark, root))
+    return lineups.select_lineups(scenario_pool(spark, root), starters(spark, root))
 
 
 def bench_fill(spark: SparkSession, root: str) -> DataFrame:
-    pool = scenario_pool(spark, root)
-    return lineups.bench_fill(pool, lineups.select_starters(pool))
+    return lineups.bench_fill(scenario_pool(spark, root), starters(spark, root))
 
 
 def lineup_totals(spark: SparkSession, root: str) -> DataFrame:
