@@ -40,7 +40,9 @@ def series_moments(clean: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
         )
     )
-    return out.filter((F.col("n") >= MIN_SERIES_SCORES) & (F.col("mean") > COMPETITIVE_MEAN))
+    # The mean is rounded to nine decimals before the threshold test, so that a mean landing
+    # exactly on 9.5 is judged alike whatever the summation order.
+    return out.filter((F.col("n") >= MIN_SERIES_SCORES) & (F.round("mean", 9) > COMPETITIVE_MEAN))
 
 
 def variance_curve(moments: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ scored AS (SELECT * FROM clean WHERE score_adj IS NOT NULL),
 moments AS (
   SELECT athlete_id, event, avg(score_adj) AS mean, var_samp(score_adj) AS var, count(*) AS n
   FROM scored WHERE event IN ('VT', 'UB', 'BB', 'FX') GROUP BY athlete_id, event
-  HAVING count(*) >= 3 AND avg(score_adj) > 9.5
+  HAVING count(*) >= 3 AND round(avg(score_adj), 9) > 9.5
 ),
 dflt AS (SELECT * FROM (VALUES ('VT', 0.5), ('UB', 1.0), ('BB', 0.8), ('FX', 0.6)) AS t(event, default_coef)),
 fit AS (
