@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import features as feature_ops
-from gymcast.operators import models
+from gymcast.operators import models, trees
 from gymcast.operators import participation as participation_ops
 from gymcast.plans import scores
 from gymcast.plans.staging import staged
@@ -77,3 +77,18 @@ def residual_by_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 def series_calibration(spark: SparkSession, root: str) -> DataFrame:
     return models.series_calibration(backtest_predictions(spark, root))
+
+
+def boosted_trees(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    return trees.boosted_trees(feature_rows(spark, root), k)[1]
+
+
+def random_search(spark: SparkSession, root: str) -> DataFrame:
+    return trees.random_search(feature_rows(spark, root))
+
+
+def feature_attribution(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Mean absolute Shapley attribution per feature over every tree feature row."""
+    feats = feature_rows(spark, root)
+    model, _ = trees.boosted_trees(feats, k)
+    return trees.mean_abs_attribution(trees.row_attributions(model, trees.tree_rows(feats)))

@@ -171,3 +171,19 @@ def test_random_intercept_matches_dense_reml(spark):
     assert est["week"] == pytest.approx(beta[1], abs=2e-4)
     assert est["resid_var"] == pytest.approx(sigma2, rel=0.02)
     assert est["group_var"] == pytest.approx(lam * sigma2, rel=0.05, abs=1e-4)
+
+
+def test_tree_attributions_sum_to_predictions(spark):
+    from gymcast.operators import trees
+
+    df = _feature_frame(spark, n=300)
+    model, test = trees.boosted_trees(df, 9, max_iter=8, step=0.3, depth=3)
+    rows = trees.tree_rows(df)
+    att = trees.row_attributions(model, rows).toPandas().sort_values(["athlete_id"]).reset_index(drop=True)
+    pred = model.transform(rows).select("athlete_id", "prediction").toPandas().sort_values("athlete_id").reset_index(drop=True)
+    total = att[[c for c in att.columns if c.startswith("phi_")]].sum(axis=1) + att["baseline"]
+    assert np.allclose(total.to_numpy(), pred["prediction"].to_numpy(), atol=1e-9)
+    pdf = test.toPandas()
+    train_mean = df.filter("week < 9").toPandas()["score_adj"].mean()
+    rmse = float(np.sqrt(((pdf.actual - pdf.pred) ** 2).mean()))
+    assert rmse < float(np.sqrt(((pdf.actual - train_mean) ** 2).mean()))
