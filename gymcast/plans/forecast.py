@@ -118,3 +118,16 @@ def stream_score_collections(spark: SparkSession, root: str) -> DataFrame:
     """Stream the score collections into a fresh store and return the current table."""
     folder = f"{shared_dir(spark)}/streams/{uuid.uuid4().hex[:12]}"
     return ingest_available(spark, table_path(root, "meet_scores"), f"{folder}/store", f"{folder}/checkpoint")
+
+
+def mixed_nested(spark: SparkSession, root: str, grouping: str = "athlete") -> DataFrame:
+    """Nested mixed model: a per-athlete (or per-series) intercept with meets nested inside."""
+    group = ("athlete_id",) if grouping == "athlete" else ("athlete_id", "event")
+    rows = mixed.design_rows(scores.clean_rows(spark, root), group)
+    return mixed.nested_table(spark, mixed.nested_model(rows, group), grouping)
+
+
+def backtest_mixed(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling backtest of the nested model (maximum likelihood) from the fourth week."""
+    rows = mixed.design_rows(scores.clean_rows(spark, root))
+    return mixed.backtest_nested(rows)
