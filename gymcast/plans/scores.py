@@ -15,7 +15,13 @@ from gymcast.sources import tables
 
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.current_scores(tables.meet_scores(spark, root))
+    """The current score table (latest collection of each scraped row), staged once per run:
+    the meet assignment reads it several times, and re-aggregating raw collections each
+    time would repeat the widest shuffle of the job."""
+    return staged(
+        spark, root, "current_scores", ("meet_scores",),
+        lambda: cleaning.current_scores(tables.meet_scores(spark, root)),
+    )
 
 
 def dated_rows(spark: SparkSession, root: str) -> DataFrame:
