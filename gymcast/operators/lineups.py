@@ -75,7 +75,8 @@ def stand_in_candidates(
 
 def canonical_team(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adds ``canonical``: the alias target of ``team`` when it is an alias, else the team."""
-    a = F.broadcast(aliases.select(F.col("alias").alias("_alias"), F.col("team").alias("_target")))
+    # The alias table grows with the number of teams: adaptive execution broadcasts it by size.
+    a = aliases.select(F.col("alias").alias("_alias"), F.col("team").alias("_target"))
     return df.join(a, df["team"] == a["_alias"], "left").withColumn(
         "canonical", F.coalesce("_target", "team")
     ).drop("_alias", "_target")
@@ -152,11 +153,18 @@ def double_header_boost(boosted: DataFrame, curve: DataFrame, personal: DataFram
         curve,
     )
     ceiling = F.lit(CEILING)
-    m = F.col("pred_score") + F.col("home_boost")
     late = F.col("week") >= PERSONAL_VARIANCE_FROM_WEEK
-    variance = F.when(late, F.col("_pv")).otherwise(curve_variance(m, F.col("_coef"), ceiling))
-    a, b = beta_shapes(m, variance, ceiling)
-    gain = best_of_two_gain(m, a, b, ceiling)
+    # Intermediate columns are materialised step by step: the shapes feed six log-gamma terms,
+    # and inlining them would give one expression too large for code generation.
+    rows = rows.withColumn("_m", F.col("pred_score") + F.col("home_boost"))
+    m = F.col("_m")
+    rows = rows.withColumn(
+        "_var", F.when(late, F.col("_pv")).otherwise(curve_variance(m, F.col("_coef"), ceiling))
+    )
+    a, b = beta_shapes(m, F.col("_var"), ceiling)
+    rows = rows.withColumn("_a", a).withColumn("_b", b)
+    rows = rows.withColumn("_gain", best_of_two_gain(m, F.col("_a"), F.col("_b"), ceiling))
+    gain = F.col("_gain")
     capped = F.when(
         F.col("_best").isNotNull(), F.least(gain, F.greatest(F.lit(0.0), F.col("_best") - m))
     ).otherwise(gain)
@@ -400,7 +408,7 @@ def stage_counts(
     """Row counts of the weekly run per (league, week) and metric; zero counts are kept."""
     t = targets.select("league", F.col("week").alias("target_week")).distinct()
     cut = (
-        clean.select("league", "week").join(F.broadcast(t), "league")
+        clean.select("league", "week").join(t, "league")
         .filter(F.col("week") >= F.col("target_week"))
         .groupBy("league", F.col("target_week").alias("week")).agg(F.count("*").alias("cut_off"))
     )

@@ -51,7 +51,8 @@ def explode_matchups(lines: DataFrame) -> DataFrame:
 
 def valid_teams(collections: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per league, the distinct teams of its score rows, each replaced by its alias target."""
-    a = F.broadcast(aliases.select("alias", F.col("team").alias("_target")))
+    # The alias table grows with the number of teams: adaptive execution broadcasts it by size.
+    a = aliases.select("alias", F.col("team").alias("_target"))
     teams = collections.select("league", "team").distinct()
     return (
         teams.join(a, teams["team"] == a["alias"], "left")
