@@ -218,3 +218,37 @@ EXPLODE_MATCHUPS_SQL = "WITH " + SCHEDULE_CTE + "\nSELECT * FROM mentions"
 MATCH_TEAM_NAMES_SQL = "WITH " + SCHEDULE_CTE + "\nSELECT * FROM matched"
 
 TEAM_STATUS_SQL = "WITH " + SCHEDULE_CTE + "\nSELECT * FROM status"
+
+
+def _flag_sql(kind: str, flag: str) -> str:
+    return (
+        f"CASE WHEN EXISTS (SELECT 1 FROM last_ov l WHERE l.league = s.league AND l.week = s.week AND l.kind = '{kind}') "
+        f"THEN EXISTS (SELECT 1 FROM named n WHERE n.league = s.league AND n.week = s.week AND n.kind = '{kind}' "
+        f"AND n.team = s.team) ELSE s.{flag} END AS {flag}"
+    )
+
+
+STATUS_OVERRIDES_SQL = "WITH " + SCHEDULE_CTE + """,
+ov AS (SELECT * FROM status_overrides
+       WHERE action IN ('clear', 'replace') AND kind IN ('bye', 'double_header', 'home')),
+last_ov AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY league, week, kind ORDER BY override_id DESC) AS rn FROM ov)
+  WHERE rn = 1
+),
+pieces AS (
+  SELECT l.league, l.week, l.kind, l.action,
+         regexp_replace(""" + _s(_s("p")) + """, '\\s+[0-9]+\\.[0-9]+$', '') AS t
+  FROM last_ov l, LATERAL (SELECT unnest(string_split(l.teams_text, ',')) AS p)
+),
+named AS (
+  SELECT DISTINCT p.league, p.week, p.kind, coalesce(ao.team, ex.team, nc.team) AS team
+  FROM pieces p
+  LEFT JOIN alias_ok ao ON ao.league = p.league AND ao.alias = p.t
+  LEFT JOIN valid ex ON ex.league = p.league AND ex.team = p.t
+  LEFT JOIN nocase nc ON nc.league = p.league AND nc.lt = lower(p.t)
+  WHERE p.action = 'replace' AND coalesce(ao.team, ex.team, nc.team) IS NOT NULL
+)
+SELECT s.league, s.week, s.team, s.meets, s.home_meets, """ + ", ".join(
+    _flag_sql(k, f) for k, f in (("home", "is_home"), ("double_header", "is_double"), ("bye", "is_bye"))
+) + "\nFROM status s"
