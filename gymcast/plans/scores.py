@@ -33,7 +33,11 @@ def with_meet_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def long_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.scores_long(with_meet_ids(spark, root))
+    """One row per athlete, meet and event, staged: the adjusted scores and the venue
+    rollups both start from it."""
+    return staged(
+        spark, root, "scores_long", ("meet_scores",), lambda: cleaning.scores_long(with_meet_ids(spark, root))
+    )
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
