@@ -131,3 +131,13 @@ def extract_score_rows(pages: DataFrame) -> DataFrame:
         "page_id", "meet_date", "opponent", *[score(c).alias(c) for c in ("vt", "ub", "bb", "fx", "aa")],
         "home_away", "team", F.col("athlete_id").try_cast("bigint").alias("athlete_id"), "name",
     )
+
+
+def extract_links(pages: DataFrame, css_class: str | None = None) -> DataFrame:
+    """Non-empty text of every link of each page (optionally only links with ``css_class``),
+    such as the matchup lines of a saved schedule page."""
+    attrs = rf'[^>]*class="[^"]*\b{css_class}\b[^"]*"[^>]*' if css_class else r"[^>]*"
+    texts = F.regexp_extract_all("html", F.lit(rf"(?s)<a{attrs}>(.*?)</a>"), 1)
+    rows = pages.select("page_id", F.posexplode(texts).alias("position", "raw"))
+    text = strip(_unescape(F.regexp_replace("raw", r"<[^>]*>", "")))
+    return rows.select("page_id", F.col("position").cast("int"), text.alias("text")).filter(F.col("text") != "")

@@ -62,3 +62,49 @@ def lineup_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 def status_overrides(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "status_overrides")
+
+
+# Spark DDL of every input table, used when a table arrives as headed CSV instead of Parquet.
+TABLE_SCHEMAS = {
+    "meet_scores": (
+        "meet_date string, opponent string, vt double, ub double, bb double, fx double, aa double, "
+        "home_away string, team string, athlete_id bigint, name string, league string, collected_at timestamp"
+    ),
+    "schedule_lines": "league string, week int, matchup string",
+    "team_aliases": "alias string, team string",
+    "home_factors": "event string, venue_factor double",
+    "lineup_scenarios": (
+        "scenario_id bigint, league string, week int, budget double, min_prob double, slots int, bench_price double"
+    ),
+    "status_overrides": (
+        "override_id bigint, league string, week int, kind string, action string, teams_text string"
+    ),
+}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, optional: bool = False) -> DataFrame:
+    """Read a headed CSV with the table's fixed schema; empty cells are null.
+
+    An ``optional`` table that does not exist reads as an empty frame of the same schema, so a
+    missing lookup behaves like an empty one.
+    """
+    schema = TABLE_SCHEMAS[name]
+    if optional and not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+    """Overwrite a stage's output; with ``partition_by`` only the partitions present are replaced."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.save(path)

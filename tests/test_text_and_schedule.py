@@ -105,3 +105,27 @@ def test_trailing_score_removal(spark, text, want):
 
     got = spark.createDataFrame([(text,)], "t string").select(without_trailing_score(F.col("t")).alias("x")).first().x
     assert got == want
+
+
+def test_csv_round_trip_and_optional_table(spark, tmp_path):
+    from gymcast.sources.tables import read_csv_table, write_table
+
+    # Made-up factors; one cell left empty.
+    df = spark.createDataFrame([("VT", 0.01), ("UB", None)], "event string, venue_factor double")
+    path = str(tmp_path / "factors")
+    write_table(df, path, "csv")
+    back = {r.event: r.venue_factor for r in read_csv_table(spark, path, "home_factors").collect()}
+    assert back == {"VT": 0.01, "UB": None}
+    assert read_csv_table(spark, str(tmp_path / "absent"), "team_aliases", optional=True).count() == 0
+
+
+def test_link_texts(spark):
+    from gymcast.sources.pages import extract_links
+
+    # A made-up schedule page.
+    html = '<a class="m">Alder, Birch @ Cedar</a><a class="m"> </a><a href="x"><b>Dogwood</b> &amp; Elm (Classic)</a>'
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert [r.text for r in extract_links(pages).orderBy("position").collect()] == [
+        "Alder, Birch @ Cedar", "Dogwood & Elm (Classic)",
+    ]
+    assert [r.text for r in extract_links(pages, "m").collect()] == ["Alder, Birch @ Cedar"]
