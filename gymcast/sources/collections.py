@@ -5,9 +5,10 @@ exact repeats collapse. The reduction is an aggregate keyed by the collection ke
 combines repeats map-side before the shuffle, and the result does not depend on how the
 collections were split into batches or in which order they arrive.
 
-The persisted form is a folder of numbered versions, each a full Parquet copy of the current
-table written by one merge; readers take the newest committed version. A merge never changes a
-committed version, so a merge interrupted by a lost executor or driver is simply run again.
+The persisted form is a folder of numbered versions. Rows are spread over hash buckets of the
+league, and a version holds new copies of only the buckets its merge touched; readers take each
+bucket from the newest committed version that has it. A merge never changes a committed
+version, so a merge interrupted by a lost executor or driver is simply run again.
 """
 
 from __future__ import annotations
@@ -92,15 +93,35 @@ def _path(store: str, version: int, attempt: int) -> str:
     return f"{store.rstrip('/')}/v{version:09d}-{attempt:03d}"
 
 
-def _latest_committed(spark: SparkSession, store: str, below: int | None = None) -> str | None:
-    done = [(v, a) for v, a, ok in _attempts(spark, store) if ok and (below is None or v < below)]
-    return _path(store, *done[-1]) if done else None
+# Stored rows are spread over this many buckets by a hash of the league. A merge rewrites only
+# the buckets its batch touches, so its cost follows the leagues in the batch, not the table.
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.coalesce(F.col("league"), F.lit(""))), F.lit(BUCKETS)).cast("int")
+
+
+def _bucket_paths(spark: SparkSession, store: str, below: int | None = None) -> dict[int, str]:
+    """For each bucket, the folder holding it in the newest committed version (below ``below``)."""
+    fs, _, jvm = _fs(spark, store)
+    paths: dict[int, str] = {}
+    for v, a, ok in _attempts(spark, store):
+        if not ok or (below is not None and v >= below):
+            continue
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_path(store, v, a))):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                paths[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return paths
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest committed version of a score store, or None when nothing is committed."""
-    path = _latest_committed(spark, store)
-    return spark.read.parquet(path).select(*SCORE_COLUMNS) if path else None
+    """The current table of a score store, or None when nothing is committed."""
+    paths = _bucket_paths(spark, store)
+    if not paths:
+        return None
+    return spark.read.parquet(*paths.values()).select(*SCORE_COLUMNS)
 
 
 def merge_into_store(
@@ -108,6 +129,10 @@ def merge_into_store(
 ) -> dict[str, int]:
     """Merge ``batch`` into the store as a new version and return counts of key changes.
 
+    A version folder holds new copies of the buckets the batch touches (``bucket=<n>``); the
+    current table is, for every bucket, its copy in the newest committed version. ``unchanged``
+    counts the untouched keys of the rewritten buckets.
+
     ``version`` pins the version number: streams pass their batch id, so a replayed batch
     finds its version committed and is skipped. By default the next number is used. A
     failed attempt leaves an uncommitted folder behind that readers ignore; the retry writes
@@ -119,11 +144,14 @@ def merge_into_store(
     elif any(v == version and ok for v, _, ok in attempts):
         return {"inserted": 0, "replaced": 0, "unchanged": 0, "skipped": 1}
     attempt = 1 + max((a for v, a, _ in attempts if v == version), default=0)
-    previous = _latest_committed(spark, store, below=version)
-    current = spark.read.parquet(previous).select(*SCORE_COLUMNS) if previous else None
+    rows = batch.select(*SCORE_COLUMNS)
+    touched = [r[0] for r in rows.select(_bucket()).distinct().collect()]
+    previous = _bucket_paths(spark, store, below=version)
+    old = [previous[b] for b in touched if b in previous]
+    current = spark.read.parquet(*old).select(*SCORE_COLUMNS) if old else None
     target = _path(store, version, attempt)
     # The change flag is written with the rows, so the counts come from the committed files.
-    merge_collections(current, batch).write.partitionBy("change").parquet(target)
+    merge_collections(current, rows).withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(target)
     counts = {
         r["change"]: r["n"]
         for r in spark.read.parquet(target).groupBy("change").agg(F.count("*").alias("n")).collect()

@@ -78,3 +78,22 @@ def test_venue_factor_example(spark):
     assert splits[2].diff == pytest.approx(-0.05) and splits[2].weight == 1
     factors = {r.event: r.venue_factor for r in venue.venue_factors(venue.venue_splits(venue.weekly_rollup(long))).collect()}
     assert factors == pytest.approx({"VT": 0.05, "AA": 0.05})
+
+
+def test_merge_rewrites_only_touched_buckets(spark, small_root):
+    raw = meet_scores(spark, small_root)
+    store = os.path.join(tempfile.mkdtemp(prefix="gymcast-store-"), "s")
+    merge_into_store(spark, store, raw)
+    league = raw.select("league").first()[0]
+    # A later collection of one league's rows with one score corrected.
+    later = raw.filter(F.col("league") == league).orderBy("athlete_id", "meet_date", "opponent", "collected_at").limit(20).withColumn(
+        "collected_at", F.col("collected_at") + F.expr("INTERVAL 1 DAY")
+    ).withColumn("vt", F.coalesce(F.col("vt"), F.lit(0.0)) + 0.025)
+    counts = merge_into_store(spark, store, later)
+    assert counts["replaced"] >= 1
+    version_two = [d for d in os.listdir(store) if d.startswith("v000000002")][0]
+    buckets = [d for d in os.listdir(os.path.join(store, version_two)) if d.startswith("bucket=")]
+    assert len(buckets) == 1
+    want = latest_per_key(raw.unionByName(later))
+    got = read_store(spark, store)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
