@@ -79,8 +79,22 @@ def series_calibration(spark: SparkSession, root: str) -> DataFrame:
     return models.series_calibration(backtest_predictions(spark, root))
 
 
+_TREE_FITS: dict[tuple, tuple] = {}
+
+
+def _tree_fit(spark: SparkSession, root: str, k: int) -> tuple:
+    """The boosted trees fitted on weeks before ``k`` and their week-``k`` predictions, fitted
+    once per staged feature table (forecasts and attributions share the model)."""
+    feats = feature_rows(spark, root)
+    key = (spark.sparkContext.applicationId, tuple(sorted(feats.inputFiles())), int(k))
+    if key not in _TREE_FITS:
+        model, test = trees.boosted_trees(feats, k)
+        _TREE_FITS[key] = (model, test)
+    return _TREE_FITS[key]
+
+
 def boosted_trees(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    return trees.boosted_trees(feature_rows(spark, root), k)[1]
+    return _tree_fit(spark, root, k)[1]
 
 
 def random_search(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +103,5 @@ def random_search(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_attribution(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Mean absolute Shapley attribution per feature over every tree feature row."""
-    feats = feature_rows(spark, root)
-    model, _ = trees.boosted_trees(feats, k)
-    return trees.mean_abs_attribution(trees.row_attributions(model, trees.tree_rows(feats)))
+    model, _ = _tree_fit(spark, root, k)
+    return trees.mean_abs_attribution(trees.row_attributions(model, trees.tree_rows(feature_rows(spark, root))))
