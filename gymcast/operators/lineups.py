@@ -588,3 +588,24 @@ WHERE NOT EXISTS (SELECT 1 FROM pick k WHERE k.scenario_id = s.scenario_id AND k
 UNION ALL
 SELECT p.scenario_id, p.event, p.athlete_id, p.price, p.adjusted_score
 FROM pick k JOIN pool p ON p.scenario_id = k.scenario_id AND p.event = k.event AND p.athlete_id = k.in_athlete_id"""
+STAGE_COUNTS_SQL = "WITH " + _lineup_cte() + """,
+base AS (SELECT DISTINCT league, week FROM lineup_scenarios),
+m_cut AS (SELECT b.league, b.week, count(c.league) AS n FROM base b
+          LEFT JOIN clean c ON c.league = b.league AND c.week >= b.week GROUP BY b.league, b.week),
+m_unp AS (SELECT b.league, b.week, count(p.page_id) AS n FROM base b
+          LEFT JOIN parsed_listings p ON p.league = b.league AND p.price IS NULL GROUP BY b.league, b.week),
+m_bye AS (SELECT b.league, b.week, count(c.athlete_id) AS n FROM base b
+          LEFT JOIN cand c ON c.league = b.league AND c.week = b.week
+           AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.league = c.league AND k.week = c.week
+                           AND k.athlete_id = c.athlete_id AND k.event = c.event)
+          GROUP BY b.league, b.week),
+m_home AS (SELECT b.league, b.week, count(d.athlete_id) AS n FROM base b
+           LEFT JOIN board d ON d.league = b.league AND d.week = b.week AND d.home_boost > 0 GROUP BY b.league, b.week),
+m_boost AS (SELECT b.league, b.week, count(d.athlete_id) AS n FROM base b
+            LEFT JOIN board d ON d.league = b.league AND d.week = b.week AND d.double_header_boost <> 0
+            GROUP BY b.league, b.week)
+SELECT league, week, 'cut_off' AS metric, CAST(n AS BIGINT) AS n FROM m_cut
+UNION ALL SELECT league, week, 'unpriced', CAST(n AS BIGINT) FROM m_unp
+UNION ALL SELECT league, week, 'on_bye', CAST(n AS BIGINT) FROM m_bye
+UNION ALL SELECT league, week, 'home_adjusted', CAST(n AS BIGINT) FROM m_home
+UNION ALL SELECT league, week, 'boosted', CAST(n AS BIGINT) FROM m_boost"""
