@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gymcast.config import APPARATUS, CEILING, PERSONAL_VARIANCE_FROM_WEEK, UNKNOWN_EVENT_VARIANCE_COEF
 from gymcast.functions.beta import beta_shapes, best_of_two_gain, curve_variance
+from gymcast.functions.ranking import row_positions
 
 KEY = ("league", "week", "athlete_id", "event")
 POOL_COLUMNS = ("scenario_id", "event", "athlete_id", "price", "adjusted_score")
@@ -185,10 +186,12 @@ def candidate_board(with_boosts: DataFrame, candidates: DataFrame) -> DataFrame:
     rows = with_boosts.select(*KEY, "home_boost", "double_header_boost").join(c, list(KEY))
     # Rounded to nine decimals so that sums taken in another order rank and tie alike.
     adjusted = F.round(F.col("pred_score") + F.col("home_boost") + F.col("double_header_boost"), 9)
-    w = Window.partitionBy("league", "week", "event").orderBy(F.col("adjusted_score").desc(), F.col("athlete_id"))
-    return rows.withColumn("adjusted_score", adjusted).withColumn(
-        "board_rank", F.row_number().over(w).cast("int")
-    ).select(
+    # Positions are computed without gathering a league's whole board in one task.
+    ranked = row_positions(
+        rows.withColumn("adjusted_score", adjusted), ["league", "week", "event"],
+        [F.col("adjusted_score").desc(), F.col("athlete_id")], "board_rank",
+    )
+    return ranked.select(
         *KEY, "name", "price", "pred_score", "pred_prob", "home_boost", "double_header_boost",
         "adjusted_score", "board_rank",
     )
@@ -204,14 +207,20 @@ def scenario_pool(board: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
+def _most_slots(pool: DataFrame) -> int:
+    """The largest slot count of any scenario (one scalar), used as a literal rank bound so that
+    Spark limits each group before the shuffle instead of sorting whole groups."""
+    value = pool.agg(F.max("slots")).first()[0]
+    return int(value) if value is not None else 0
+
+
 def seed_lineup(pool: DataFrame) -> DataFrame:
     """The ``slots`` cheapest per scenario and event, better scores first among equal prices."""
     w = Window.partitionBy("scenario_id", "event").orderBy(
         F.col("price"), F.col("adjusted_score").desc(), F.col("athlete_id")
     )
-    return pool.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("slots")).select(
-        *POOL_COLUMNS
-    )
+    ranked = pool.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= _most_slots(pool))
+    return ranked.filter(F.col("_rn") <= F.col("slots")).select(*POOL_COLUMNS)
 
 
 def weakest_member(lineup: DataFrame) -> DataFrame:
@@ -274,7 +283,8 @@ def prune_pool(pool: DataFrame) -> DataFrame:
     w = Window.partitionBy("scenario_id", "event", "price").orderBy(
         F.col("adjusted_score").desc(), F.col("athlete_id")
     )
-    return pool.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("slots") + 1).drop("_rn")
+    ranked = pool.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= _most_slots(pool) + 1)
+    return ranked.filter(F.col("_rn") <= F.col("slots") + 1).drop("_rn")
 
 
 class _EventPool:
