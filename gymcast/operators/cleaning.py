@@ -243,3 +243,11 @@ FROM dated GROUP BY league"""
 UPSERT_SCORE_COLLECTIONS_SQL = "WITH " + CURRENT_SCORES_SQL + """
 SELECT meet_date, opponent, vt, ub, bb, fx, aa, home_away, team, athlete_id, name, league, collected_at
 FROM current_rows"""
+
+
+def attach_roster(facts: DataFrame, roster: DataFrame, how: str = "left") -> DataFrame:
+    """Adds ``name`` and ``team`` by athlete id: a left join keeps facts without a roster entry,
+    an inner join drops them. An athlete with several roster identities yields one row each."""
+    r = roster.select("athlete_id", "name", "team")
+    kept = [c for c in facts.columns if c not in ("name", "team")]
+    return facts.select(*kept).join(r, "athlete_id", how)

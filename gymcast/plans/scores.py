@@ -6,12 +6,16 @@ DataFrame; nothing is collected except scalars a plan needs (such as a default w
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import cleaning, features, participation, uncertainty, venue
 from gymcast.plans.staging import staged
+from gymcast.session import shared_dir
 from gymcast.sources import tables
+from gymcast.sources.collections import merge_into_store, read_store
 
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +52,15 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def upsert_score_collections(spark: SparkSession, root: str) -> DataFrame:
-    """The current score table: every collection merged, the latest of each row winning."""
-    return current_rows(spark, root)
+def upsert_score_collections(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge every collection into a persistent score store and return its current table.
+
+    ``store`` names the store folder; by default a new one below the shared folder. Merging
+    into an existing store adds a version (see ``merge_into_store`` for the key-change counts).
+    """
+    store = store or f"{shared_dir(spark)}/stores/{uuid.uuid4().hex[:12]}"
+    merge_into_store(spark, store, tables.meet_scores(spark, root))
+    return read_store(spark, store)
 
 
 def season_week(spark: SparkSession, root: str) -> DataFrame:
