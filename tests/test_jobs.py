@@ -35,3 +35,14 @@ def test_weekly_job_writes_its_tables(spark, small_root):
     board = spark.read.parquet(os.path.join(out, "board"))
     # The board is written before the probability gate, so it can hold rows below any gate.
     assert board.count() >= spark.read.parquet(os.path.join(out, "pool")).select("event", "athlete_id").distinct().count()
+
+
+def test_season_training_writes_folds_and_models(spark, small_root):
+    out = tempfile.mkdtemp(prefix="gymcast-training-")
+    summary = jobs.season_training(spark, small_root, out).toPandas()
+    assert set(summary["model"]) == {"score", "participation"}
+    for table in ("score_fold_coefficients", "score_backtest_predictions", "score_backtest",
+                  "participation_backtest", "models/score_model", "models/participation_model"):
+        assert os.path.exists(os.path.join(out, table, "_SUCCESS")), table
+    folds = spark.read.parquet(os.path.join(out, "score_fold_coefficients")).count()
+    assert folds == (summary["model"] == "score").sum()

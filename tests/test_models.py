@@ -226,3 +226,15 @@ def test_nested_likelihood_matches_dense_blocks(spark):
     want = (len(y) - 5) * math.log(s2) + logdet + np.linalg.slogdet(xtvx)[1]
     assert crit == pytest.approx(want, rel=1e-9)
     assert np.allclose(beta, b, atol=1e-9) and sigma2 == pytest.approx(s2, rel=1e-9)
+
+
+def test_random_search_is_repeatable_and_ranked(spark):
+    from gymcast.operators import trees
+
+    df = _feature_frame(spark, n=200)
+    first = trees.random_search(df, draws=2, folds=2, max_iter=2).orderBy("draw").toPandas()
+    again = trees.random_search(df, draws=2, folds=2, max_iter=2).orderBy("draw").toPandas()
+    assert len(first) == 2
+    assert first.equals(again)
+    best = first.sort_values("rank").iloc[0]
+    assert best["cv_rmse"] == first["cv_rmse"].min()
