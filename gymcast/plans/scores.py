@@ -126,8 +126,11 @@ def seen_series(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return features.seen_series(clean_rows(spark, root), k)
 
 
-def holdout_split(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    return features.holdout_split(score_features(spark, root), k)
+def holdout_split(spark: SparkSession, root: str, k: int = 8, seed: int | None = None) -> DataFrame:
+    """Time split (weeks before ``k`` train, week ``k`` tests), or with ``seed`` a repeatable
+    random 80/20 split of all feature rows."""
+    feats = score_features(spark, root)
+    return features.holdout_split(feats, k) if seed is None else features.random_split(feats, seed)
 
 
 # Participation.

@@ -1,10 +1,10 @@
-"""Session helpers: recommended settings and the shared folder for checkpoints and stores."""
+"""Session helpers: recommended settings and the shared folder for staged tables, stores and checkpoints."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on a cluster; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -44,15 +44,3 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages start from files.
-
-    Used between iterative or very deep stages; survives executor loss, unlike a local checkpoint.
-    """
-    spark = df.sparkSession
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return df.checkpoint(eager=True)

@@ -83,3 +83,21 @@ def test_residual_reports(spark):
     hist = models.residual_histogram(preds).orderBy("bin").collect()
     assert len(hist) == 30 and sum(r.n for r in hist) == 4
     assert hist[-1].n >= 1 and hist[0].n >= 1
+
+
+def test_roster_join_and_random_split(spark):
+    from gymcast.operators.cleaning import attach_roster
+    from gymcast.operators.features import random_split
+
+    facts = spark.createDataFrame([(1, "VT", 9.5), (2, "UB", 9.6)], "athlete_id long, event string, score_adj double")
+    roster = spark.createDataFrame([(1, "Ada", "Alder"), (1, "Ada", "Birch")], "athlete_id long, name string, team string")
+    assert attach_roster(facts, roster).count() == 3
+    assert attach_roster(facts, roster, "inner").count() == 2
+    rows = spark.range(2000).select(
+        F.col("id").alias("athlete_id"), F.lit("VT").alias("event"), F.lit(3).alias("week"),
+        F.col("id").cast("string").alias("meet_id"), F.lit(9.5).alias("score_adj"),
+    )
+    a = random_split(rows, 7).toPandas().sort_values("athlete_id").reset_index(drop=True)
+    b = random_split(rows, 7).toPandas().sort_values("athlete_id").reset_index(drop=True)
+    assert a.equals(b)
+    assert 0.75 < (a["split"] == "train").mean() < 0.85
