@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gymcast.config import EVENTS, SCORE_COLUMNS
+from gymcast.config import SCORE_COLUMNS
 from gymcast.functions.calendar import iso_day, parse_meet_day, season_week
 from gymcast.sources.collections import latest_per_key
 from gymcast.sources.tables import COLLECTION_KEY

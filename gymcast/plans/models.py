@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import features as feature_ops
