@@ -18,9 +18,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS
+from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS, TABLE_SCHEMAS
 
 SCORE_COLUMNS = TABLE_COLUMNS["meet_scores"]
+SCORE_DDL = TABLE_SCHEMAS["meet_scores"]
 _VERSION_DIR = re.compile(r"^v(\d{9})-(\d{3})$")
 _PAYLOAD = tuple(c for c in SCORE_COLUMNS if c not in COLLECTION_KEY and c != "collected_at")
 
@@ -102,13 +103,23 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col("league"), F.lit(""))), F.lit(BUCKETS)).cast("int")
 
 
+_FULL = "_FULL"
+
+
 def _bucket_paths(spark: SparkSession, store: str, below: int | None = None) -> dict[int, str]:
-    """For each bucket, the folder holding it in the newest committed version (below ``below``)."""
+    """For each bucket, the folder holding it in the newest committed version (below ``below``).
+
+    Versions before the newest committed full copy (marked ``_FULL`` by :func:`compact_store`)
+    are not listed at all.
+    """
     fs, _, jvm = _fs(spark, store)
     paths: dict[int, str] = {}
-    for v, a, ok in _attempts(spark, store):
-        if not ok or (below is not None and v >= below):
-            continue
+    committed = [(v, a) for v, a, ok in _attempts(spark, store) if ok and (below is None or v < below)]
+    start = 0
+    for i, (v, a) in enumerate(committed):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(_path(store, v, a), _FULL)):
+            start = i
+    for v, a in committed[start:]:
         for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_path(store, v, a))):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("bucket="):
@@ -157,3 +168,24 @@ def merge_into_store(
         for r in spark.read.parquet(target).groupBy("change").agg(F.count("*").alias("n")).collect()
     }
     return {k: int(counts.get(k, 0)) for k in ("inserted", "replaced", "unchanged")} | {"skipped": 0}
+
+
+def compact_store(spark: SparkSession, store: str) -> int:
+    """Write the whole current table as one new full version and return its number.
+
+    Readers then skip every older version, so listing costs stop growing with the number of
+    merges. Older folders are left in place; nothing is deleted.
+    """
+    current = read_store(spark, store)
+    attempts = _attempts(spark, store)
+    version = (max(v for v, _, _ in attempts) + 1) if attempts else 1
+    target = _path(store, version, 1)
+    if current is None:
+        current = spark.createDataFrame([], SCORE_DDL)
+    current.withColumn("change", F.lit("unchanged")).withColumn("bucket", _bucket()).write.partitionBy(
+        "bucket"
+    ).parquet(target)
+    fs, _, jvm = _fs(spark, store)
+    fs.create(jvm.org.apache.hadoop.fs.Path(target, _FULL)).close()
+    return version
+

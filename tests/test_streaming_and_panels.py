@@ -97,3 +97,20 @@ def test_merge_rewrites_only_touched_buckets(spark, small_root):
     want = latest_per_key(raw.unionByName(later))
     got = read_store(spark, store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_compaction_keeps_the_table_and_hides_older_versions(spark, small_root):
+    from gymcast.sources.collections import _bucket_paths, compact_store
+
+    raw = meet_scores(spark, small_root)
+    store = os.path.join(tempfile.mkdtemp(prefix="gymcast-store-"), "s")
+    merge_into_store(spark, store, raw.filter(F.col("collected_at") < "2026-02-15"))
+    merge_into_store(spark, store, raw.filter(F.col("collected_at") >= "2026-02-15"))
+    before = read_store(spark, store)
+    version = compact_store(spark, store)
+    paths = _bucket_paths(spark, store)
+    assert all(f"v{version:09d}" in p for p in paths.values())
+    after = read_store(spark, store)
+    assert after.count() == before.count() and after.exceptAll(latest_per_key(raw)).count() == 0
+    merge_into_store(spark, store, raw.limit(5))
+    assert read_store(spark, store).exceptAll(latest_per_key(raw)).count() == 0
