@@ -60,6 +60,7 @@ def save_models(spark: SparkSession, root: str, folder: str, target_week: int |
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> dict[str, float]:
+    """Coefficients of a saved term table."""
     return models.coefficients_of(spark.read.parquet(f"{folder}/{name}"))
 
 
@@ -80,11 +81,13 @@ def model_store(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGE
 
 
 def mixed_intercept(spark: SparkSession, root: str, before_week: int | None = None) -> DataFrame:
+    """REML random-intercept estimates (optionally on weeks before ``before_week``)."""
     rows = mixed.design_rows(scores.clean_rows(spark, root), before_week=before_week)
     return mixed.estimates_table(spark, mixed.fit_random_intercept(rows))
 
 
 def predict_mixed(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Fixed-effect predictions of week ``k`` from the random-intercept fit on earlier weeks."""
     clean = scores.clean_rows(spark, root)
     est = mixed.fit_random_intercept(mixed.design_rows(clean, before_week=k))
     return mixed.predict_mixed(clean, est, k)

@@ -68,7 +68,9 @@ class StaleData(RuntimeError):
     """The scores do not reach the week before the target in some league."""
 
 
-def forecast_week_job(spark: SparkSession, root: str, out: str, target_week: int, allow_stale: bool = False) -> DataFrame:
+def forecast_week_job(
+    spark: SparkSession, root: str, out: str, target_week: int, allow_stale: bool = False
+) -> DataFrame:
     """Write the target week's forecasts into a week-partitioned table, replacing that week only.
 
     Refuses (``StaleData``) when a league's data does not reach the week before the target,

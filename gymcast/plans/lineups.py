@@ -28,6 +28,8 @@ ALL_INPUTS = ("meet_scores", "home_factors", "price_pages", "schedule_lines", "t
 
 
 def stand_in_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates per scenario league and week from form, participation and price (staged)."""
+
     def build() -> DataFrame:
         clean = scores.clean_rows(spark, root)
         weeks = _target_weeks(spark, root)
@@ -49,6 +51,7 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_byes(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in candidates whose team has a meet that week."""
     return _kept(spark, root).select("league", "week", "athlete_id", "event", "team")
 
 
@@ -60,10 +63,12 @@ def _home(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_boost(spark: SparkSession, root: str) -> DataFrame:
+    """Expected venue gain of each candidate."""
     return _home(spark, root).select("league", "week", "athlete_id", "event", "home_boost")
 
 
 def best_of_two_boost(spark: SparkSession, root: str) -> DataFrame:
+    """Beta shapes and the best-of-two gain of every stand-in candidate."""
     return lineups.best_of_two_boost(stand_in_candidates(spark, root), scores.variance_curve(spark, root))
 
 
@@ -80,14 +85,17 @@ def _with_boosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def double_header_boost(spark: SparkSession, root: str) -> DataFrame:
+    """Capped best-of-two gain for candidates whose team competes twice."""
     return _with_boosts(spark, root).select("league", "week", "athlete_id", "event", "double_header_boost")
 
 
 def candidate_board(spark: SparkSession, root: str) -> DataFrame:
+    """The ranked board: prediction plus both boosts per league, week and event."""
     return lineups.candidate_board(_with_boosts(spark, root), stand_in_candidates(spark, root))
 
 
 def scenario_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Board rows of each scenario passing its probability gate (staged)."""
     return staged(
         spark, root, "scenario_pool", ALL_INPUTS,
         lambda: lineups.scenario_pool(candidate_board(spark, root), tables.lineup_scenarios(spark, root)),
@@ -95,19 +103,23 @@ def scenario_pool(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_lineup(spark: SparkSession, root: str) -> DataFrame:
+    """The cheap seed lineup of every scenario."""
     return lineups.seed_lineup(scenario_pool(spark, root))
 
 
 def weakest_member(spark: SparkSession, root: str) -> DataFrame:
+    """The lowest-scoring seed member per scenario and event."""
     return lineups.weakest_member(seed_lineup(spark, root))
 
 
 def best_upgrade(spark: SparkSession, root: str) -> DataFrame:
+    """The best-value replacement of each event's weakest seed member."""
     pool = scenario_pool(spark, root)
     return lineups.best_upgrade(pool, lineups.seed_lineup(pool))
 
 
 def swap_step(spark: SparkSession, root: str) -> DataFrame:
+    """Each scenario's seed after its single best affordable upgrade."""
     pool = scenario_pool(spark, root)
     return lineups.swap_step(pool, lineups.seed_lineup(pool))
 
@@ -118,24 +130,29 @@ def starters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """Starters and bench picks of every scenario."""
     return lineups.select_lineups(scenario_pool(spark, root), starters(spark, root))
 
 
 def bench_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The bench pick per scenario and starter event."""
     return lineups.bench_fill(scenario_pool(spark, root), starters(spark, root))
 
 
 def lineup_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Cost, projected score and size of every lineup."""
     return lineups.lineup_totals(select_lineups(spark, root))
 
 
 def lineup_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """Lineup rows beside the best score achieved in the scenario week."""
     return lineups.lineup_actuals(
         select_lineups(spark, root), tables.lineup_scenarios(spark, root), scores.clean_rows(spark, root)
     )
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the lineup run per league, week and stage."""
     return lineups.stage_counts(
         _targets(spark, root), scores.clean_rows(spark, root), pricing_jobs.unpriced_listings(spark, root),
         stand_in_candidates(spark, root), _kept(spark, root), candidate_board(spark, root),

@@ -25,56 +25,68 @@ def panel_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_score_model(spark: SparkSession, root: str, target_week: int | None = None) -> DataFrame:
+    """Coefficient table of the next-score model (optionally on weeks before T)."""
     return models.score_model_table(feature_rows(spark, root), target_week)
 
 
 def forecast_scores(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGET_WEEK) -> DataFrame:
+    """Score predictions for a target week, with summed all-around rows."""
     coefs, _ = models.fit_score_model(feature_rows(spark, root), target_week)
     serving = feature_ops.next_week_features(scores.clean_rows(spark, root), target_week)
     return models.forecast_scores(serving, coefs, target_week)
 
 
 def fit_participation_model(spark: SparkSession, root: str, target_week: int | None = None) -> DataFrame:
+    """Coefficient table of the participation model (optionally before T)."""
     return models.participation_model_table(panel_rows(spark, root), target_week)
 
 
 def forecast_participation(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGET_WEEK) -> DataFrame:
+    """Probability of competing for each athlete and event in a target week."""
     coefs = models.coefficients_of(models.participation_model_table(panel_rows(spark, root), target_week))
     serving = participation_ops.next_participation_features(scores.clean_rows(spark, root), target_week)
     return models.forecast_participation(serving, coefs, target_week)
 
 
 def backtest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling-origin error metrics of the score model per fold week."""
     return models.backtest_scores(feature_rows(spark, root))
 
 
 def backtest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample predictions of every score-backtest fold."""
     feats = feature_rows(spark, root)
     _, folds = models.backtest_folds(feats)
     return models.backtest_predictions(feats, folds)
 
 
 def backtest_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling-origin AUC of the class-balanced participation model."""
     return models.backtest_participation(panel_rows(spark, root))
 
 
 def ols_summary(spark: SparkSession, root: str) -> DataFrame:
+    """OLS coefficients with standard errors, t, p and R squared on the tree features."""
     return models.ols_summary(feature_rows(spark, root))
 
 
 def kfold_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold cross-validated RMSE of OLS on the tree features."""
     return models.kfold_linear(feature_rows(spark, root))
 
 
 def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-bin histogram of out-of-sample residuals."""
     return models.residual_histogram(backtest_predictions(spark, root))
 
 
 def residual_by_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Mean residual per band of predicted score."""
     return models.residual_by_bucket(backtest_predictions(spark, root))
 
 
 def series_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean actual against mean predicted score per series with eight or more rows."""
     return models.series_calibration(backtest_predictions(spark, root))
 
 
@@ -93,10 +105,12 @@ def _tree_fit(spark: SparkSession, root: str, k: int) -> tuple:
 
 
 def boosted_trees(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Boosted-tree predictions of week ``k`` from a fit on earlier weeks."""
     return _tree_fit(spark, root, k)[1]
 
 
 def random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated RMSE of sampled boosted-tree settings, best first."""
     return trees.random_search(feature_rows(spark, root))
 
 

@@ -27,6 +27,7 @@ COLLECTION_KEY = ("league", "athlete_id", "team", "meet_date", "opponent")
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a table inside a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -37,30 +38,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def meet_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped results: one row per athlete, meet and collection."""
     return read_table(spark, root, "meet_scores")
 
 
 def price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Saved price pages as aligned name, price and bio lists."""
     return read_table(spark, root, "price_pages")
 
 
 def schedule_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Matchup text per league and week."""
     return read_table(spark, root, "schedule_lines")
 
 
 def team_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Alternative team spellings and their canonical team."""
     return read_table(spark, root, "team_aliases")
 
 
 def home_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Venue factor per event."""
     return read_table(spark, root, "home_factors")
 
 
 def lineup_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Lineup requests: league, week, budget, gate, slots and bench price."""
     return read_table(spark, root, "lineup_scenarios")
 
 
 def status_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-entered corrections of the parsed schedule status."""
     return read_table(spark, root, "status_overrides")
 
 
