@@ -29,5 +29,6 @@ def season_week(day: Column | str, start: _dt.date = SEASON_START) -> Column:
 
 
 def iso_day(day: Column | str) -> Column:
+    """The day as ``YYYY-MM-DD`` text."""
     d = F.col(day) if isinstance(day, str) else day
     return F.date_format(d, "yyyy-MM-dd")

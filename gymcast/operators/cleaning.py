@@ -42,6 +42,7 @@ def undated_scores(current: DataFrame) -> DataFrame:
 
 
 def season_week_rows(dated: DataFrame) -> DataFrame:
+    """Key columns, meet day and season week of dated rows."""
     return dated.select(*COLLECTION_KEY, "meet_day", "week")
 
 

@@ -25,10 +25,12 @@ TREE_FEATURES = (
 
 
 def scored(clean: DataFrame) -> DataFrame:
+    """Clean rows that have an adjusted score."""
     return clean.filter(F.col("score_adj").isNotNull())
 
 
 def event_indicators() -> list[F.Column]:
+    """0/1 columns for the four apparatus (the all-around has none)."""
     return [(F.col("event") == e).cast("int").alias(f"ev_{e.lower()}") for e in APPARATUS]
 
 
@@ -137,6 +139,7 @@ def top_by_event(
 
 
 def top_five_by_event(clean: DataFrame, target_week: int = DEFAULT_TARGET_WEEK) -> DataFrame:
+    """Top five series per league and event by prior mean going into ``target_week``."""
     return top_by_event(next_week_features(clean, target_week), athlete_league(clean), 5)
 
 
@@ -176,11 +179,13 @@ def zscore(clean: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
 
 
 def logit_forward(score: F.Column) -> F.Column:
+    """ln((c - 9) / (10 - c)) of the score clipped to the open 9-10 band."""
     c = F.least(F.greatest(score, F.lit(LOGIT_LOW + LOGIT_EPS)), F.lit(LOGIT_HIGH - LOGIT_EPS))
     return F.log((c - LOGIT_LOW) / (F.lit(LOGIT_HIGH) - c))
 
 
 def logit_inverse(x: F.Column) -> F.Column:
+    """Back from the logit scale to the 9-10 band."""
     return (LOGIT_HIGH * F.exp(x) + LOGIT_LOW) / (1 + F.exp(x))
 
 

@@ -37,6 +37,7 @@ OLS_TERMS = (
 
 
 def moment_aggregates(cols: tuple[str, ...]) -> list[Column]:
+    """Count, means and population co-moments of ``cols`` as aggregate columns."""
     k = len(cols)
     aggs = [F.count("*").alias("_n")] + [F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
     for i in range(k):
@@ -61,6 +62,7 @@ def collect_moments(df: DataFrame, cols: tuple[str, ...], by: tuple[str, ...] =
 
 
 def linear_prediction(coefs: dict[str, float], terms: tuple[str, ...]) -> Column:
+    """intercept + sum of coefficient x column over ``terms``."""
     expr = F.lit(float(coefs["intercept"]))
     for t in terms:
         expr = expr + F.lit(float(coefs[t])) * F.col(t).cast("double")
@@ -68,6 +70,7 @@ def linear_prediction(coefs: dict[str, float], terms: tuple[str, ...]) -> Column
 
 
 def coefficient_table(spark: SparkSession, coefs: dict[str, float], terms: tuple[str, ...], n_rows: int) -> DataFrame:
+    """A fitted model as a (term, coef, n_rows) table."""
     rows = [("intercept", float(coefs["intercept"]), int(n_rows))] + [(t, float(coefs[t]), int(n_rows)) for t in terms]
     return spark.createDataFrame(rows, "term string, coef double, n_rows bigint")
 
@@ -81,6 +84,7 @@ def coefficients_of(table: DataFrame) -> dict[str, float]:
 
 
 def score_training_rows(features: DataFrame, target_week: int | None = None) -> DataFrame:
+    """Apparatus feature rows with two earlier scores (optionally before week T)."""
     rows = features.filter(F.col("event").isin(*APPARATUS) & F.col("lag_2").isNotNull())
     if target_week is not None:
         rows = rows.filter(F.col("week") < int(target_week))
@@ -93,6 +97,7 @@ def _solve(m: Moments, terms: tuple[str, ...]) -> dict[str, float]:
 
 
 def fit_score_model(features: DataFrame, target_week: int | None = None) -> tuple[dict[str, float], int]:
+    """Minimum-norm OLS of the next adjusted score; returns coefficients and row count."""
     cols = SCORE_TERMS + ("score_adj",)
     m = collect_moments(score_training_rows(features, target_week), cols).get((), Moments.empty(len(cols)))
     if m.n == 0:
@@ -101,6 +106,7 @@ def fit_score_model(features: DataFrame, target_week: int | None = None) -> tupl
 
 
 def score_model_table(features: DataFrame, target_week: int | None = None) -> DataFrame:
+    """The fitted score model as a term table."""
     coefs, n = fit_score_model(features, target_week)
     return coefficient_table(features.sparkSession, coefs, SCORE_TERMS, n)
 
@@ -152,6 +158,7 @@ def backtest_predictions(features: DataFrame, folds: dict[int, tuple[dict[str, f
 
 
 def backtest_scores(features: DataFrame) -> DataFrame:
+    """Per fold week: training and test sizes, MAE, MSE and RMSE of the score model."""
     _, folds = backtest_folds(features)
     preds = backtest_predictions(features, folds)
     err = F.col("actual") - F.col("pred")
@@ -239,6 +246,7 @@ def _design(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def fit_participation(rows: list[tuple], balanced: bool = False) -> dict[str, float]:
+    """L2 logistic fit on distinct feature tuples with counts, optionally class-balanced."""
     x, y, n, _ = _design(rows)
     w = n.copy()
     if balanced:
@@ -250,6 +258,7 @@ def fit_participation(rows: list[tuple], balanced: bool = False) -> dict[str, fl
 
 
 def participation_model_table(panel: DataFrame, target_week: int | None = None) -> DataFrame:
+    """The fitted participation model as a term table (optionally before week T)."""
     rows = panel if target_week is None else panel.filter(F.col("week") < int(target_week))
     comp = compressed_panel(rows)
     if not comp:
@@ -259,11 +268,13 @@ def participation_model_table(panel: DataFrame, target_week: int | None = None)
 
 
 def participation_probability(coefs: dict[str, float]) -> Column:
+    """The logistic probability of competing from fitted coefficients."""
     z = linear_prediction(coefs, PARTICIPATION_TERMS)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 def forecast_participation(serving: DataFrame, coefs: dict[str, float], target_week: int) -> DataFrame:
+    """Probability of competing in ``target_week`` for each serving row."""
     rows = serving.withColumn("week", F.lit(int(target_week)))
     return rows.select("athlete_id", "event", F.col("week").cast("int"), participation_probability(coefs).alias("pred_prob"))
 
@@ -291,6 +302,7 @@ def backtest_participation(panel: DataFrame) -> DataFrame:
 
 
 def residual_histogram(preds: DataFrame, bins: int = 30) -> DataFrame:
+    """Residuals (actual - pred) in ``bins`` equal-width bins; empty bins kept."""
     r = F.col("actual") - F.col("pred")
     rows = preds.select(r.alias("r"))
     span = rows.agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
@@ -309,6 +321,7 @@ BAND_LOW, BAND_WIDTH, BANDS = 9.525, 0.05, 9
 
 
 def residual_by_bucket(preds: DataFrame) -> DataFrame:
+    """Count and mean residual in nine 0.05-wide bands of prediction from 9.525."""
     edges = [round(BAND_LOW + BAND_WIDTH * i, 3) for i in range(BANDS + 1)]
     mids = [round(BAND_LOW + BAND_WIDTH * (i + 0.5), 3) for i in range(BANDS)]
     p = F.col("pred")
@@ -327,6 +340,7 @@ def residual_by_bucket(preds: DataFrame) -> DataFrame:
 
 
 def series_calibration(preds: DataFrame, min_rows: int = 8) -> DataFrame:
+    """Mean actual and mean predicted score per series with ``min_rows`` or more rows."""
     return (
         preds.groupBy("athlete_id", "event")
         .agg(F.count("*").alias("n"), F.avg("actual").alias("mean_actual"), F.avg("pred").alias("mean_pred"))

@@ -87,6 +87,7 @@ def resolve_names(mentions: DataFrame, text_col: str, valid: DataFrame, aliases:
 
 
 def match_team_names(mentions: DataFrame, valid: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each schedule mention with its canonical team (or null)."""
     return resolve_names(mentions, "team_text", valid, aliases).select(
         "league", "week", "team_text", "is_home", "team"
     )

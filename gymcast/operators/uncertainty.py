@@ -117,6 +117,7 @@ def series_max_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def event_ceiling(event: F.Column) -> F.Column:
+    """Highest possible score of the event: 40 for the all-around, else 10."""
     return F.when(event == COMPOSITE, F.lit(COMPOSITE_CEILING)).otherwise(F.lit(CEILING))
 
 
