@@ -172,6 +172,14 @@ dated AS (
   FROM parsed WHERE meet_day IS NOT NULL
 )"""
 
+QUARANTINED_DATES_SQL = "WITH " + CURRENT_SCORES_SQL + """
+SELECT meet_date, opponent, vt, ub, bb, fx, aa, home_away, team, athlete_id, name, league, collected_at
+FROM current_rows
+WHERE NOT coalesce(
+  (regexp_matches(meet_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(meet_date, '%Y-%m-%d') IS NOT NULL)
+  OR (regexp_matches(meet_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') AND try_strptime(meet_date, '%m/%d/%Y') IS NOT NULL),
+  false)"""
+
 SEASON_WEEK_SQL = "WITH " + DATED_SQL + """
 SELECT league, athlete_id, team, meet_date, opponent, meet_day, week FROM dated"""
 

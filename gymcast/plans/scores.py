@@ -65,6 +65,11 @@ def upsert_score_collections(spark: SparkSession, root: str, store: str | None =
     return read_store(spark, store)
 
 
+def quarantined_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows set aside because their meet date cannot be read (count them for the report)."""
+    return cleaning.undated_scores(current_rows(spark, root))
+
+
 def season_week(spark: SparkSession, root: str) -> DataFrame:
     """Key columns, meet day and season week of every current row with a readable date."""
     return cleaning.season_week_rows(dated_rows(spark, root))
