@@ -33,7 +33,11 @@ def forecast_week(spark: SparkSession, root: str, target_week: int = DEFAULT_TAR
 
 def collapse_candidates(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGET_WEEK) -> DataFrame:
     """One row per (athlete, event): mean forecasts; price, name, team, league of the smallest row."""
-    rows = forecast_week(spark, root, target_week)
+    return collapse_rows(forecast_week(spark, root, target_week))
+
+
+def collapse_rows(rows: DataFrame) -> DataFrame:
+    """Collapse forecast rows to one per (athlete, event), as :func:`collapse_candidates` does."""
     key = F.struct("price", "name", "team")
     pick = F.struct("price", "name", "team", "league")
     out = rows.groupBy("athlete_id", "event").agg(

@@ -111,11 +111,16 @@ def season_training(spark: SparkSession, root: str, out: str | None = None) -> D
     return score_bt.unionByName(part_bt)
 
 
-def weekly_candidates(spark: SparkSession, root: str, weeks: list[int]) -> DataFrame:
-    """Forecast candidates of each target week, one row per (league, week, athlete, event)."""
+def weekly_candidates(spark: SparkSession, root: str, weeks: list[int], out: str) -> DataFrame:
+    """Forecast candidates of each target week, one row per (league, week, athlete, event).
+
+    Each week's forecasts are first written to the week-partitioned forecast table (stale
+    leagues flagged, not refused, since scenarios may ask for past weeks), then collapsed.
+    """
     parts = []
     for w in weeks:
-        collapsed = forecast.collapse_candidates(spark, root, w).filter(F.col("event").isin(*APPARATUS))
+        written = forecast_week_job(spark, root, out, w, allow_stale=True)
+        collapsed = forecast.collapse_rows(written).filter(F.col("event").isin(*APPARATUS))
         parts.append(collapsed.select(
             "league", F.lit(int(w)).alias("week"), "athlete_id", "event", "name", "team", "pred_score",
             "pred_prob", "price",
@@ -137,7 +142,9 @@ def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> Da
     weeks = sorted(r[0] for r in scenarios.select("week").distinct().collect())
     inputs = ("meet_scores", "home_factors", "price_pages", "schedule_lines", "team_aliases",
               "status_overrides", "lineup_scenarios")
-    cands = staged(spark, root, "weekly_candidates", inputs, lambda: weekly_candidates(spark, root, weeks))
+    cands = staged(
+        spark, root, "weekly_candidates", inputs, lambda: weekly_candidates(spark, root, weeks, f"{out}/forecast")
+    )
     status = spark.read.parquet(f"{out}/schedule/team_status_final")
     aliases = tables.team_aliases(spark, root)
     kept = lineups.exclude_byes(cands, status, aliases)
