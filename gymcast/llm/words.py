@@ -46,6 +46,7 @@ class Words:
     end: np.ndarray
     key: np.ndarray  # uint64 fingerprints
     first: np.ndarray  # words of text i are first[i]:first[i + 1]
+    sums: np.ndarray  # running sums of the polynomial behind the fingerprints
 
     @property
     def counts(self) -> np.ndarray:
@@ -56,6 +57,10 @@ class Words:
         """The index of the text that holds each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def range_keys(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Fingerprints of any byte ranges of ``data``."""
+        return mixed((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
+
 
 def _power(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
@@ -105,8 +110,9 @@ def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: b
     # A polynomial of the bytes, taken from running sums and shifted back to power 0.
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_MULTIPLIER, n)[:n], out=sums[1:])
-    key = mixed((sums[end] - sums[start]) * _power(_INVERSE, n + 1)[start])
-    return Words(data, offsets, start, end, key, np.searchsorted(start, offsets))
+    words = Words(data, offsets, start, end, np.zeros(0, dtype=np.uint64), np.searchsorted(start, offsets), sums)
+    words.key = words.range_keys(start, end)
+    return words
 
 
 def windows(words: Words, size: int, whole_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
