@@ -182,17 +182,17 @@ def _unfinished(members: DataFrame) -> DataFrame:
     return members.join(stored(open_keys.select("key"), "open-buckets"), "key")
 
 
-def group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def group(documents: DataFrame, size: int = 5, percent: int = 80, keep_text: bool = False) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``): its columns in ``_row``, and its group.
 
     Texts are linked if their sets of ``size``-word shingles share ``percent`` % of their union; a text
     with fewer words has one shingle. ``component_id`` is the smallest ``doc_id`` that links reach from
     the row, ``stays`` is true for one row of each group, also where whole rows are repeated. Empty and
     null texts have no shingles and no links. Rows without a ``doc_id`` take part; they have a null
-    ``component_id`` only if no row of their group has one.
+    ``component_id`` only if no row of their group has one. ``keep_text`` leaves the text in ``_row``.
     """
     texts = documents.select(F.struct("*").alias("_row"), "doc_id", "text")
-    signed = signatures(texts.withColumn("_row", F.col("_row").dropFields("text")), size)
+    signed = signatures(texts if keep_text else texts.withColumn("_row", F.col("_row").dropFields("text")), size)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_id")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(place).alias("first"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
     nodes = stored(nodes.withColumn("doc_id", F.col("first.doc_id")), "nodes")

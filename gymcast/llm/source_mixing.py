@@ -85,7 +85,7 @@ def mix(documents: DataFrame, seed: int = 0, **targets: float) -> DataFrame:
     added = ["epoch", "block", "place", "n_tokens", "weight"]
     rest = [c for c in documents.columns if c.lower() not in added]
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_row"), "source", token_count(F.col("text")).alias("n_tokens"))
-    packed = packed.withColumn("_id", F.xxhash64(F.to_json("_row")))
+    packed = packed.withColumn("_id", F.xxhash64(*[F.col(f"_row.`{c}`") for c, kind in documents.select(*rest).dtypes if "map<" not in kind]))
     sizes = packed.groupBy("source").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
     plan = stored(weights(sizes, **targets), "source-weights")
     plan = plan.select(F.col("source").alias("_source"), "weight", "repeats", "tokens", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
