@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gymcast.session import shared_dir
+
 
 def row_positions(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     """Adds ``name`` = row_number() over (partition by ``keys`` order by ``order``).
@@ -14,13 +18,19 @@ def row_positions(df: DataFrame, keys: list[str], order: list[Column], name: str
     position inside its (partition, group) slice, and a small table of slice sizes, summed over
     the earlier partitions of the group, gives the offset to add. ``order`` must be a total
     order within each group (end it with a unique column).
+
+    The dealt rows are written to the shared folder together with their partition number. Both
+    steps read these files, so they agree on which rows a partition holds however Spark plans them.
     """
-    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/positions/{uuid.uuid4().hex}"
+    df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
     sizes = ranged.groupBy("_pid", *keys).agg(F.count("*").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     keyed = ["_pid", *keys]
-    return local.join(offsets, keyed).withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_pid", "_local", "_offset"
-    )
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keyed]
+    position = (F.col("_local") + F.col("_offset")).cast("int").alias(name)
+    return local.alias("l").join(offsets.alias("o"), same).select(*[F.col(f"l.{c}") for c in df.columns], position)

@@ -56,7 +56,7 @@ def meet_table(dated: DataFrame) -> DataFrame:
     teams competing that day, however many rows the day holds.
     """
     teams = dated.groupBy("league", "meet_day", "team").agg(
-        F.max((F.col("home_away") == "H").cast("int")).alias("is_host")
+        F.max(F.col("home_away").eqNullSafe("H").cast("int")).alias("is_host")
     )
     days = teams.groupBy("league", "meet_day").agg(
         F.min("team").alias("smallest_team"),

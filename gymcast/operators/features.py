@@ -145,8 +145,8 @@ def top_five_by_event(clean: DataFrame, target_week: int = DEFAULT_TARGET_WEEK)
 
 def series_size_filter(clean: DataFrame, min_scores: int = 3) -> DataFrame:
     """Rows of series with at least ``min_scores`` adjusted scores, kept whole."""
-    rows = scored(clean).select("athlete_id", "event", "week", "meet_id", "score_adj")
-    sizes = rows.groupBy(*SERIES).agg(F.count("*").alias("n")).filter(F.col("n") >= min_scores)
+    rows = clean.select("athlete_id", "event", "week", "meet_id", "score_adj")
+    sizes = rows.groupBy(*SERIES).agg(F.count("score_adj").alias("n")).filter(F.col("n") >= min_scores)
     return rows.join(sizes.select(*SERIES), list(SERIES), "left_semi")
 
 
@@ -174,7 +174,7 @@ def zscore(clean: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     base = scored(stats_from) if stats_from is not None else rows
     m, s = base.agg(F.avg("score_adj"), F.stddev_samp("score_adj")).first()
     m, s = F.lit(m).cast("double"), F.lit(s).cast("double")
-    z = (F.col("score_adj") - m) / s
+    z = F.try_divide(F.col("score_adj") - m, s)
     return rows.withColumn("z", z).withColumn("back", F.col("z") * s + m)
 
 
@@ -276,7 +276,7 @@ ranked_top AS (
 SELECT * FROM ranked_top WHERE rank <= 5"""
 
 SERIES_SIZE_FILTER_SQL = "WITH " + _SCORED_CTE + """
-SELECT athlete_id, event, week, meet_id, score_adj FROM scored
+SELECT athlete_id, event, week, meet_id, score_adj FROM clean
 WHERE (athlete_id, event) IN (SELECT athlete_id, event FROM scored GROUP BY ALL HAVING count(*) >= 3)"""
 
 CARRY_FORWARD_FEATURES_SQL = "WITH " + _FEATURES_CTE + """

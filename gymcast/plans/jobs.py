@@ -17,7 +17,6 @@ from gymcast.operators import cleaning, lineups, models, uncertainty
 from gymcast.plans import forecast, scores
 from gymcast.plans import models as model_jobs
 from gymcast.plans import pricing as pricing_jobs
-from gymcast.plans.staging import staged
 from gymcast.session import shared_dir
 from gymcast.sources import tables
 
@@ -25,7 +24,8 @@ from gymcast.sources import tables
 def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition:
-        writer = writer.partitionBy(partition)
+        # One task writes a partition value's rows unless they are many; then Spark splits them.
+        writer = df.hint("rebalance", F.col(partition)).write.mode("overwrite").partitionBy(partition)
     writer.parquet(path)
 
 
@@ -39,6 +39,8 @@ def clean_scores_job(spark: SparkSession, root: str, out: str) -> dict[str, int]
     _write(long, f"{out}/scores_long", "week")
     adjusted = scores.clean_rows(spark, root)
     _write(adjusted, f"{out}/scores_adjusted", "week")
+    # Next season's home factors, in the layout of the home_factors table that cleaning reads.
+    _write(scores.venue_factors(spark, root), f"{out}/home_factors")
     counts = spark.read.parquet(f"{out}/scores_long").agg(
         F.count("*").alias("long_rows"),
         F.count_if(F.greatest(*[F.col(c).isNull() for c in cleaning.REQUIRED_LONG])).alias("dropped_missing"),
@@ -84,6 +86,7 @@ def forecast_week_job(
         "week", F.lit(int(target_week))
     )
     forecast.write_week_partition(rows, f"{out}/forecasts")
+    forecast.write_week_partition(model_jobs.forecast_scores(spark, root, target_week), f"{out}/score_predictions")
     return spark.read.parquet(f"{out}/forecasts").filter(F.col("week") == int(target_week))
 
 
@@ -140,11 +143,8 @@ def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> Da
     team_status_job(spark, root, f"{out}/schedule")
     scenarios = tables.lineup_scenarios(spark, root)
     weeks = sorted(r[0] for r in scenarios.select("week").distinct().collect())
-    inputs = ("meet_scores", "home_factors", "price_pages", "schedule_lines", "team_aliases",
-              "status_overrides", "lineup_scenarios")
-    cands = staged(
-        spark, root, "weekly_candidates", inputs, lambda: weekly_candidates(spark, root, weeks, f"{out}/forecast")
-    )
+    _write(weekly_candidates(spark, root, weeks, f"{out}/forecast"), f"{out}/candidates")
+    cands = spark.read.parquet(f"{out}/candidates")
     status = spark.read.parquet(f"{out}/schedule/team_status_final")
     aliases = tables.team_aliases(spark, root)
     kept = lineups.exclude_byes(cands, status, aliases)

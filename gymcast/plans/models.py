@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import features as feature_ops
@@ -115,6 +116,10 @@ def random_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_attribution(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
-    """Mean absolute Shapley attribution per feature over every tree feature row."""
+    """Shapley attribution of every feature of every tree feature row, with the feature's mean absolute one."""
     model, _ = _tree_fit(spark, root, k)
-    return trees.mean_abs_attribution(trees.row_attributions(model, trees.tree_rows(feature_rows(spark, root))))
+    rows = staged(
+        spark, root, f"attributions-{k}", ("meet_scores", "home_factors"),
+        lambda: trees.row_attributions(model, trees.tree_rows(feature_rows(spark, root))),
+    )
+    return trees.long_attributions(rows).join(F.broadcast(trees.mean_abs_attribution(rows)), "feature")

@@ -7,8 +7,8 @@ back, which cuts the lineage (a lost executor recomputes from the files, not fro
 tables) and gives the optimizer real file sizes, so small stage tables are broadcast by
 Spark's own size check and large ones are shuffled.
 
-Each stage is keyed by the session, the table folder and the modification stamps of the input
-tables it reads, so a changed input is staged afresh. Nothing is ever deleted here.
+Each stage is keyed by the session, the table folder and the stamps of all files of the
+input tables it reads, so a changed input is staged afresh. Nothing is ever deleted here.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ def _stamp(spark: SparkSession, root: str, inputs: Sequence[str]) -> tuple:
     out = []
     for name in inputs:
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        out.append((name, status.getModificationTime(), status.getLen()))
-    return tuple(out)
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((name, status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return tuple(sorted(out))
 
 
 def staged(

@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and persisted tables, from ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a shared file system. Only a local session without
-    the setting gets a fresh private folder, which is then registered as the checkpoint dir.
+    the setting gets a fresh private folder, which its context then keeps as checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -41,6 +41,5 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints and stores")
     path = tempfile.mkdtemp(prefix="gymcast-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -13,6 +13,7 @@ version, so a merge interrupted by a lost executor or driver is simply run again
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS, TABLE_SCHEMAS
 
 SCORE_COLUMNS = TABLE_COLUMNS["meet_scores"]
 SCORE_DDL = TABLE_SCHEMAS["meet_scores"]
-_VERSION_DIR = re.compile(r"^v(\d{9})-(\d{3})$")
+_VERSION_DIR = re.compile(r"^v(\d{9})-(\d{3})(?:-([0-9a-f]{16}))?$")
 _PAYLOAD = tuple(c for c in SCORE_COLUMNS if c not in COLLECTION_KEY and c != "collected_at")
 
 
@@ -76,8 +77,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _attempts(spark: SparkSession, store: str) -> list[tuple[int, int, bool]]:
-    """(version, attempt, committed) of every version folder in a store, sorted."""
+def _attempts(spark: SparkSession, store: str) -> list[tuple[int, bool, str, str | None]]:
+    """(version, committed, folder, batch key) of every version folder in a store, sorted."""
     fs, root, jvm = _fs(spark, store)
     if not fs.exists(root):
         return []
@@ -86,12 +87,14 @@ def _attempts(spark: SparkSession, store: str) -> list[tuple[int, int, bool]]:
         match = _VERSION_DIR.match(status.getPath().getName())
         if status.isDirectory() and match:
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(match.group(1)), int(match.group(2)), bool(done)))
+            out.append((int(match.group(1)), bool(done), status.getPath().toString(), match.group(3)))
     return sorted(out)
 
 
-def _path(store: str, version: int, attempt: int) -> str:
-    return f"{store.rstrip('/')}/v{version:09d}-{attempt:03d}"
+def _next_path(store: str, attempts: list[tuple[int, bool, str, str | None]], key: str | None = None) -> tuple[int, str]:
+    """Number and folder of the next version; failed attempts use up their number."""
+    version = max((attempt[0] for attempt in attempts), default=0) + 1
+    return version, f"{store.rstrip('/')}/v{version:09d}-001" + (f"-{key}" if key else "")
 
 
 # Stored rows are spread over this many buckets by a hash of the league. A merge rewrites only
@@ -106,21 +109,21 @@ def _bucket() -> F.Column:
 _FULL = "_FULL"
 
 
-def _bucket_paths(spark: SparkSession, store: str, below: int | None = None) -> dict[int, str]:
-    """For each bucket, the folder holding it in the newest committed version (below ``below``).
+def _bucket_paths(spark: SparkSession, store: str) -> dict[int, str]:
+    """For each bucket, the folder holding it in the newest committed version.
 
     Versions before the newest committed full copy (marked ``_FULL`` by :func:`compact_store`)
     are not listed at all.
     """
     fs, _, jvm = _fs(spark, store)
     paths: dict[int, str] = {}
-    committed = [(v, a) for v, a, ok in _attempts(spark, store) if ok and (below is None or v < below)]
+    committed = [folder for _, done, folder, _ in _attempts(spark, store) if done]
     start = 0
-    for i, (v, a) in enumerate(committed):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(_path(store, v, a), _FULL)):
+    for i, folder in enumerate(committed):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, _FULL)):
             start = i
-    for v, a in committed[start:]:
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_path(store, v, a))):
+    for folder in committed[start:]:
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("bucket="):
                 paths[int(name.split("=", 1)[1])] = status.getPath().toString()
@@ -136,7 +139,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def merge_into_store(
-    spark: SparkSession, store: str, batch: DataFrame, version: int | None = None
+    spark: SparkSession, store: str, batch: DataFrame, source: tuple[str, int] | None = None
 ) -> dict[str, int]:
     """Merge ``batch`` into the store as a new version and return counts of key changes.
 
@@ -144,23 +147,21 @@ def merge_into_store(
     current table is, for every bucket, its copy in the newest committed version. ``unchanged``
     counts the untouched keys of the rewritten buckets.
 
-    ``version`` pins the version number: streams pass their batch id, so a replayed batch
-    finds its version committed and is skipped. By default the next number is used. A
-    failed attempt leaves an uncommitted folder behind that readers ignore; the retry writes
-    a new attempt folder, so no merge ever deletes or rewrites files.
+    ``source`` names a stream and its batch. It is kept with the version, so a batch that is
+    replayed after a restart is found committed and skipped, whatever else has been merged or
+    compacted in between. A failed attempt leaves an uncommitted folder behind that readers
+    ignore; the retry writes the next version, so no merge ever deletes or rewrites files.
     """
     attempts = _attempts(spark, store)
-    if version is None:
-        version = (max(v for v, _, _ in attempts) + 1) if attempts else 1
-    elif any(v == version and ok for v, _, ok in attempts):
+    key = hashlib.sha256(repr(source).encode()).hexdigest()[:16] if source else None
+    if key and any(done and known == key for _, done, _, known in attempts):
         return {"inserted": 0, "replaced": 0, "unchanged": 0, "skipped": 1}
-    attempt = 1 + max((a for v, a, _ in attempts if v == version), default=0)
+    _, target = _next_path(store, attempts, key)
     rows = batch.select(*SCORE_COLUMNS)
     touched = [r[0] for r in rows.select(_bucket()).distinct().collect()]
-    previous = _bucket_paths(spark, store, below=version)
+    previous = _bucket_paths(spark, store)
     old = [previous[b] for b in touched if b in previous]
     current = spark.read.parquet(*old).select(*SCORE_COLUMNS) if old else None
-    target = _path(store, version, attempt)
     # The change flag is written with the rows, so the counts come from the committed files.
     merge_collections(current, rows).withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(target)
     counts = {
@@ -177,9 +178,7 @@ def compact_store(spark: SparkSession, store: str) -> int:
     merges. Older folders are left in place; nothing is deleted.
     """
     current = read_store(spark, store)
-    attempts = _attempts(spark, store)
-    version = (max(v for v, _, _ in attempts) + 1) if attempts else 1
-    target = _path(store, version, 1)
+    version, target = _next_path(store, _attempts(spark, store))
     if current is None:
         current = spark.createDataFrame([], SCORE_DDL)
     current.withColumn("change", F.lit("unchanged")).withColumn("bucket", _bucket()).write.partitionBy(

@@ -1,9 +1,8 @@
 """Saved web pages -> rows: drop-down choices and meet result tables.
 
-Pages are rows of (page_id, url, html). Drop-down choices are pulled out with Spark's regular
-expression functions. Result tables nest their cells inside row elements, which a regular
-expression cannot pair reliably, so each page is parsed by the standard library's HTML parser
-inside ``mapInPandas``, one Arrow batch of pages at a time.
+Pages are rows with a page_id and html. Drop-downs and result tables nest elements and hold
+character references, which regular expressions cannot read reliably, so each page is parsed by
+the standard library's HTML parser inside ``mapInPandas``, one Arrow batch of pages at a time.
 
 A results page shows one athlete: the team drop-down (``team_filter``) and the athlete
 drop-down (``gymnast_filter``) have the shown team and athlete selected, and every result row
@@ -37,22 +36,6 @@ def _unescape(col: F.Column) -> F.Column:
     return col
 
 
-def extract_options(pages: DataFrame) -> DataFrame:
-    """(page_id, kind, id, label) for every choice of the two drop-downs; empty ids skipped."""
-    parts = []
-    for kind, element in DROPDOWNS.items():
-        block = F.regexp_extract("html", rf'(?s)<select[^>]*id="{element}"[^>]*>(.*?)</select>', 1)
-        ids = F.regexp_extract_all(block, F.lit(r'<option[^>]*value="([^"]*)"'), 1)
-        labels = F.regexp_extract_all(block, F.lit(r"(?s)<option[^>]*>(.*?)</option>"), 1)
-        parts.append(
-            pages.select("page_id", F.lit(kind).alias("kind"), F.posexplode(F.arrays_zip(ids.alias("id"), labels.alias("label"))))
-            .select("page_id", "kind", "pos", _unescape(F.col("col.id")).alias("id"),
-                    strip(_unescape(F.col("col.label"))).alias("label"))
-        )
-    out = parts[0].unionByName(parts[1])
-    return out.filter(F.col("id") != "").select("page_id", "kind", F.col("pos").cast("int").alias("position"), "id", "label")
-
-
 class _ResultPage(HTMLParser):
     """Collects result-row cell texts and the selected drop-down choices of one page."""
 
@@ -60,6 +43,7 @@ class _ResultPage(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.rows: list[list[str]] = []
         self.selected: dict[str, tuple[str, str]] = {}
+        self.options: list[tuple[str | None, str, str]] = []
         self._div_depth = 0
         self._row_depth = None
         self._cell: list[str] | None = None
@@ -79,6 +63,7 @@ class _ResultPage(HTMLParser):
         elif tag == "select":
             self._select = a.get("id")
         elif tag == "option" and self._select:
+            self._end_option()
             self._option = [a.get("value") or "", "selected" in a, []]
 
     def handle_endtag(self, tag):
@@ -89,13 +74,20 @@ class _ResultPage(HTMLParser):
             if self._row_depth == self._div_depth:
                 self._row_depth = None
             self._div_depth -= 1
-        elif tag == "option" and self._option is not None:
+        elif tag == "option":
+            self._end_option()
+        elif tag == "select":
+            self._end_option()
+            self._select = None
+
+    def _end_option(self):
+        if self._option is not None:
             value, chosen, text = self._option
+            choice = (value.strip(), "".join(text).strip())
+            self.options.append((self._select, *choice))
             if chosen:
-                self.selected[self._select] = (value, "".join(text).strip())
+                self.selected[self._select] = choice
             self._option = None
-        elif tag == "select":
-            self._select = None
 
     def handle_data(self, data):
         if self._cell is not None:
@@ -104,6 +96,27 @@ class _ResultPage(HTMLParser):
             self._option[2].append(data)
 
 
+def _parse_options(batches):
+    kinds = {element: kind for kind, element in DROPDOWNS.items()}
+    for pdf in batches:
+        out = []
+        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+            parser = _ResultPage()
+            parser.feed(html or "")
+            parser.close()
+            for position, (select, value, label) in enumerate(parser.options):
+                if select in kinds and value:
+                    out.append((page_id, kinds[select], position, value, label))
+        yield pd.DataFrame(out, columns=["page_id", "kind", "position", "id", "label"])
+
+
+def extract_options(pages: DataFrame) -> DataFrame:
+    """(page_id, kind, position, id, label) for every choice of the two drop-downs; empty ids skipped."""
+    return pages.select("page_id", "html").mapInPandas(
+        _parse_options, "page_id long, kind string, position int, id string, label string"
+    )
+
+
 def _parse_batches(batches):
     for pdf in batches:
         out = []
@@ -116,16 +129,16 @@ def _parse_batches(batches):
                 if len(cells) < 9:
                     continue
                 kept = cells[:2] + cells[3:9]
-                out.append((int(page_id), *kept, team, athlete_id, name))
+                out.append((page_id, *kept, team, athlete_id, name))
         yield pd.DataFrame(out, columns=["page_id", *RESULT_COLUMNS, "team", "athlete_id", "name"])
 
 
 def extract_score_rows(pages: DataFrame) -> DataFrame:
-    """Result rows of saved athlete pages, with scores read as numbers (blank cells null)."""
+    """Result rows of saved athlete pages, with scores read as numbers (blank and other texts are null)."""
     raw = pages.select("page_id", "html").mapInPandas(_parse_batches, ROW_SCHEMA)
 
     def score(c: str) -> F.Column:
-        return F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c)).try_cast("double")
+        return F.col(c).try_cast("double")
 
     return raw.select(
         "page_id", "meet_date", "opponent", *[score(c).alias(c) for c in ("vt", "ub", "bb", "fx", "aa")],

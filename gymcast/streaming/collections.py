@@ -1,8 +1,8 @@
 """Streaming ingestion of score collections into the versioned current-score store.
 
 Collections arrive as Parquet files in a folder. Each micro-batch is merged into the store by
-:func:`gymcast.sources.collections.merge_into_store`, pinned to the batch id as its version:
-a batch replayed after a restart finds its version committed and is skipped, so nothing is
+:func:`gymcast.sources.collections.merge_into_store`, which keeps the checkpoint and batch id
+with the version: a batch replayed after a restart is found there and skipped, so nothing is
 counted twice, and the checkpoint records which files were read, so nothing is lost.
 
 No watermark is used on purpose: late rows (collected weeks after the meet) and corrections
@@ -46,7 +46,7 @@ def start_ingest(
     stream = reader.parquet(folder).select(*SCORE_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch.sparkSession, store, batch, version=int(batch_id) + 1)
+        merge_into_store(batch.sparkSession, store, batch, source=(checkpoint, int(batch_id)))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

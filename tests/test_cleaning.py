@@ -101,3 +101,24 @@ def test_clean_scores_matches_sql(spark, mid_root):
 def test_roster_and_freshness_match_sql(spark, mid_root):
     assert_matches_sql(scores.distinct_roster(spark, mid_root), mid_root, cleaning.DISTINCT_ROSTER_SQL)
     assert_matches_sql(scores.data_freshness(spark, mid_root), mid_root, cleaning.DATA_FRESHNESS_SQL)
+
+
+def test_teams_without_a_venue_flag_join_the_host_they_are_named_by(spark):
+    from datetime import date
+
+    from gymcast.operators.cleaning import meet_table
+
+    day = date(2026, 1, 10)
+    rows = spark.createDataFrame(
+        [("L", day, "Aton", "H", "Beford"), ("L", day, "Beford", None, "Aton")],
+        "league string, meet_day date, team string, home_away string, opponent string",
+    )
+    assert {r["team"]: r["meet_id"] for r in meet_table(rows).collect()} == {"Aton": "2026-01-10_Aton", "Beford": "2026-01-10_Aton"}
+
+
+def test_rows_without_an_adjusted_score_stay_in_their_series(spark):
+    from gymcast.operators.features import series_size_filter
+
+    rows = [(1, "VT", w, "m", None if w == 4 else 9.5) for w in range(1, 5)] + [(2, "VT", w, "m", None if w == 3 else 9.5) for w in range(1, 4)]
+    clean = spark.createDataFrame(rows, "athlete_id long, event string, week int, meet_id string, score_adj double")
+    assert sorted(r["athlete_id"] for r in series_size_filter(clean).collect()) == [1, 1, 1, 1]

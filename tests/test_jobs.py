@@ -30,12 +30,13 @@ def test_weekly_job_writes_its_tables(spark, small_root):
     assert result.count() > 0
     for table in ("clean/roster", "clean/scores_long", "clean/scores_adjusted", "clean/quarantine_dates",
                   "pricing/prices", "pricing/listing_audit", "pricing/price_coverage", "schedule/team_status",
-                  "schedule/team_status_final", "board", "lineups"):
+                  "schedule/team_status_final", "board", "lineups", "clean/home_factors"):
         assert os.path.exists(os.path.join(out, table, "_SUCCESS")), table
     # Each scenario week's forecasts sit in their own partition; writing one week kept the others.
     weeks = {r.week for r in spark.read.parquet(os.path.join(small_root, "lineup_scenarios.parquet")).select("week").distinct().collect()}
-    written = {r.week for r in spark.read.parquet(os.path.join(out, "forecast", "forecasts")).select("week").distinct().collect()}
-    assert written == weeks
+    for table in ("forecasts", "score_predictions"):
+        written = {r.week for r in spark.read.parquet(os.path.join(out, "forecast", table)).select("week").distinct().collect()}
+        assert written == weeks, table
     board = spark.read.parquet(os.path.join(out, "board"))
     # The board is written before the probability gate, so it can hold rows below any gate.
     assert board.count() >= spark.read.parquet(os.path.join(out, "pool")).select("event", "athlete_id").distinct().count()

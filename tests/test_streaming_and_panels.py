@@ -114,3 +114,25 @@ def test_compaction_keeps_the_table_and_hides_older_versions(spark, small_root):
     assert after.count() == before.count() and after.exceptAll(latest_per_key(raw)).count() == 0
     merge_into_store(spark, store, raw.limit(5))
     assert read_store(spark, store).exceptAll(latest_per_key(raw)).count() == 0
+
+
+def test_streams_go_on_after_merges_and_compaction(spark, small_root):
+    from gymcast.sources.collections import compact_store
+
+    raw = meet_scores(spark, small_root)
+    folder = tempfile.mkdtemp(prefix="gymcast-stream-")
+    source, store, checkpoint = (os.path.join(folder, x) for x in ("in", "store", "checkpoint"))
+    part = F.pmod(F.hash("athlete_id", "meet_date"), F.lit(5))
+    add = lambda n: raw.filter(part == n).coalesce(1).write.mode("append").parquet(source)
+    same = lambda got, n: got.exceptAll(latest_per_key(raw.filter(part < n))).isEmpty() and got.count() == latest_per_key(raw.filter(part < n)).count()
+    add(0)
+    assert same(ingest_available(spark, source, store, checkpoint), 1)
+    compact_store(spark, store)
+    add(1)
+    assert same(ingest_available(spark, source, store, checkpoint), 2)
+    merge_into_store(spark, store, raw.filter(part == 2))
+    add(3)
+    assert same(ingest_available(spark, source, store, checkpoint), 4)
+    # A new checkpoint reads all files again, into the same store.
+    add(4)
+    assert same(ingest_available(spark, source, store, checkpoint + "-2"), 5)
