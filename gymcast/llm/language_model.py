@@ -166,7 +166,13 @@ def fit(documents: DataFrame, head: int = 1 << 17, own: int = 512, endings: int
     counted = texts.mapInArrow(_count_words, "word long, form int, n long")
     counts = stored(counted.groupBy("word").agg(F.first("form").alias("form"), F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(head).toPandas()
+    # The most frequent words, cut where counts differ by about a hundredth, so no more than ``head``
+    # rows leave the tasks. Levels are few, whatever the size of the corpus.
+    level = F.floor(F.log2("n") * 64)
+    levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    taken = np.cumsum([row["count"] for row in levels]) <= head
+    lowest = min([row["level"] for row, fits in zip(levels, taken) if fits], default=float("inf"))
+    top = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own_words = top.head(own)
     taken = spark.createDataFrame([(int(w),) for w in own_words["word"]] or [(0,)], "word long")
     shared = counts.join(F.broadcast(taken), "word", "left_anti")
