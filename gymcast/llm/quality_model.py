@@ -163,7 +163,10 @@ def with_features(documents: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, label: str, max_rows: int = MAX_ROWS) -> AdditiveModel:
     """Learns from rows with ``_features`` and a 0/1 ``label``; rows without a label are left out."""
     rows = labelled.where(F.col(label).isin(0, 1)).select("_features", F.col(label).cast("double").alias("y"))
-    sample = rows.orderBy(F.xxhash64("_features"), "y").limit(max_rows).toPandas()
+    # Each task sends its share of the sample only; the limit is for what chance adds to it.
+    share = max_rows / max(rows.count(), 1)
+    picked = rows.where(F.pmod(F.xxhash64("_features"), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
+    sample = picked.limit(max_rows).toPandas()
     x = np.array(sample["_features"].tolist(), dtype=float).reshape(len(sample), len(FEATURES))
     return train(x, sample["y"].to_numpy(dtype=float))
 
