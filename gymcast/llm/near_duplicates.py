@@ -6,9 +6,11 @@
 3. In each bucket all nodes are compared with one pivot, not with each other. Bit counts over the
    packed signatures estimate the similarity, corrected for bits that agree by chance; pairs that
    may reach the threshold are confirmed on their full sets. Links join nodes into components.
-4. Buckets whose nodes are in one component are done. The others are compared with further pivots,
-   and what then is left pair by pair between components. So no link is lost to the pivots, and a
-   large group of copies costs a comparison per member and pivot.
+4. Buckets whose nodes are in one component are done. The others are compared with further pivots.
+   What then is left is compared in full, so no link is lost to the pivots: small buckets pair by
+   pair, large ones in blocks of nodes, whose common shingles are counted by matrix products. Of a
+   block, only links that join components are passed on. This last step alone grows with the square
+   of a group of texts that are close to each other but not linked.
 
 Two texts at a similarity of 0.8 share no band with a chance of 3 in a million, more similar ones less.
 Shingle sets are compared by 64-bit fingerprints.
@@ -29,6 +31,8 @@ from gymcast.llm.words import WHITE_SPACE, in_chunks, mixed, split_words, window
 BANDS, ROWS, BITS = 32, 5, 2
 HASHES = BANDS * ROWS
 PIVOT_ROUNDS = 3
+# Buckets with more nodes than this are compared in blocks of so many nodes.
+SMALL_BUCKET, BLOCK_NODES = 32, 256
 # A pair is confirmed on full sets if its estimate is at most five standard errors below the threshold.
 MARGIN = 0.2
 # Lists of documents up to this length are sent to every task instead of shuffling the texts.
@@ -113,8 +117,26 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
         .where(estimate(F.col("a_bits"), F.col("b_bits")) >= percent / 100 - MARGIN).select("a", "b")
     )
     likely = stored(likely, "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = stored(needed.join(nodes.select("node", "doc_id"), "node").select("doc_id").distinct(), "pair-documents")
+    sets = _full_sets(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, documents, size)
+    if sets is None:
+        return None
+    both = likely.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("a_set"), batch.column("b_set")):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return stored(both.mapInArrow(similar, "a long, b long"), "links")
+
+
+def _full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame | None:
+    """``node`` and ``shingles`` of the wanted nodes (and perhaps some others), from one text of each; None if there are none."""
+    needed = stored(wanted.join(nodes.select("node", "doc_id"), "node").select("doc_id").distinct(), "pair-documents")
     rows = needed.count()
     if not rows:
         return None
@@ -131,19 +153,59 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
                 )
 
     texts = documents.alias("d").join(needed.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")), "left_semi").select("text")
-    sets = stored(texts.mapInArrow(as_sets, "node long, shingles binary"), "shingle-sets").dropDuplicates(["node"])
-    both = likely.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("a_set"), batch.column("b_set")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return stored(both.mapInArrow(similar, "a long, b long"), "links")
+    return stored(texts.mapInArrow(as_sets, "node long, shingles binary"), "shingle-sets").dropDuplicates(["node"])
+
+
+def _joining(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the two blocks of a table that join different components, no more than needed."""
+    component = table.column("component").to_numpy()
+    node = table.column("node").to_numpy()
+    first = np.flatnonzero(table.column("block").to_numpy() == table.column("i")[0].as_py())
+    second = np.flatnonzero(table.column("block").to_numpy() == table.column("j")[0].as_py())
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles").combine_chunks()]
+    lengths = np.array([len(x) for x in sets])
+    _, token, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[token]
+    row = np.repeat(np.arange(len(sets)), lengths)
+    common = np.zeros((len(first), len(second)), dtype=np.float32)
+    for begin in range(0, int((uses > 1).sum()), 4096):
+        here = (column >= begin) & (column < begin + 4096)
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[row[here], column[here] - begin] = 1
+        common += holds[first] @ holds[second].T
+    linked = 100 * common >= percent * (lengths[first][:, None] + lengths[second] - common)
+    linked &= component[first][:, None] != component[second]
+    top = {c: c for c in component.tolist()}
+
+    def root(c: int) -> int:
+        while top[c] != c:
+            top[c] = c = top[top[c]]
+        return c
+
+    found = []
+    for x, y in zip(*np.nonzero(linked)):
+        a, b = root(component[first[x]].item()), root(component[second[y]].item())
+        if a != b:
+            top[a] = b
+            found.append((node[first[x]], node[second[y]]))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _large_buckets(members: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Links between components within large buckets, found by comparing blocks of nodes."""
+    heads = members.groupBy("key").agg(F.min("node").alias("head"))
+    families = components(members.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    placed = families.withColumnRenamed("component", "family").join(members.select("node", "component").distinct(), "node")
+    sets = _full_sets(placed.select("node"), nodes, documents, size)
+    if sets is None:
+        return None
+    counts = placed.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
+    placed = placed.join(counts, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(sets, "node")
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    paired = paired.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    found = paired.select("family", "i", "j", "block", "node", "component", "shingles").groupBy("family", "i", "j")
+    return stored(found.applyInArrow(lambda table: _joining(table, percent), "a long, b long"), "block-links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,6 +238,10 @@ def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
     return members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _pairs(candidates: DataFrame) -> DataFrame:
+    return candidates.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _unfinished(members: DataFrame) -> DataFrame:
     """Members of buckets with several components."""
     open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -201,23 +267,28 @@ def group(documents: DataFrame, size: int = 5, percent: int = 80, keep_text: boo
     shared = stored(entries.groupBy("key").count().where("count > 1").select("key"), "shared-buckets")
     members = stored(_labelled(entries.join(shared, "key"), None), "bucket-members")
     found = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            # The same nodes tend to be pivots of all their buckets, so most pairs come up once.
-            rank = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
-            pivots = members.groupBy("key").agg(F.min(rank).alias("p")).select("key", F.col("p.node").alias("other"), F.col("p.component").alias("theirs"))
-            pairs = members.join(stored(pivots, "pivots"), "key").where("component != theirs")
-        else:
-            others = members.select("key", F.col("node").alias("other"), F.col("component").alias("theirs"))
-            pairs = members.join(others, "key").where("component < theirs")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        links = _confirmed(pairs, nodes, texts, size, percent)
+    for turn in range(PIVOT_ROUNDS):
+        # The same nodes tend to be pivots of all their buckets, so most pairs come up once.
+        rank = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
+        pivots = members.groupBy("key").agg(F.min(rank).alias("p")).select("key", F.col("p.node").alias("other"), F.col("p.component").alias("theirs"))
+        links = _confirmed(_pairs(members.join(stored(pivots, "pivots"), "key").where("component != theirs")), nodes, texts, size, percent)
         if links is not None:
             found = links if found is None else found.union(links)
             members = _labelled(members.drop("component"), found)
         members = stored(_unfinished(members), "open-members")
         if members.isEmpty():
             break
+    else:
+        large = stored(members.groupBy("key").count().where(F.col("count") > SMALL_BUCKET).select("key"), "large-buckets")
+        small = members.join(large, "key", "left_anti")
+        others = small.select("key", F.col("node").alias("other"), F.col("component").alias("theirs"))
+        rest = [_confirmed(_pairs(small.join(others, "key").where("component < theirs")), nodes, texts, size, percent)]
+        if not large.isEmpty():
+            rest.append(_large_buckets(members.join(large, "key"), nodes, texts, size, percent))
+        for links in rest:
+            if links is not None:
+                found = links if found is None else found.union(links)
+        found = None if found is None or found.isEmpty() else found
 
     labels = nodes.select("node", "first").join(components(found), "node", "left") if found is not None else nodes.withColumn("component", F.lit(None).cast("long"))
     labels = stored(labels.select("node", "first", F.coalesce("component", "node").alias("component")), "node-components")

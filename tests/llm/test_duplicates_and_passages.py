@@ -44,8 +44,11 @@ def plain_groups(rows: list[tuple], size: int) -> list[tuple]:
     return sorted(((n, len(s), least[g]) for (n, _), s, g in zip(rows, sets, group)), key=str)
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_groups(spark, size):
+@pytest.mark.parametrize(("size", "rounds", "small"), [(2, 3, 32), (5, 0, 2), (2, 0, 32)])
+def test_groups(spark, monkeypatch, size, rounds, small):
+    # Without pivots, all links must come from the comparison of small buckets or blocks.
+    for name, value in (("PIVOT_ROUNDS", rounds), ("SMALL_BUCKET", small), ("BLOCK_NODES", 4)):
+        monkeypatch.setattr(near_duplicates, name, value)
     rows = copies(size)
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit("x"))
     found = near_duplicates.group(df, size=size).collect()
