@@ -110,7 +110,6 @@ def estimate(a: Column, b: Column) -> Column:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Those pairs ``a``, ``b`` of nodes that are similar enough; None if there are none to confirm."""
-    spark = documents.sparkSession
     bits = nodes.select("node", "bits")
     likely = (
         pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
