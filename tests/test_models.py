@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gymcast.functions.stats import auc_from_counts, student_t_two_sided, weighted_logistic
 from gymcast.operators import mixed, models
@@ -193,40 +194,54 @@ def test_nested_likelihood_matches_dense_blocks(spark):
     rng = np.random.default_rng(11)
     rows = []
     for a in range(12):
+        athlete = 0.1 * rng.standard_normal()
         for m in range(int(rng.integers(1, 5))):
+            day = 0.1 * rng.standard_normal()
             for _ in range(int(rng.integers(1, 4))):
                 ev = ["VT", "UB", "BB", "FX"][int(rng.integers(0, 4))]
                 week = m + 1
-                rows.append((a, ev, week, f"{a}-{m}", 9.7 + 0.01 * week + 0.1 * rng.standard_normal()))
+                rows.append((a, ev, week, f"{a}-{m}", 9.7 + athlete + day + 0.01 * week + 0.1 * rng.standard_normal()))
     clean = spark.createDataFrame(rows, "athlete_id long, event string, week int, meet_id string, score_adj double")
     design = mixed.design_rows(clean)
     meets, y_mean, w_mean, _ = mixed._prepared(design, ("athlete_id",))
-    table = mixed.group_sums(meets, ("athlete_id",))
+    table = mixed.group_rows(mixed.size_sums(meets, ("athlete_id",)), ("athlete_id",)).withColumn("fold", F.lit(0.0)).persist()
     lu, lv = 0.7, 0.3
-    grid = spark.createDataFrame([(math.log(lu), math.log(lv))], "log_lu double, log_lv double")
-    row = mixed._criterion_sums(table, grid, ("athlete_id",), ())[0]
-    crit, beta, sigma2 = mixed._evaluate(row, "reml")
+    terms = mixed.likelihood_terms(table, {0.0: np.log([[lu, lv]])})[0.0][0]
+    crit, beta, sigma2 = mixed._evaluate(terms, "reml")
     y = np.array([r[4] for r in rows]) - y_mean
     x = np.array([[1.0, r[2] - w_mean, r[1] == "UB", r[1] == "BB", r[1] == "FX"] for r in rows], dtype=float)
     groups = np.array([r[0] for r in rows])
     meet = np.array([r[3] for r in rows])
-    xtvx, xtvy, logdet, blocks = np.zeros((5, 5)), np.zeros(5), 0.0, []
-    for g in np.unique(groups):
-        idx = np.flatnonzero(groups == g)
-        same_meet = (meet[idx][:, None] == meet[idx][None, :]).astype(float)
-        v = np.eye(len(idx)) + lu + lv * same_meet
-        vi = np.linalg.inv(v)
-        xtvx += x[idx].T @ vi @ x[idx]
-        xtvy += x[idx].T @ vi @ y[idx]
-        logdet += np.linalg.slogdet(v)[1]
-        blocks.append((idx, vi))
-    b = np.linalg.solve(xtvx, xtvy)
-    r = y - x @ b
-    s2 = sum(float(r[i] @ vi @ r[i]) for i, vi in blocks) / (len(y) - 5)
-    want = (len(y) - 5) * math.log(s2) + logdet + np.linalg.slogdet(xtvx)[1]
+
+    def dense(lu, lv):
+        xtvx, xtvy, logdet, blocks = np.zeros((5, 5)), np.zeros(5), 0.0, []
+        for g in np.unique(groups):
+            idx = np.flatnonzero(groups == g)
+            same_meet = (meet[idx][:, None] == meet[idx][None, :]).astype(float)
+            v = np.eye(len(idx)) + lu + lv * same_meet
+            vi = np.linalg.inv(v)
+            xtvx += x[idx].T @ vi @ x[idx]
+            xtvy += x[idx].T @ vi @ y[idx]
+            logdet += np.linalg.slogdet(v)[1]
+            blocks.append((idx, vi))
+        b = np.linalg.solve(xtvx, xtvy)
+        r = y - x @ b
+        s2 = sum(float(r[i] @ vi @ r[i]) for i, vi in blocks) / (len(y) - 5)
+        return (len(y) - 5) * math.log(s2) + logdet + np.linalg.slogdet(xtvx)[1], b, s2
+
+    want, b, s2 = dense(lu, lv)
     assert crit == pytest.approx(want, rel=1e-9)
     assert np.allclose(beta, b, atol=1e-9) and sigma2 == pytest.approx(s2, rel=1e-9)
 
+    lu, lv, beta, sigma2 = mixed.fit_nested(table, [0.0])[0.0]
+    least, b, s2 = dense(lu, lv)
+    assert np.allclose(beta, b, atol=1e-9) and sigma2 == pytest.approx(s2, rel=1e-9)
+    for other_u in np.exp(np.linspace(-10, 4, 6)):
+        for other_v in np.exp(np.linspace(-10, 4, 6)):
+            assert least <= dense(other_u, other_v)[0] + 1e-6
+    for near_u, near_v in ((1.01, 1), (0.99, 1), (1, 1.01), (1, 0.99)):
+        assert least <= dense(lu * near_u, lv * near_v)[0] + 1e-9
+
 
 def test_random_search_is_repeatable_and_ranked(spark):
     from gymcast.operators import trees
