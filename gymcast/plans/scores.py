@@ -101,8 +101,12 @@ def distinct_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, root: str, target_week: int | None = None) -> DataFrame:
-    """Per league: latest week, target week and whether the data reaches the week before."""
-    return cleaning.data_freshness(dated_rows(spark, root), target_week)
+    """Per league: latest week, target week and whether the data reaches the week before.
+
+    Repeated collections of a row share its date, so the raw table gives the same latest week.
+    """
+    dates = tables.meet_scores(spark, root).select("league", "meet_date")
+    return cleaning.data_freshness(cleaning.dated_scores(dates), target_week)
 
 
 def score_features(spark: SparkSession, root: str) -> DataFrame:
