@@ -1,4 +1,4 @@
-"""Jobs that write their tables: cleaning, pricing, schedule, forecasts, training and lineups.
+"""Jobs that write their tables: collection, cleaning, pricing, schedule, forecasts, training and lineups.
 
 Each job takes a session, the input table folder and an output folder (on a shared file
 system on a cluster) and writes Parquet tables there; re-running a job overwrites its own
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymcast.config import APPARATUS
-from gymcast.operators import cleaning, lineups, models, uncertainty
+from gymcast.functions.text import without_brackets
+from gymcast.operators import cleaning, features, lineups, models, participation, uncertainty
 from gymcast.plans import forecast, scores
 from gymcast.plans import models as model_jobs
 from gymcast.plans import pricing as pricing_jobs
 from gymcast.session import shared_dir
-from gymcast.sources import tables
+from gymcast.sources import pages, tables
 
 
 def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
@@ -29,6 +30,28 @@ def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
     writer.parquet(path)
 
 
+def collect_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Turn saved result pages of priced teams into the score table that weekly cleaning reads.
+
+    Writes the score table, the rows set aside because the page shows no whole athlete id, and the
+    teams skipped because no price list names them (with their number of rows). Brackets in team
+    names are ignored. The result depends neither on the order of pages nor on repeated ones.
+    """
+    out = out or f"{shared_dir(spark)}/collected/{uuid.uuid4().hex[:12]}"
+    saved = spark.read.parquet(tables.table_path(root, "result_pages"))
+    _write(pages.result_rows(saved, "page_id", "league", "saved_at"), f"{out}/result_rows")
+    rows = spark.read.parquet(f"{out}/result_rows")
+    _write(rows.where(F.col("athlete_id").try_cast("bigint").isNull()), f"{out}/unidentified_rows")
+    keyed = rows.withColumn("_team", without_brackets("team"))
+    prices = pricing_jobs.build_price_list(spark, root)
+    priced = prices.select("league", without_brackets("team").alias("_team")).distinct()
+    skipped = keyed.join(priced, ["league", "_team"], "left_anti").groupBy("league", "team")
+    _write(skipped.agg(F.count("*").alias("rows")), f"{out}/skipped_teams")
+    tracked = keyed.join(priced, ["league", "_team"], "left_semi")
+    _write(pages.latest_scores(tracked), tables.table_path(out, "meet_scores"))
+    return tables.meet_scores(spark, out)
+
+
 def clean_scores_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write roster, long table (null scores kept), adjusted scores and the undated quarantine."""
     raw = tables.meet_scores(spark, root)
@@ -114,6 +137,30 @@ def season_training(spark: SparkSession, root: str, out: str | None = None) -> D
     return score_bt.unionByName(part_bt)
 
 
+def next_season_setup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Everything that next season's weekly runs load, estimated from this season's scores.
+
+    Writes the home factors (as the table that cleaning reads), the scores adjusted by them, and both
+    models fitted on all weeks of those scores. Returns one row per parameter: ``part`` (``venue``,
+    ``score`` or ``participation``), ``term`` and ``value``. Earlier factors play no part.
+    """
+    out = out or f"{shared_dir(spark)}/next-season/{uuid.uuid4().hex[:12]}"
+    _write(scores.venue_factors(spark, root), tables.table_path(out, "home_factors"))
+    factors = tables.home_factors(spark, out)
+    _write(cleaning.clean_scores(scores.long_rows(spark, root), factors), f"{out}/scores_adjusted", "week")
+    clean = spark.read.parquet(f"{out}/scores_adjusted")
+    _write(features.score_features(clean), f"{out}/score_features")
+    _write(participation.participation_panel(participation.dense_week_grid(clean)), f"{out}/participation_panel")
+    _write(models.score_model_table(spark.read.parquet(f"{out}/score_features")), f"{out}/models/score_model")
+    panel = spark.read.parquet(f"{out}/participation_panel")
+    _write(models.participation_model_table(panel), f"{out}/models/participation_model")
+    parameters = factors.select(F.lit("venue").alias("part"), F.col("event").alias("term"), F.col("venue_factor").alias("value"))
+    for part in ("score", "participation"):
+        terms = spark.read.parquet(f"{out}/models/{part}_model")
+        parameters = parameters.unionByName(terms.select(F.lit(part).alias("part"), "term", F.col("coef").alias("value")))
+    return parameters
+
+
 def weekly_candidates(spark: SparkSession, root: str, weeks: list[int], out: str) -> DataFrame:
     """Forecast candidates of each target week, one row per (league, week, athlete, event).
 

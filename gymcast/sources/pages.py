@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymcast.functions.text import strip
+from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS
 
 DROPDOWNS = {"team": "team_filter", "athlete": "gymnast_filter"}
 RESULT_COLUMNS = ("meet_date", "opponent", "vt", "ub", "bb", "fx", "aa", "home_away")
-ROW_SCHEMA = (
-    "page_id long, meet_date string, opponent string, vt string, ub string, bb string, fx string, "
-    "aa string, home_away string, team string, athlete_id string, name string"
-)
+ROW_COLUMNS = (*RESULT_COLUMNS, "team", "athlete_id", "name")
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -117,32 +116,50 @@ def extract_options(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parse_batches(batches):
-    for pdf in batches:
-        out = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            parser = _ResultPage()
-            parser.feed(html or "")
-            team = parser.selected.get(DROPDOWNS["team"], ("", None))[1]
-            athlete_id, name = parser.selected.get(DROPDOWNS["athlete"], (None, None))
-            for cells in parser.rows:
-                if len(cells) < 9:
-                    continue
-                kept = cells[:2] + cells[3:9]
-                out.append((page_id, *kept, team, athlete_id, name))
-        yield pd.DataFrame(out, columns=["page_id", *RESULT_COLUMNS, "team", "athlete_id", "name"])
+def result_rows(pages: DataFrame, *keys: str) -> DataFrame:
+    """Result rows of every page as text, with their ``position`` on it, beside the page's ``keys``."""
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for html, *page in pdf[["html", *keys]].itertuples(index=False):
+                parser = _ResultPage()
+                parser.feed(html or "")
+                team = parser.selected.get(DROPDOWNS["team"], ("", None))[1]
+                athlete_id, name = parser.selected.get(DROPDOWNS["athlete"], (None, None))
+                for position, cells in enumerate(parser.rows):
+                    if len(cells) >= 9:
+                        out.append((*page, position, *cells[:2], *cells[3:9], team, athlete_id, name))
+            yield pd.DataFrame(out, columns=[*keys, "position", *ROW_COLUMNS])
+
+    kept = "".join(f"{k} {pages.schema[k].dataType.simpleString()}, " for k in keys)
+    texts = ", ".join(f"{c} string" for c in ROW_COLUMNS)
+    return pages.select("html", *keys).mapInPandas(parse, f"{kept}position int, {texts}")
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Scores that are plain decimal numbers and whole athlete ids as numbers; other texts become null."""
+    scores = {c: F.when(F.col(c).rlike(PLAIN_NUMBER), F.col(c).try_cast("double")) for c in ("vt", "ub", "bb", "fx", "aa")}
+    return rows.withColumns(scores | {"athlete_id": F.col("athlete_id").try_cast("bigint")})
 
 
 def extract_score_rows(pages: DataFrame) -> DataFrame:
     """Result rows of saved athlete pages, with scores read as numbers (blank and other texts are null)."""
-    raw = pages.select("page_id", "html").mapInPandas(_parse_batches, ROW_SCHEMA)
+    return with_numbers(result_rows(pages, "page_id")).drop("position")
+
 
-    def score(c: str) -> F.Column:
-        return F.col(c).try_cast("double")
+def latest_scores(rows: DataFrame) -> DataFrame:
+    """Result rows in the columns of ``meet_scores``, the one saved last of each scraped row.
 
-    return raw.select(
-        "page_id", "meet_date", "opponent", *[score(c).alias(c) for c in ("vt", "ub", "bb", "fx", "aa")],
-        "home_away", "team", F.col("athlete_id").try_cast("bigint").alias("athlete_id"), "name",
+    ``rows`` are :func:`result_rows` with ``league``, ``saved_at`` and ``page_id``. Of pages saved at
+    the same time the greater id wins, and on one page the later row. Rows without a whole athlete
+    id are left out.
+    """
+    typed = with_numbers(rows).where("athlete_id IS NOT NULL").withColumn("collected_at", F.col("saved_at"))
+    values = [c for c in TABLE_COLUMNS["meet_scores"] if c not in COLLECTION_KEY]
+    last = F.max_by(F.struct(*values), F.struct("saved_at", "page_id", "position"))
+    return typed.groupBy(*COLLECTION_KEY).agg(last.alias("_last")).select(*COLLECTION_KEY, "_last.*").select(
+        *TABLE_COLUMNS["meet_scores"]
     )
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
-from gymcast.plans import jobs, lineups
+from gymcast.plans import jobs, lineups, models, pricing, scores
 
 
 def test_lineup_budget_law(spark, small_root):
@@ -51,3 +53,33 @@ def test_season_training_writes_folds_and_models(spark, small_root):
         assert os.path.exists(os.path.join(out, table, "_SUCCESS")), table
     folds = spark.read.parquet(os.path.join(out, "score_fold_coefficients")).count()
     assert folds == (summary["model"] == "score").sum()
+
+
+def test_collected_scores_are_of_priced_teams_and_can_be_cleaned(spark, small_root):
+    out = tempfile.mkdtemp(prefix="gymcast-collected-")
+    got = jobs.collect_scores(spark, small_root, out)
+    key = ["league", "athlete_id", "team", "meet_date", "opponent"]
+    assert 0 < got.count() == got.select(*key).distinct().count()
+    bare = lambda team: re.sub(r"\([^)]*\)", "", team).strip()
+    priced = {(r.league, bare(r.team)) for r in pricing.build_price_list(spark, small_root).select("league", "team").distinct().collect() if r.team}
+    teams = {(r.league, r.team) for r in got.select("league", "team").distinct().collect()}
+    skipped = {(r.league, r.team) for r in spark.read.parquet(os.path.join(out, "skipped_teams")).collect()}
+    assert all((league, bare(team)) in priced for league, team in teams)
+    assert not any((league, bare(team or "")) in priced for league, team in skipped)
+    assert scores.season_week(spark, out).count() > 0
+
+
+def test_next_season_ignores_earlier_factors(spark, small_root):
+    out = tempfile.mkdtemp(prefix="gymcast-season-")
+    got = {(r.part, r.term): r.value for r in jobs.next_season_setup(spark, small_root, out).collect()}
+    venue = {term: value for (part, term), value in got.items() if part == "venue"}
+    assert {part for part, _ in got} == {"venue", "score", "participation"}
+    assert math.isclose(venue.pop("AA"), sum(venue.values()), abs_tol=1e-9)
+    # A table folder with this season's scores and the new factors gives the same models.
+    root = tempfile.mkdtemp(prefix="gymcast-tables-")
+    spark.read.parquet(os.path.join(small_root, "meet_scores.parquet")).write.parquet(os.path.join(root, "meet_scores.parquet"))
+    spark.read.parquet(os.path.join(out, "home_factors.parquet")).write.parquet(os.path.join(root, "home_factors.parquet"))
+    for part, fit in (("score", models.fit_score_model), ("participation", models.fit_participation_model)):
+        want = {r.term: r.coef for r in fit(spark, root).collect()}
+        assert want.keys() == {term for p, term in got if p == part}
+        assert all(math.isclose(got[part, term], value, rel_tol=1e-6, abs_tol=1e-6) for term, value in want.items())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from gymcast.plans.staging import staged
 from gymcast.sources import pages
@@ -26,6 +27,18 @@ def test_result_page(spark):
     assert options == {("team", "7", "A & B"), ("athlete", "12", "Søren"), ("athlete", "13", "Ann")}
 
 
+def test_the_row_saved_last_replaces_earlier_ones(spark):
+    when = datetime(2026, 1, 5)
+    later = PAGE.replace(">9.5<", ">9.7<").replace("DNS", "1e1")
+    saved = [(1, "a", when, PAGE), (3, "a", when, later), (2, "a", when, PAGE), (9, "a", datetime(2026, 1, 4), PAGE),
+             (4, "b", when, PAGE.replace('"12"', '"x12"')), (5, "b", when, None)]
+    schema = "page_id long, league string, saved_at timestamp, html string"
+    for order in (saved, saved[::-1] + saved):
+        rows = pages.result_rows(spark.createDataFrame(order, schema), "page_id", "league", "saved_at")
+        (row,) = pages.latest_scores(rows).collect()
+        assert (row.vt, row.fx, row.athlete_id, row.league, row.collected_at) == (9.7, None, 12, "a", when)
+
+
 def test_a_changed_file_deep_in_a_table_is_staged_anew(spark):
     root = tempfile.mkdtemp(prefix="gymcast-stage-")
     path = os.path.join(root, "t.parquet")
