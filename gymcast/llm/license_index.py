@@ -2,9 +2,9 @@
 
 The index holds, for each telling word of some known notices, its places in them. A text's licence
 words vote for where each notice would begin; words at the right distance from one another vote for
-the same place. Votes weigh by how rare a word is over all texts, and only places that one of the
-text's rarest licence words votes for count. A notice is found where its key phrase is complete and
-enough of its weight is in place. The three base phrases are notices that are all key phrase.
+the same place. Votes weigh by how rare a word is over all texts. A notice is found where its key
+phrase is complete and enough of its weight is in place, however many other notices the text holds.
+The three base phrases are notices that are all key phrase.
 
 Everything is a DataFrame expression: texts are split once, next to their source, and only texts
 with licence words take part in what follows.
@@ -59,14 +59,13 @@ def _postings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "word string, notice int, label string, base boolean, place int, key boolean")
 
 
-def scan(documents: DataFrame, least_share: float = 0.6, rarest: int = 3) -> DataFrame:
+def scan(documents: DataFrame, least_share: float = 0.6) -> DataFrame:
     """One row per row of ``documents``: its columns in ``_row``, and the licences in its ``text``.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: how many base phrases stand in the text and
     where the first and last of them begin (null if none); ``base_labels`` and ``found_labels``, sorted
     arrays; ``score``: the largest share of a notice's weight in place at a complete key phrase, else 0.
-    ``least_share`` is the share that a notice needs; ``rarest`` is how many of the text's licence words,
-    the rarest over all texts first, may lead to one.
+    ``least_share`` is the share that a notice needs.
     """
     spark = documents.sparkSession
     postings = _postings(spark)
@@ -86,13 +85,10 @@ def scan(documents: DataFrame, least_share: float = 0.6, rarest: int = 3) -> Dat
     whole = postings.groupBy("notice").agg(F.sum("weight").alias("whole"), F.sum(F.col("key").cast("int")).alias("keys"))
     postings = stored(postings.join(whole, "notice"), "licence-postings")
 
-    leading = F.array_sort(F.collect_set(F.struct((-F.col("weight")).alias("w"), "word")))
-    leads = hits.join(F.broadcast(weighed), "word").groupBy("_id").agg(F.slice(leading, 1, rarest).alias("leads"))
-    votes = hits.join(F.broadcast(postings), "word").join(leads, "_id")
-    leads_to = F.exists("leads", lambda x: x["word"] == F.col("word"))
+    votes = hits.join(F.broadcast(postings), "word")
     aligned = votes.groupBy("_id", "notice", "label", "base", "whole", "keys", (F.col("at") - F.col("place")).alias("begin")).agg(
-        F.sum("weight").alias("held"), F.sum(F.col("key").cast("int")).alias("found"), F.max(leads_to | F.col("base")).alias("led")
-    ).where("found = keys AND led")
+        F.sum("weight").alias("held"), F.sum(F.col("key").cast("int")).alias("found")
+    ).where("found = keys")
     share = F.least(F.lit(1.0), F.col("held") / F.col("whole"))
     base = F.col("base")
     found = aligned.groupBy("_id").agg(

@@ -124,3 +124,14 @@ def test_licences(spark):
         (4, 2, 0, None, None, [], []), (4, 2, 0, None, None, [], []), (5, 12, 1, 7, 7, ["gpl"], ["gpl"]), (6, 7, 0, None, None, [], ["cc-by-nc"]),
         (7, 2, 0, None, None, [], []),
     ]
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    # Made-up texts: one lists five notices, the other has a notice amid rarer licence words.
+    notices = [notice for label, notice, _ in license_index.NOTICES if label in ("bsd", "mpl", "lgpl", "cc-by", "cc-by-nc")]
+    prose = "The mozilla logo needs attribution. Redistribution of binary files is free. "
+    rows = [(1, ". ".join(notices)), (2, prose + "This part is licensed under the GNU Lesser General Public License. " + prose)]
+    rows += [(i, "Licensed under the GNU Lesser General Public License.") for i in range(3, 20)]
+    found = {r["_row"]["doc_id"]: r for r in license_index.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].found_labels == ["bsd", "cc-by", "cc-by-nc", "gpl", "lgpl", "mpl"]
+    assert found[2].found_labels == ["gpl", "lgpl"] and found[2].score == pytest.approx(1)
