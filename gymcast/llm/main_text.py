@@ -3,9 +3,10 @@
 A page is read into blocks of text, each under the path of structural tags from the root to it. Per
 path, the average length of its blocks and their punctuation are summed up, smoothed over
 neighbouring blocks and fused into one ratio. Paths whose ratio reaches a share of the page's best
-are content. Site furniture (menus, side bars, adverts, forms, reader comments and the like) is known
-by tag, role or class and never counts. Where a page marks its article, only paths inside it compete,
-and they need no more than not to be mostly links.
+are content, if they are not mostly links. Site furniture (menus, side bars, adverts, forms, reader
+comments and the like) is known by tag, role or class and never counts. A marked article lifts its
+short parts, such as headings and lists, towards its best path; it has to compete with the rest of
+the page all the same, as teasers of other stories are often marked too.
 """
 
 from __future__ import annotations
@@ -41,23 +42,25 @@ ABOUT_OTHERS = ("has", "with", "no", "without")
 CLOSES = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
 HOLDERS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
+# The part of a path that leads to its innermost article.
+TO_ARTICLE = re.compile(r"(?:.*/)?(?:article|main)(?=/|$)")
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (path, text, characters in links, inside an article)."""
+    """Collects blocks as (path, text, characters in links)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it begins something to leave out
         self.left_out = self.articles = self.links = self.linked = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, str, int, bool]] = []
+        self.blocks: list[tuple[str, str, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             path = "/".join(tag for tag, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, self.linked, self.articles > 0))
+            self.blocks.append((path, text, self.linked))
         self.parts, self.linked = [], 0
 
     def pop_to(self, index: int) -> None:
@@ -116,32 +119,33 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def main_text(html: str | None, least_ratio: float = 0.2, most_links: float = 0.5) -> str:
+def main_text(html: str | None, least_ratio: float = 0.2, most_links: float = 0.5, article_share: float = 0.5) -> str:
     """The main text: white space within a block is one space, blocks are joined by one space.
 
-    ``least_ratio`` is the share of the best path's ratio that content needs outside of a marked
-    article, ``most_links`` the share of its characters that may be links. Empty if there is none.
+    ``least_ratio`` is the share of the best path's ratio that content needs, ``most_links`` the share of
+    its characters that may be links. Paths in a marked article have at least ``article_share`` of the
+    ratio of the article's best path. Empty if there is no text.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    marked = any(block[3] for block in blocks)
-    blocks = [block for block in blocks if block[3] or not marked]
-    if not blocks:
-        return ""
     sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, text, linked, _ in blocks:
+    for path, text, linked in blocks:
         for i, value in enumerate((1, len(text), len(PUNCTUATION.findall(text)), linked)):
             sums[path][i] += value
-    fused = [sums[path][1] / sums[path][0] * (1 + sums[path][2] / sums[path][0]) for path, *_ in blocks]
-    smooth = [sum(fused[max(i - 1, 0) : i + 2]) / len(fused[max(i - 1, 0) : i + 2]) for i in range(len(fused))]
+    fused = {path: s[1] / s[0] * (1 + s[2] / s[0]) for path, s in sums.items()}
+    article = {path: found[0] if (found := TO_ARTICLE.match(path)) else "" for path in sums}
     ratio: dict[str, float] = defaultdict(float)
-    for (path, *_), value in zip(blocks, smooth):
-        ratio[path] += value / sums[path][0]
-    enough = 0 if marked else least_ratio * max(ratio.values())
-    content = {path for path, s in sums.items() if ratio[path] >= enough and s[3] <= most_links * s[1]}
+    for i, (path, *_) in enumerate(blocks):
+        # A teaser gains nothing from the story that it stands next to.
+        near = [fused[other] for other, *_ in blocks[max(i - 1, 0) : i + 2] if article[other] == article[path]]
+        ratio[path] += sum(near) / len(near) / sums[path][0]
+    ratio = {path: value for path, value in ratio.items() if sums[path][3] <= most_links * sums[path][1]}
+    best = {a: max((v for path, v in ratio.items() if f"{path}/".startswith(f"{a}/")), default=0) for a in set(article.values()) if a}
+    enough = least_ratio * max(ratio.values(), default=0)
+    content = {path for path, value in ratio.items() if max(value, article_share * best.get(article[path], 0)) >= enough}
     return " ".join(text for path, text, *_ in blocks if path in content)
 
 

@@ -26,6 +26,26 @@ def test_main_text(tag):
     assert main_text(page) == "A title here First paragraph, with & and é. Second one with a break, and more to say."
 
 
+STORY = (
+    "The river rose by two metres overnight, and by morning, as the bridge closed, the first cellars were full.",
+    "Nobody was hurt, the mayor said; pumps came from three towns, and the school, dry so far, took in families.",
+)
+
+
+@pytest.mark.parametrize("teasers", [1, 5])
+@pytest.mark.parametrize("teaser", ["<h2>Other news</h2><p>Cup final today.</p>", "<a href='/x'>Cup final today</a>"])
+def test_a_story_beside_teasers(teasers, teaser):
+    story = "<div><h1>Flood in the valley</h1>" + "".join(f"<p>{p}</p>" for p in STORY) + "</div>"
+    page = f"<body>{story}{f'<article>{teaser}</article>' * teasers}</body>"
+    assert main_text(page) == " ".join(("Flood in the valley", *STORY))
+
+
+def test_short_parts_of_an_article():
+    text = f"<h1>Flood</h1><p>By A. Writer</p><div><p>{STORY[0]}</p><ul><li>rain</li><li>wind</li><li>snow</li></ul><p>{STORY[1]}</p></div>"
+    page = f"<body><main><h1>News</h1><article>{text}</article></main><div>Seen today</div></body>"
+    assert main_text(page) == f"News Flood By A. Writer {STORY[0]} rain wind snow {STORY[1]}"
+
+
 def test_pages_without_text(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p>", "x"), (4, "plain & simple", "x")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in extract(df).collect()} == {1: "", 2: "", 3: "", 4: "plain & simple"}
