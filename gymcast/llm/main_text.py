@@ -4,7 +4,8 @@ A page is read into blocks of text, each under the path of structural tags from
 path, the average length of its blocks and their punctuation are summed up, smoothed over
 neighbouring blocks and fused into one ratio. Paths whose ratio reaches a share of the page's best
 are content, if they are not mostly links. Site furniture (menus, side bars, adverts, forms, reader
-comments and the like) is known by tag, role or class and never counts. A marked article lifts its
+comments and the like) is known by tag, role or class and never counts; an element that holds most
+of the page's text is no side bar, though, even if its class speaks of one. A marked article lifts its
 short parts, such as headings and lists, towards its best path; it has to compete with the rest of
 the page all the same, as teasers of other stories are often marked too.
 """
@@ -36,8 +37,12 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo promotion promoted related replies respond search share sharing side sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar topbar widget".split()
 )
-# A class such as has-sidebar describes the page around it.
-ABOUT_OTHERS = ("has", "with", "no", "without")
+# A class such as has-sidebar or page-with-sidebar describes the page around it.
+ABOUT_OTHERS = frozenset("has with no without".split())
+# Parts of a layout; in a longer class, such as content-sidebar-wrap, they may describe what is around them.
+LAYOUT_NAMES = frozenset("banner footer header masthead menu nav navbar navigation side sidebar toolbar topbar".split())
+# With one of these, as in entry-header, a header is that of a text.
+TEXT_NAMES = frozenset("article entry post story".split())
 # Tags that end an open one of the same group, as their end tags may be left out.
 CLOSES = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
 HOLDERS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
@@ -46,21 +51,39 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 TO_ARTICLE = re.compile(r"(?:.*/)?(?:article|main)(?=/|$)")
 
 
+def _furniture(names: str) -> str:
+    """What classes and ids say of an element: "" for no furniture, "maybe" for a layout's part in a longer name, or "yes"."""
+    found = ""
+    for name in names.lower().split():
+        parts = re.split("[_-]+", name)
+        known = {part for before, part in zip(["", *parts], parts) if part in FURNITURE_NAMES and before not in ABOUT_OTHERS}
+        if known == {"header"} and not TEXT_NAMES.isdisjoint(parts):
+            continue
+        if known and (known <= LAYOUT_NAMES and not FURNITURE_NAMES.issuperset(parts)):
+            found = found or "maybe"
+        elif known:
+            found = "yes"
+    return found
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as (path, text, characters in links)."""
+    """Collects blocks as (path, text, characters in links, elements around it that are furniture by name)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it begins something to leave out
+        self.named: list[tuple[int, int]] = []  # open elements that are furniture by name: depth, number
+        self.sure: list[bool] = []  # by number: whether the name leaves no doubt
+        self.headed: set[int] = set()  # numbers of those with the page's heading or main part
         self.left_out = self.articles = self.links = self.linked = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, str, int]] = []
+        self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             path = "/".join(tag for tag, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, self.linked))
+            self.blocks.append((path, text, self.linked, tuple(number for _, number in self.named)))
         self.parts, self.linked = [], 0
 
     def pop_to(self, index: int) -> None:
@@ -69,6 +92,8 @@ class _Blocks(HTMLParser):
             self.articles -= tag in ARTICLE
             self.links -= tag == "a"
         del self.open[index:]
+        while self.named and self.named[-1][0] >= index:
+            self.named.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -88,11 +113,18 @@ class _Blocks(HTMLParser):
                 if ends == ("p",) and self.open[i][0] not in INLINE:
                     break
         named = dict(attrs)
-        names = [re.split("[_-]+", name) for name in f"{named.get('class') or ''} {named.get('id') or ''}".lower().split()]
+        names = f"{named.get('class') or ''} {named.get('id') or ''}"
+        by_name = "" if names == " " or tag in ("html", "body", "main") else _furniture(names)
         # An article's own header holds its heading; the body or an article is no furniture, whatever its class says.
-        out = tag in UNREAD or tag in FURNITURE or tag == "header" and not self.articles or named.get("role") in ROLES
-        out = out or tag not in ("html", "body", "main") and any(name[0] not in ABOUT_OTHERS and not FURNITURE_NAMES.isdisjoint(name) for name in names)
+        of_site = tag == "header" and not self.articles and TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+        out = tag in UNREAD or tag in FURNITURE or of_site or named.get("role") in ROLES
+        out = out or by_name != "" and tag in INLINE
         out = out or "hidden" in named
+        if by_name and not out:
+            self.named.append((len(self.open), len(self.sure)))
+            self.sure.append(by_name == "yes")
+        if tag in ("h1", "main") and not self.left_out:
+            self.headed.update(number for _, number in self.named)
         self.open.append((tag, out))
         self.left_out += out
         self.articles += tag in ARTICLE
@@ -118,6 +150,22 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.strip())
 
+    def without_furniture(self) -> list[tuple[str, str, int]]:
+        """The blocks outside of elements that are furniture by name, unless these hold most of the text.
+
+        One whose name leaves no doubt must hold the page's heading or main part as well.
+        """
+        blocks = self.blocks
+        for sure in (True, False):
+            held: dict[int, int] = defaultdict(int)
+            for _, text, linked, around in blocks:
+                for number in around:
+                    held[number] += len(text) - linked
+            half = sum(len(text) - linked for _, text, linked, _ in blocks) / 2
+            out = {i for i, n in held.items() if self.sure[i] == sure and (n <= half or sure and i not in self.headed)}
+            blocks = [block for block in blocks if out.isdisjoint(block[3])]
+        return [block[:3] for block in blocks]
+
 
 def main_text(html: str | None, least_ratio: float = 0.2, most_links: float = 0.5, article_share: float = 0.5) -> str:
     """The main text: white space within a block is one space, blocks are joined by one space.
@@ -130,7 +178,7 @@ def main_text(html: str | None, least_ratio: float = 0.2, most_links: float = 0.
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = parser.without_furniture()
     sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
         for i, value in enumerate((1, len(text), len(PUNCTUATION.findall(text)), linked)):

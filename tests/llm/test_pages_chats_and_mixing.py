@@ -40,6 +40,15 @@ def test_a_story_beside_teasers(teasers, teaser):
     assert main_text(page) == " ".join(("Flood in the valley", *STORY))
 
 
+@pytest.mark.parametrize("name", ["page-with-sidebar", "content-sidebar-wrap", "layout-right-sidebar", "sidebar"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("header", ["header", "div"])
+def test_a_wrapper_named_for_its_side_bar(name, tag, header):
+    text = f"<{tag}><{header} class='entry-header'><h1>Flood in the valley</h1></{header}>{''.join(f'<p>{p}</p>' for p in STORY)}</{tag}>"
+    around = "<div class='sidebar'><p>Most read this week, by far.</p></div><div id='comments' class='comments-area'><p>" + "So sad, all of it. " * 40 + "</p></div>"
+    assert main_text(f"<body><div class='{name}'>{text}{around}</div><div class='site-footer'>Made here.</div></body>") == " ".join(("Flood in the valley", *STORY))
+
+
 def test_short_parts_of_an_article():
     text = f"<h1>Flood</h1><p>By A. Writer</p><div><p>{STORY[0]}</p><ul><li>rain</li><li>wind</li><li>snow</li></ul><p>{STORY[1]}</p></div>"
     page = f"<body><main><h1>News</h1><article>{text}</article></main><div>Seen today</div></body>"
