@@ -5,7 +5,7 @@ A line with words fails if
 * punctuation: more than ``symbol_share`` of its words carry one of ``# * $ % & | < >``, or more than
   ``shout_share`` of them end in a doubled exclamation mark;
 * navigation: it repeats an earlier line of its text, or is a short run of menu items between bars;
-* boilerplate: it is at most ``notice_words`` long and holds a phrase of site furniture.
+* boilerplate: phrases of site furniture make up more than ``notice_share`` of its words.
 
 Lines without words neither fail nor count. A text is kept unless the failed lines hold more than
 ``lost_share`` of its words or it breaks one of the base limits (too few words, too many words in
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gymcast.llm.profiles import SYMBOLS, base_counts, between, repeated_lines, split_lines
-from gymcast.llm.words import in_chunks, split_words
+from gymcast.llm.words import Words, in_chunks, split_words
 
 NOTICES = (
     "accept all cookies", "accept cookies", "all rights reserved", "click here", "enable javascript", "follow us on",
@@ -41,7 +41,7 @@ class LineRules:
     symbol_share: float = 0.3
     shout_share: float = 0.3
     menu_words: int = 12
-    notice_words: int = 25
+    notice_share: float = 0.4
     lost_share: float = 0.3
     notices: tuple[str, ...] = NOTICES
 
@@ -49,6 +49,18 @@ class LineRules:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _in_notices(words: Words, notices: tuple[str, ...]) -> np.ndarray:
+    """Marks the words that belong to one of the phrases, which count as whole words only."""
+    phrases = "|".join(map(re.escape, sorted(notices, key=len, reverse=True))).encode()
+    pattern = re.compile(rb"(?<![0-9A-Za-z\x80-\xFF])(?:" + phrases + rb")(?![0-9A-Za-z\x80-\xFF])", re.IGNORECASE)
+    data, offsets = words.data.tobytes(), words.offsets.tolist()
+    spans = [(a + m.start(), a + m.end()) for a, b in zip(offsets, offsets[1:]) for m in pattern.finditer(data[a:b])]
+    start, end = np.array(spans, dtype=np.int64).reshape(-1, 2).T
+    n = len(words.start) + 1
+    first, last = np.searchsorted(words.end, start, side="right"), np.searchsorted(words.start, end)
+    return np.cumsum(np.bincount(first, minlength=n) - np.bincount(last, minlength=n))[:-1] > 0
+
+
 def _judge(column: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], list[str]]:
     words = split_words(column, lower=False)
     lines = split_lines(words)
@@ -64,12 +76,7 @@ def _judge(column: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], l
     fails = (of_line(symbols) > rules.symbol_share * lines.n_words) | (of_line(shouts) > rules.shout_share * lines.n_words)
     fails |= repeated_lines(words, lines)
     fails |= (lines.n_words <= rules.menu_words) & (of_line(bars) >= 2)
-    pattern = re.compile("|".join(map(re.escape, rules.notices)).encode(), re.IGNORECASE)
-    found = np.array([m.start() for m in pattern.finditer(words.data.tobytes())], dtype=np.int64)
-    at = np.searchsorted(lines.start, found, side="right") - 1
-    noticed = np.zeros(len(lines.start), dtype=bool)
-    noticed[at] = True
-    fails |= noticed & (lines.n_words <= rules.notice_words)
+    fails |= of_line(_in_notices(words, rules.notices)) > rules.notice_share * lines.n_words
     fails &= lines.n_words > 0
 
     lost = np.bincount(lines.text, weights=np.where(fails, lines.n_words, 0), minlength=n_texts).astype(np.int64)

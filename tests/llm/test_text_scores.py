@@ -97,3 +97,17 @@ def test_line_rules(spark):
     assert {i: r.kept for i, r in found.items()} == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False}
     assert found[1].clean_text == found[2].clean_text == prose
     assert found[5].clean_text is None and found[2].n_failed_lines == 2
+
+
+def test_boilerplate_phrases_are_whole_words_and_most_of_a_line(spark):
+    clean = [
+        "Farmers spread more manure in spring, when the soil is dry and warm.", "Good design in small rooms needs light, a plan and some patience.",
+        "They blog in the evening, after work, about trains and old bridges.", "You can read more about the bridge in the town's old library.",
+    ]
+    furniture = ["Sign in / sign up", "Read more", "(Log in)", "Copyright 2020 Some Site. All rights reserved.", "PRIVACY POLICY | Terms of use"]
+    prose = " ".join(f"word{i}" for i in range(60)) + "."
+    rows = [*enumerate(clean), (10, "\n".join([prose, *furniture])), (11, "Read more")]
+    found = {r["_row"]["doc_id"]: r for r in line_rules.clean_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert [(found[i].kept, found[i].clean_text) for i in range(4)] == [(True, text) for text in clean]
+    assert found[10].clean_text == prose and found[10].n_failed_lines == 5
+    assert found[11].n_failed_lines == 1
