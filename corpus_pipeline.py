@@ -38,9 +38,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a run of ten words of a benchmark item, or a whole shorter item."""
+    """Documents without a run of ten words of a benchmark item, also with a word or two changed, or a whole shorter item."""
     found = phrase_index.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("items") == 0).select("_row.*")
+    return found.where((F.size("items") == 0) & (F.size("near_items") == 0)).select("_row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gymcast.llm import license_index, near_duplicates, phrase_index
 
 
@@ -135,3 +136,12 @@ def test_every_notice_of_a_text_is_found(spark):
     found = {r["_row"]["doc_id"]: r for r in license_index.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].found_labels == ["bsd", "cc-by", "cc-by-nc", "gpl", "lgpl", "mpl"]
     assert found[2].found_labels == ["gpl", "lgpl"] and found[2].score == pytest.approx(1)
+
+
+def test_edited_benchmark_passages_leave_the_corpus(spark, tmp_path):
+    passage = [f"w{i}" for i in range(40)]
+    edited = ["changed" if i % 9 == 8 else word for i, word in enumerate(passage)]
+    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, " ".join(passage)), (2, "so " + " ".join(edited)), (3, " ".join(reversed(passage))), (4, "another text"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()) == [3, 4, 5]
