@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on a cluster; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -43,3 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="gymcast-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table below the shared folder and reads it back, so that later steps start from its files."""
+    path = f"{shared_dir(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

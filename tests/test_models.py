@@ -178,10 +178,10 @@ def test_tree_attributions_sum_to_predictions(spark):
     from gymcast.operators import trees
 
     df = _feature_frame(spark, n=300)
-    model, test = trees.boosted_trees(df, 9, max_iter=8, step=0.3, depth=3)
+    model, test = trees.boosted_trees(df, 9, setting=trees.Setting(max_depth=3), trees=8, rate=0.3, together=1)
     rows = trees.tree_rows(df)
     att = trees.row_attributions(model, rows).toPandas().sort_values(["athlete_id"]).reset_index(drop=True)
-    pred = model.transform(rows).select("athlete_id", "prediction").toPandas().sort_values("athlete_id").reset_index(drop=True)
+    pred = trees.with_forecast(rows, model).select("athlete_id", "prediction").toPandas().sort_values("athlete_id").reset_index(drop=True)
     total = att[[c for c in att.columns if c.startswith("phi_")]].sum(axis=1) + att["baseline"]
     assert np.allclose(total.to_numpy(), pred["prediction"].to_numpy(), atol=1e-9)
     pdf = test.toPandas()
@@ -247,8 +247,8 @@ def test_random_search_is_repeatable_and_ranked(spark):
     from gymcast.operators import trees
 
     df = _feature_frame(spark, n=200)
-    first = trees.random_search(df, draws=2, folds=2, max_iter=2).orderBy("draw").toPandas()
-    again = trees.random_search(df, draws=2, folds=2, max_iter=2).orderBy("draw").toPandas()
+    first = trees.random_search(df, draws=2, folds=2, rounds=2).orderBy("draw").toPandas()
+    again = trees.random_search(df.repartition(5), draws=2, folds=2, rounds=2).orderBy("draw").toPandas()
     assert len(first) == 2
     assert first.equals(again)
     best = first.sort_values("rank").iloc[0]
