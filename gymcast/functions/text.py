@@ -25,11 +25,20 @@ FOLD_REPLACEMENTS = (
 )
 
 
+# Digits with at most one point, and a sign.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+
 def strip(col: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
 
 
+def plain_number(text: Column) -> Column:
+    """A plain decimal number, white space around it ignored; null for other texts, such as ``NaN`` or ``12d``."""
+    return F.when(strip(text).rlike(PLAIN_NUMBER), strip(text).try_cast("double"))
+
+
 def fold_text(value: str | None) -> str | None:
     """Fold one name to ASCII: fixed replacements, then NFKD, then drop what is not ASCII."""
     if value is None:

@@ -117,8 +117,8 @@ def venue_adjust(long: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def clean_scores(long: DataFrame, factors: DataFrame) -> DataFrame:
-    """Complete long rows with venue-adjusted scores."""
-    complete = long.dropna(subset=list(REQUIRED_LONG))
+    """Complete long rows with finite scores, venue-adjusted."""
+    complete = long.dropna(subset=list(REQUIRED_LONG)).filter(F.abs("score") < float("inf"))
     return venue_adjust(complete, factors).select(
         "league", "athlete_id", "name", "team", "home_away", "week", "meet_day", "meet_id",
         "event", "score", "venue_factor", "score_adj",
@@ -236,7 +236,7 @@ clean AS (
   FROM long l LEFT JOIN home_factors f ON f.event = l.event
   WHERE l.athlete_id IS NOT NULL AND l.home_away IS NOT NULL AND l.week IS NOT NULL
     AND l.meet_day IS NOT NULL AND l.meet_id IS NOT NULL AND l.event IS NOT NULL
-    AND l.score IS NOT NULL
+    AND l.score IS NOT NULL AND isfinite(l.score)
 )"""
 
 CLEAN_SCORES_SQL = "WITH " + CLEAN_CTE + """

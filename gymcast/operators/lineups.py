@@ -122,8 +122,10 @@ def home_boost(kept: DataFrame, status: DataFrame, factors: DataFrame, aliases:
 
 
 def _coef(rows: DataFrame, curve: DataFrame) -> DataFrame:
-    c = F.broadcast(curve.select("event", F.col("coef").alias("_coef")))
-    return rows.join(c, "event", "left").withColumn(
+    """Adds the curve's coefficient of the event, and of the week if the curve has weeks."""
+    keys = [c for c in ("week", "event") if c in curve.columns]
+    c = F.broadcast(curve.select(*keys, F.col("coef").alias("_coef")))
+    return rows.join(c, keys, "left").withColumn(
         "_coef", F.coalesce(F.col("_coef"), F.lit(UNKNOWN_EVENT_VARIANCE_COEF))
     )
 
@@ -302,6 +304,8 @@ class _EventPool:
     def best_upgrade(self) -> tuple[float, int, int, float] | None:
         """(value, index in, index out, price delta) of the best swap for the weakest member."""
         members = np.flatnonzero(self.member)
+        if not len(members):
+            return None
         weakest = members[np.lexsort((self.ids[members], self.score[members]))[0]]
         wp, ws = self.price[weakest], self.score[weakest]
         ok = ~self.member & (self.price > wp) & (self.score > ws)
@@ -411,6 +415,18 @@ def lineup_actuals(lineups: DataFrame, scenarios: DataFrame, clean: DataFrame) -
     )
 
 
+def lineup_results(lineups: DataFrame, scenarios: DataFrame, clean: DataFrame, counted: int = 5) -> DataFrame:
+    """Per lineup: members that ``competed`` in the scenario week, and the ``actual`` points of the best ones.
+
+    Each member counts with the best score of the week on the event; an event counts its ``counted`` highest.
+    """
+    achieved = lineup_actuals(lineups, scenarios, clean)
+    best = Window.partitionBy("scenario_id", "event").orderBy(F.desc("actual"), "athlete_id")
+    points = F.when(F.row_number().over(best) <= counted, F.col("actual"))
+    sums = achieved.withColumn("points", points).groupBy("scenario_id").agg(F.count("*").alias("competed"), F.sum("points").alias("actual"))
+    return lineups.select("scenario_id").distinct().join(sums, "scenario_id", "left").fillna({"competed": 0, "actual": 0.0})
+
+
 def stage_counts(
     targets: DataFrame, clean: DataFrame, unpriced: DataFrame, candidates: DataFrame, kept: DataFrame,
     board: DataFrame,

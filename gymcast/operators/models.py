@@ -91,7 +91,8 @@ def score_training_rows(features: DataFrame, target_week: int | None = None) ->
     return rows
 
 
-def _solve(m: Moments, terms: tuple[str, ...]) -> dict[str, float]:
+def solve_linear(m: Moments, terms: tuple[str, ...]) -> dict[str, float]:
+    """Least-squares coefficients of the last column of the moments on the others."""
     intercept, beta = min_norm_ols(m)
     return {"intercept": intercept, **{t: float(b) for t, b in zip(terms, beta)}}
 
@@ -102,7 +103,7 @@ def fit_score_model(features: DataFrame, target_week: int | None = None) -> tupl
     m = collect_moments(score_training_rows(features, target_week), cols).get((), Moments.empty(len(cols)))
     if m.n == 0:
         raise ValueError("no training rows for the score model")
-    return _solve(m, SCORE_TERMS), int(m.n)
+    return solve_linear(m, SCORE_TERMS), int(m.n)
 
 
 def score_model_table(features: DataFrame, target_week: int | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ def backtest_folds(features: DataFrame, start_index: int = 2) -> tuple[list[int]
     acc = Moments.empty(len(cols))
     for i, w in enumerate(weeks):
         if i >= start_index and acc.n > 0:
-            folds[w] = (_solve(acc, SCORE_TERMS), int(acc.n))
+            folds[w] = (solve_linear(acc, SCORE_TERMS), int(acc.n))
         acc = acc.merge(per_week[(w,)])
     return weeks, folds
 
@@ -215,7 +216,7 @@ def kfold_linear(features: DataFrame, k: int = 5, seed: int = 1001) -> DataFrame
                 train = train.merge(m)
         if train.n == 0:
             continue
-        coefs = _solve(train, terms)
+        coefs = solve_linear(train, terms)
         table_rows.append((f, int(train.n), coefs["intercept"], *[coefs[t] for t in terms]))
     spark = features.sparkSession
     schema = "fold int, n_train bigint, c_intercept double, " + ", ".join(f"c_{t} double" for t in terms)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymcast.config import EVENTS
-from gymcast.functions.text import fold_name, strip, without_brackets
+from gymcast.functions.text import fold_name, plain_number, strip, without_brackets
 
 # A label "NAME (XX)": one space, then a two-character word code in brackets at the end.
 LABEL_PATTERN = r"^(.*) \((\w\w)\)$"
@@ -54,7 +54,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     three = F.size(parts) == 3
     class_year = F.when(three, F.get(parts, 0)).otherwise(F.lit(""))
     team = F.when(three, F.get(parts, 1)).otherwise(bio)
-    price = F.translate(F.col("price_text"), "$,", "").try_cast("double")
+    price = plain_number(F.translate("price_text", "$,", ""))
     return listings.select(
         "page_id", "position", "league", name.alias("name"), class_year.alias("class_year"),
         team.alias("team"), event.alias("event"), price.alias("price"),
@@ -161,7 +161,8 @@ parsed_listings AS (
     CASE WHEN len(string_split(""" + _strip_sql("bio") + """, ' - ')) = 3 THEN string_split(""" + _strip_sql("bio") + """, ' - ')[1] ELSE '' END AS class_year,
     CASE WHEN len(string_split(""" + _strip_sql("bio") + """, ' - ')) = 3 THEN string_split(""" + _strip_sql("bio") + """, ' - ')[2] ELSE """ + _strip_sql("bio") + """ END AS team,
     CASE WHEN regexp_matches(label, '^(.*) \\((\\w\\w)\\)$') THEN regexp_extract(label, '^(.*) \\((\\w\\w)\\)$', 2) ELSE '' END AS event,
-    TRY_CAST(replace(replace(price_text, '$', ''), ',', '') AS DOUBLE) AS price
+    CASE WHEN regexp_full_match(trim(replace(replace(price_text, '$', ''), ',', '')), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+      THEN TRY_CAST(replace(replace(price_text, '$', ''), ',', '') AS DOUBLE) END AS price
   FROM listings
 ),
 prices AS (

@@ -45,6 +45,12 @@ def series_moments(clean: DataFrame) -> DataFrame:
     return out.filter((F.col("n") >= MIN_SERIES_SCORES) & (F.round("mean", 9) > COMPETITIVE_MEAN))
 
 
+def curve_slope() -> F.Column:
+    """The slope from the sums ``sxv`` and ``sxx``, floored; ``default_coef`` without usable series."""
+    usable = F.col("sxx").isNotNull() & (F.col("sxx") != 0)
+    return F.when(usable, F.greatest(F.col("sxv") / F.col("sxx"), F.lit(CURVE_COEF_FLOOR))).otherwise(F.col("default_coef"))
+
+
 def variance_curve(moments: DataFrame) -> DataFrame:
     """Per apparatus the through-origin slope of variance on (mean - 10)^2, plus an AA sum.
 
@@ -58,13 +64,7 @@ def variance_curve(moments: DataFrame) -> DataFrame:
     defaults = spark.createDataFrame(
         [(e, float(DEFAULT_VARIANCE_COEF[e])) for e in APPARATUS], "event string, default_coef double"
     )
-    per_event = F.broadcast(defaults).join(fitted, "event", "left").select(
-        "event",
-        F.when(
-            F.col("sxx").isNotNull() & (F.col("sxx") != 0),
-            F.greatest(F.col("sxv") / F.col("sxx"), F.lit(CURVE_COEF_FLOOR)),
-        ).otherwise(F.col("default_coef")).alias("coef"),
-    )
+    per_event = F.broadcast(defaults).join(fitted, "event", "left").select("event", curve_slope().alias("coef"))
     composite = per_event.agg(F.sum("coef").alias("coef")).select(
         F.lit(COMPOSITE).alias("event"), "coef"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gymcast.config import APPARATUS
 from gymcast.functions.text import without_brackets
-from gymcast.operators import cleaning, features, lineups, models, participation, uncertainty
+from gymcast.operators import cleaning, features, lineups, models, participation, past_weeks
 from gymcast.plans import forecast, scores
 from gymcast.plans import models as model_jobs
 from gymcast.plans import pricing as pricing_jobs
@@ -161,46 +161,41 @@ def next_season_setup(spark: SparkSession, root: str, out: str | None = None) ->
     return parameters
 
 
-def weekly_candidates(spark: SparkSession, root: str, weeks: list[int], out: str) -> DataFrame:
-    """Forecast candidates of each target week, one row per (league, week, athlete, event).
+def weekly_candidates(spark: SparkSession, root: str, weeks: list[int], out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Priced forecasts of each target week, the statistics of all series before it, and its variance curve.
 
-    Each week's forecasts are first written to the week-partitioned forecast table (stale
-    leagues flagged, not refused, since scenarios may ask for past weeks), then collapsed.
+    Everything about a week comes from the weeks before it, so past weeks are forecast as they were. The
+    forecasts are written by week, with leagues flagged whose scores don't reach the week before.
     """
-    parts = []
-    for w in weeks:
-        written = forecast_week_job(spark, root, out, w, allow_stale=True)
-        collapsed = forecast.collapse_rows(written).filter(F.col("event").isin(*APPARATUS))
-        parts.append(collapsed.select(
-            "league", F.lit(int(w)).alias("week"), "athlete_id", "event", "name", "team", "pred_score",
-            "pred_prob", "price",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    clean = scores.clean_rows(spark, root)
+    _write(past_weeks.series_before(clean, weeks), f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    forecast.write_week_partition(past_weeks.score_forecasts(model_jobs.feature_rows(spark, root), series, weeks), f"{out}/score_predictions")
+    _write(past_weeks.attendance_before(clean, weeks), f"{out}/attendance")
+    chances = past_weeks.participation_forecasts(clean, spark.read.parquet(f"{out}/attendance"), weeks)
+    dated = scores.dated_rows(spark, root)
+    candidates = past_weeks.priced_candidates(
+        spark.read.parquet(f"{out}/score_predictions"), chances, pricing_jobs.build_price_list(spark, root), dated
+    )
+    latest = dated.select("league", "week").distinct().withColumn("fresh", F.lit(True))
+    before = (F.col("c.league") == F.col("l.league")) & (F.col("c.week") - 1 == F.col("l.week"))
+    flagged = candidates.alias("c").join(latest.alias("l"), before, "left").select("c.*", F.coalesce("fresh", F.lit(False)).alias("fresh"))
+    forecast.write_week_partition(flagged, f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts").filter(F.col("event").isin(*APPARATUS)), series, past_weeks.curves_before(series, weeks)
 
 
-def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Weekly run: clean, forecast each scenario week, parse the schedule with overrides,
-    build and write the board, then select and write a lineup per scenario."""
-    out = out or f"{shared_dir(spark)}/weekly/{uuid.uuid4().hex[:12]}"
-    clean_scores_job(spark, root, f"{out}/clean")
-    price_list_job(spark, root, f"{out}/pricing")
-    team_status_job(spark, root, f"{out}/schedule")
-    scenarios = tables.lineup_scenarios(spark, root)
+def scenario_lineups(spark: SparkSession, root: str, scenarios: DataFrame, status: DataFrame, out: str) -> DataFrame:
+    """Forecast the scenarios' weeks, write the board, and select and write a lineup per scenario.
+
+    A lineup depends only on scores of earlier weeks than its scenario's.
+    """
     weeks = sorted(r[0] for r in scenarios.select("week").distinct().collect())
-    _write(weekly_candidates(spark, root, weeks, f"{out}/forecast"), f"{out}/candidates")
-    cands = spark.read.parquet(f"{out}/candidates")
-    status = spark.read.parquet(f"{out}/schedule/team_status_final")
+    cands, series, curves = weekly_candidates(spark, root, weeks, f"{out}/forecast")
     aliases = tables.team_aliases(spark, root)
     kept = lineups.exclude_byes(cands, status, aliases)
     home = lineups.home_boost(kept, status, tables.home_factors(spark, root), aliases)
-    clean = scores.clean_rows(spark, root)
-    targets = scenarios.select(F.col("week").alias("target_week")).distinct()
     boosted = lineups.double_header_boost(
-        home, scores.variance_curve(spark, root), uncertainty.robust_variance_for(clean, targets),
-        uncertainty.series_max_for(clean, targets),
+        home, curves, series.filter("variance IS NOT NULL"), series.withColumn("best", F.col("prior_high"))
     )
     _write(lineups.candidate_board(boosted, cands), f"{out}/board")
     board = spark.read.parquet(f"{out}/board")
@@ -209,3 +204,46 @@ def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> Da
     _write(lineups.select_starters(pool), f"{out}/starters")
     _write(lineups.select_lineups(pool, spark.read.parquet(f"{out}/starters")), f"{out}/lineups", "scenario_id")
     return spark.read.parquet(f"{out}/lineups")
+
+
+def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weekly run: clean, forecast each scenario week, parse the schedule with overrides,
+    build and write the board, then select and write a lineup per scenario."""
+    out = out or f"{shared_dir(spark)}/weekly/{uuid.uuid4().hex[:12]}"
+    clean_scores_job(spark, root, f"{out}/clean")
+    price_list_job(spark, root, f"{out}/pricing")
+    team_status_job(spark, root, f"{out}/schedule")
+    status = spark.read.parquet(f"{out}/schedule/team_status_final")
+    return scenario_lineups(spark, root, tables.lineup_scenarios(spark, root), status, out)
+
+
+def strategy_backtest(spark: SparkSession, root: str, out: str | None = None, first_week: int = 4) -> DataFrame:
+    """Replay every lineup setting over the season: what its lineups promised, and what they achieved.
+
+    A strategy is a setting of the scenarios without their weeks. It is replayed for each week from
+    ``first_week`` to its league's latest with scores, knowing only earlier scores. Returns a row per
+    strategy and week with a lineup, and writes the season's totals of each strategy to ``season_totals``,
+    by which settings can be compared.
+    """
+    out = out or f"{shared_dir(spark)}/backtest/{uuid.uuid4().hex[:12]}"
+    strategy = ["league", "budget", "min_prob", "slots", "bench_price"]
+    clean = scores.clean_rows(spark, root)
+    latest = clean.groupBy("league").agg(F.max("week").alias("latest"))
+    weeks = F.explode(F.sequence(F.lit(first_week), F.col("latest"))).alias("week")
+    settings = tables.lineup_scenarios(spark, root).select(*strategy).distinct()
+    replays = settings.join(latest.filter(F.col("latest") >= first_week), "league").select(*strategy, weeks)
+    _write(replays.withColumn("scenario_id", F.xxhash64(*strategy, "week")), f"{out}/replays")
+    replays = spark.read.parquet(f"{out}/replays")
+    _write(pricing_jobs.status_overrides(spark, root), f"{out}/team_status")
+    picked = scenario_lineups(spark, root, replays, spark.read.parquet(f"{out}/team_status"), out)
+    achieved = lineups.lineup_results(picked, replays, clean)
+    weekly = lineups.lineup_totals(picked).join(achieved, "scenario_id").join(replays, "scenario_id")
+    _write(weekly.select(
+        "league", "week", *strategy[1:], "members", "competed", "total_cost", "projected", "actual"
+    ), f"{out}/weekly_results")
+    results = spark.read.parquet(f"{out}/weekly_results")
+    _write(results.groupBy(*strategy).agg(
+        F.count("*").alias("weeks"), *[F.sum(c).alias(c) for c in ("total_cost", "projected", "actual")],
+        F.avg(F.col("actual") - F.col("projected")).alias("mean_difference"),
+    ), f"{out}/season_totals")
+    return results

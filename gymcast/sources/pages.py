@@ -18,13 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gymcast.functions.text import strip
+from gymcast.functions.text import plain_number, strip
 from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS
 
 DROPDOWNS = {"team": "team_filter", "athlete": "gymnast_filter"}
 RESULT_COLUMNS = ("meet_date", "opponent", "vt", "ub", "bb", "fx", "aa", "home_away")
 ROW_COLUMNS = (*RESULT_COLUMNS, "team", "athlete_id", "name")
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -139,7 +138,7 @@ def result_rows(pages: DataFrame, *keys: str) -> DataFrame:
 
 def with_numbers(rows: DataFrame) -> DataFrame:
     """Scores that are plain decimal numbers and whole athlete ids as numbers; other texts become null."""
-    scores = {c: F.when(F.col(c).rlike(PLAIN_NUMBER), F.col(c).try_cast("double")) for c in ("vt", "ub", "bb", "fx", "aa")}
+    scores = {c: plain_number(F.col(c)) for c in ("vt", "ub", "bb", "fx", "aa")}
     return rows.withColumns(scores | {"athlete_id": F.col("athlete_id").try_cast("bigint")})
 
 
