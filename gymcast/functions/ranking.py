@@ -34,3 +34,23 @@ def row_positions(df: DataFrame, keys: list[str], order: list[Column], name: str
     same = [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keyed]
     position = (F.col("_local") + F.col("_offset")).cast("int").alias(name)
     return local.alias("l").join(offsets.alias("o"), same).select(*[F.col(f"l.{c}") for c in df.columns], position)
+
+
+def sums_before(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Adds ``before_<column>`` for each column: its sum over the rows of the group with a smaller ``order``.
+
+    ``order`` must differ within each group. Like :func:`row_positions`, this spreads a large group over many
+    tasks: each sums its own range of the order, and a small table of totals per range gives what came before.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/positions/{uuid.uuid4().hex}"
+    df.repartitionByRange(*[F.col(k) for k in keys], F.col(order)).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    inside = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({f"before_{c}": F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in columns})
+    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in columns])
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in ("_pid", *keys)]
+    added = [(F.col(f"l.before_{c}") + F.col(f"o.before_{c}")).alias(f"before_{c}") for c in columns]
+    return local.alias("l").join(offsets.alias("o"), same).select(*[F.col(f"l.{c}") for c in df.columns], *added)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gymcast.config import APPARATUS, CEILING, PERSONAL_VARIANCE_FROM_WEEK, UNKNOWN_EVENT_VARIANCE_COEF
 from gymcast.functions.beta import beta_shapes, best_of_two_gain, curve_variance
 from gymcast.functions.ranking import row_positions
+from gymcast.operators.uncertainty import event_ceiling
 
 KEY = ("league", "week", "athlete_id", "event")
 POOL_COLUMNS = ("scenario_id", "event", "athlete_id", "price", "adjusted_score")
@@ -155,7 +156,7 @@ def double_header_boost(boosted: DataFrame, curve: DataFrame, personal: DataFram
         .join(bs, ["week", "athlete_id", "event"], "left"),
         curve,
     )
-    ceiling = F.lit(CEILING)
+    ceiling = event_ceiling(F.col("event"))
     late = F.col("week") >= PERSONAL_VARIANCE_FROM_WEEK
     # Intermediate columns are materialised step by step: the shapes feed six log-gamma terms,
     # and inlining them would give one expression too large for code generation.

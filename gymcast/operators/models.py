@@ -23,6 +23,7 @@ from gymcast.config import APPARATUS, COMPOSITE
 from gymcast.functions.stats import (
     Moments, auc_from_counts, min_norm_ols, student_t_two_sided, weighted_logistic,
 )
+from gymcast.functions.ranking import sums_before
 from gymcast.operators.features import TREE_FEATURES
 
 SCORE_TERMS = ("week", "prior_high", "prior_mean", "lag_1", "lag_2", "ev_vt", "ev_ub", "ev_bb", "ev_fx")
@@ -169,6 +170,40 @@ def backtest_scores(features: DataFrame) -> DataFrame:
     ).select("week", "n_train", "n_test", "mae", "mse", F.sqrt("mse").alias("rmse"))
 
 
+def error_metrics(linear: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Errors of two models on the scores that both predict, per week and overall, from one pass.
+
+    Both tables have ``athlete_id``, ``event``, ``week``, ``actual`` and ``pred``; null predictions don't count and
+    repeated rows count each. ``period`` is the week as text, or ``all`` for single rows of all weeks together.
+    """
+    key = ["athlete_id", "event", "week"]
+    tables = {name: rows.filter("pred IS NOT NULL").select(*key, "actual", "pred") for name, rows in (("linear", linear), ("mixed", mixed))}
+    common = tables["linear"].join(tables["mixed"], key, "left_semi").withColumn("model", F.lit("linear")).unionByName(
+        tables["mixed"].join(tables["linear"], key, "left_semi").withColumn("model", F.lit("mixed"))
+    )
+    off = F.col("actual") - F.col("pred")
+    errors = common.groupingSets([["model", "week"], ["model"]], "model", "week").agg(
+        F.count("*").alias("n"), F.avg(F.abs(off)).alias("mae"), F.avg(off * off).alias("mse")
+    )
+    return errors.select("model", F.coalesce(F.col("week").cast("string"), F.lit("all")).alias("period"), "n", "mae", "mse", F.sqrt("mse").alias("rmse"))
+
+
+def roc_auc(rows: DataFrame, score: str, positive: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """The area under the ROC curve of a score, exactly, for each group of ``by``.
+
+    ``positive`` is a boolean column. Equal scores count one half. Rows without a score or an outcome don't
+    count; ``auc`` is null if all outcomes are alike. Nothing but the result reaches the driver.
+    """
+    counts = rows.filter(F.col(score).isNotNull() & F.col(positive).isNotNull()).groupBy(*by, F.col(score).alias("_score")).agg(
+        F.count_if(F.col(positive)).alias("positives"), F.count_if(~F.col(positive)).alias("negatives")
+    )
+    ranked = sums_before(counts, list(by), "_score", ["negatives"])
+    wins = F.sum(F.col("positives") * (F.col("before_negatives") + F.col("negatives") / 2))
+    sums = ranked.groupBy(*by).agg(wins.alias("wins"), F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select(*by, "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))
+
+
 def ols_summary(features: DataFrame) -> DataFrame:
     """OLS on the tree feature rows with standard errors, t statistics, p-values and R squared."""
     rows = features.filter(F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull() & F.col("lag_3").isNotNull())

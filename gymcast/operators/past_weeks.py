@@ -32,12 +32,12 @@ def _median(values: Column, n: Column) -> Column:
 
 
 def series_before(clean: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """Per target week and apparatus series with earlier scores: their statistics and the latest two.
+    """Per target week and series with earlier scores, the all-around included: their statistics and the latest two.
 
     ``spread`` is their sample variance, ``variance`` the robust one, floored; null below three scores.
     """
     history = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER, "week"))).alias("history")
-    series = scored(clean).filter(F.col("event").isin(*APPARATUS)).groupBy(*SERIES).agg(history, F.min("week").alias("week"))
+    series = scored(clean).groupBy(*SERIES).agg(history, F.min("week").alias("week"))
     past = series.select(*SERIES, "history", F.explode(_later(weeks)).alias("target_week")).select(
         "target_week", *SERIES, F.filter("history", lambda s: s["week"] < F.col("target_week"))["score_adj"].alias("scores")
     )
@@ -56,12 +56,14 @@ def series_before(clean: DataFrame, weeks: Sequence[int]) -> DataFrame:
 
 def curves_before(series: DataFrame, weeks: Sequence[int]) -> DataFrame:
     """The variance curve of each target week: ``week``, ``event`` and ``coef``, from the result of ``series_before``."""
-    competitive = series.filter((F.col("n") >= MIN_SERIES_SCORES) & (F.round("prior_mean", 9) > COMPETITIVE_MEAN))
+    competitive = series.filter(F.col("event").isin(*APPARATUS) & (F.col("n") >= MIN_SERIES_SCORES) & (F.round("prior_mean", 9) > COMPETITIVE_MEAN))
     x = F.pow(F.col("prior_mean") - 10, F.lit(2.0))
     fitted = competitive.groupBy(F.col("target_week").alias("week"), "event").agg(F.sum(x * F.col("spread")).alias("sxv"), F.sum(x * x).alias("sxx"))
     defaults = [(int(w), e, float(DEFAULT_VARIANCE_COEF[e])) for w in weeks for e in APPARATUS]
     every = series.sparkSession.createDataFrame(defaults, "week int, event string, default_coef double")
-    return every.join(fitted, ["week", "event"], "left").select("week", "event", curve_slope().alias("coef"))
+    curves = every.join(fitted, ["week", "event"], "left").select("week", "event", curve_slope().alias("coef"))
+    composite = curves.groupBy("week").agg(F.sum("coef").alias("coef")).withColumn("event", F.lit(COMPOSITE))
+    return curves.unionByName(composite)
 
 
 def _with_fits(rows: DataFrame, fits: dict[int, dict[str, float]], terms: Sequence[str]) -> tuple[DataFrame, Column]:
@@ -88,7 +90,7 @@ def score_forecasts(features: DataFrame, series: DataFrame, weeks: Sequence[int]
             past = past.merge(moments) if week < target else past
         if past.n:
             fits[target] = models.solve_linear(past, models.SCORE_TERMS)
-    rows = series.filter("n >= 2").select("*", F.col("target_week").alias("week"), *event_indicators())
+    rows = series.filter(F.col("event").isin(*APPARATUS) & (F.col("n") >= 2)).select("*", F.col("target_week").alias("week"), *event_indicators())
     rows, prediction = _with_fits(rows, fits, models.SCORE_TERMS)
     events = rows.select("week", *SERIES, prediction.alias("pred_score"))
     composite = events.groupBy("week", "athlete_id").agg(F.sum("pred_score").alias("pred_score"))

@@ -115,6 +115,29 @@ def link_prices(prices: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def unlinked_athletes(linked: DataFrame, roster: DataFrame) -> DataFrame:
+    """Priced names without an athlete, per league, with the athlete whose name differs only in spelling.
+
+    Names are compared in ASCII, without regard to case and outer white space. ``listings`` counts the price
+    rows, ``candidates`` the athletes of that name; only a single one is named, as namesakes can't be told apart.
+    """
+    def spelling(name: F.Column) -> F.Column:
+        return F.lower(strip(name))
+
+    lost = linked.filter(F.col("athlete_id").isNull()).groupBy("league", "name").agg(F.count("*").alias("listings"))
+    known = roster.select("league", "name", "athlete_id").filter(F.col("name").isNotNull()).distinct()
+    known = known.select("league", spelling(fold_name("name")).alias("_spelling"), "athlete_id", F.col("name").alias("_roster_name"))
+    known = known.groupBy("league", "_spelling").agg(
+        F.count_distinct("athlete_id").alias("candidates"), F.min("athlete_id").alias("_athlete"), F.min("_roster_name").alias("_roster_name")
+    )
+    found = lost.withColumn("_spelling", spelling(F.col("name"))).join(known, ["league", "_spelling"], "left")
+    single = F.col("candidates") == 1
+    return found.select(
+        "league", "name", "listings", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(single, F.col("_athlete")).alias("athlete_id"), F.when(single, F.col("_roster_name")).alias("roster_name"),
+    )
+
+
 def tracked_teams(roster: DataFrame, prices: DataFrame) -> DataFrame:
     """Roster teams per league that match a price-list team once brackets are removed."""
     teams = roster.select("league", "team").distinct().withColumn("_key", without_brackets("team"))

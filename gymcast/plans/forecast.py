@@ -97,6 +97,17 @@ def predict_mixed(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return mixed.predict_mixed(clean, est, k)
 
 
+def athlete_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's expected gain over an average one, drawn towards zero where scores are few."""
+    clean = scores.clean_rows(spark, root)
+    return mixed.athlete_effects(clean, mixed.fit_random_intercept(mixed.design_rows(clean)))
+
+
+def team_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's difference from the average score, beside its athletes' own levels and the meet days."""
+    return mixed.team_effects(scores.clean_rows(spark, root), meets=True)[1]
+
+
 def compare_models(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Linear and mixed predictions of week ``k`` (both fitted on earlier weeks), side by side."""
     feats = model_jobs.feature_rows(spark, root)

@@ -12,9 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymcast.config import APPARATUS
 from gymcast.functions.text import without_brackets
-from gymcast.operators import cleaning, features, lineups, models, participation, past_weeks
+from gymcast.operators import best_lineups, cleaning, features, lineups, models, participation, past_weeks
 from gymcast.plans import forecast, scores
 from gymcast.plans import models as model_jobs
 from gymcast.plans import pricing as pricing_jobs
@@ -181,7 +180,7 @@ def weekly_candidates(spark: SparkSession, root: str, weeks: list[int], out: str
     before = (F.col("c.league") == F.col("l.league")) & (F.col("c.week") - 1 == F.col("l.week"))
     flagged = candidates.alias("c").join(latest.alias("l"), before, "left").select("c.*", F.coalesce("fresh", F.lit(False)).alias("fresh"))
     forecast.write_week_partition(flagged, f"{out}/forecasts")
-    return spark.read.parquet(f"{out}/forecasts").filter(F.col("event").isin(*APPARATUS)), series, past_weeks.curves_before(series, weeks)
+    return spark.read.parquet(f"{out}/forecasts"), series, past_weeks.curves_before(series, weeks)
 
 
 def scenario_lineups(spark: SparkSession, root: str, scenarios: DataFrame, status: DataFrame, out: str) -> DataFrame:
@@ -217,6 +216,39 @@ def weekly_lineups(spark: SparkSession, root: str, out: str | None = None) -> Da
     return scenario_lineups(spark, root, tables.lineup_scenarios(spark, root), status, out)
 
 
+def optimal_lineups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The best lineup that each scenario's budget allows, against the one that the weekly run picks step by step.
+
+    Writes one best lineup per scenario to ``best_lineups``. ``gap`` is what the weekly lineup gives away; it
+    and ``best_score`` are null if even the cheapest lineup exceeds the budget.
+    """
+    out = out or f"{shared_dir(spark)}/optimal/{uuid.uuid4().hex[:12]}"
+    weekly_lineups(spark, root, out)
+    pool = spark.read.parquet(f"{out}/pool")
+    _write(best_lineups.best_lineups(pool), f"{out}/best_lineups")
+    best = spark.read.parquet(f"{out}/best_lineups")
+    picked = spark.read.parquet(f"{out}/starters").groupBy("scenario_id").agg(F.sum("adjusted_score").alias("lineup_score"))
+    gap = F.col("best_score") - F.coalesce("lineup_score", F.lit(0.0))
+    return best.join(picked, "scenario_id", "left").select(
+        "scenario_id", "best_score", F.coalesce("lineup_score", F.lit(0.0)).alias("lineup_score"), F.when(gap < 1e-6, 0.0).otherwise(gap).alias("gap")
+    )
+
+
+def collect_schedule(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Turn saved schedule pages into the schedule lines that the team status job reads.
+
+    Writes the lines, and the weeks without a readable page. Returns the lines with their place on the page.
+    """
+    out = out or f"{shared_dir(spark)}/schedule/{uuid.uuid4().hex[:12]}"
+    saved = spark.read.parquet(tables.table_path(root, "schedule_pages"))
+    _write(pages.schedule_lines(saved), f"{out}/schedule_positions")
+    lines = spark.read.parquet(f"{out}/schedule_positions")
+    _write(lines.select("league", "week", "matchup"), tables.table_path(out, "schedule_lines"))
+    unread = saved.groupBy("league", "week").agg(F.count_if(F.col("html") != "").alias("readable")).filter("readable = 0")
+    _write(unread.select("league", "week"), f"{out}/unreadable_weeks")
+    return lines
+
+
 def strategy_backtest(spark: SparkSession, root: str, out: str | None = None, first_week: int = 4) -> DataFrame:
     """Replay every lineup setting over the season: what its lineups promised, and what they achieved.
 

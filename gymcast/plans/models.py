@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gymcast.config import DEFAULT_TARGET_WEEK
 from gymcast.operators import features as feature_ops
-from gymcast.operators import models, trees
+from gymcast.operators import mixed, models, past_weeks, trees
 from gymcast.operators import participation as participation_ops
 from gymcast.plans import scores
 from gymcast.plans.staging import staged
+from gymcast.session import written
 
 SCORE_INPUTS = ("meet_scores", "home_factors")
 
@@ -66,6 +67,26 @@ def backtest_participation(spark: SparkSession, root: str) -> DataFrame:
     return models.backtest_participation(panel_rows(spark, root))
 
 
+def error_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest errors of the linear and the mixed model on the same scores, by week and overall."""
+    backtest = mixed.backtest_nested(mixed.design_rows(scores.clean_rows(spark, root)))
+    return models.error_metrics(backtest_predictions(spark, root), backtest)
+
+
+def participation_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well each week's forecasts of who competes ranked the athletes, per event.
+
+    Every week from the third is forecast from the weeks before it; athletes seen before count. An event
+    on which all or none of them competed has no area under the curve.
+    """
+    clean = scores.clean_rows(spark, root)
+    weeks = sorted(r.week for r in clean.filter("week >= 1").select("week").distinct().collect())[2:]
+    attendance = written(past_weeks.attendance_before(clean, weeks), "attendance")
+    chances = past_weeks.participation_forecasts(clean, attendance, weeks)
+    outcome = chances.join(participation_ops.competed_triples(clean), ["athlete_id", "event", "week"], "left")
+    return models.roc_auc(outcome.withColumn("competed", F.col("competed").isNotNull()), "pred_prob", "competed", ("week", "event"))
+
+
 def ols_summary(spark: SparkSession, root: str) -> DataFrame:
     """OLS coefficients with standard errors, t, p and R squared on the tree features."""
     return models.ols_summary(feature_rows(spark, root))

@@ -48,6 +48,11 @@ def link_prices(spark: SparkSession, root: str) -> DataFrame:
     return pricing.link_prices(build_price_list(spark, root), distinct_roster(spark, root))
 
 
+def unlinked_athletes(spark: SparkSession, root: str) -> DataFrame:
+    """Priced names that forecasts lose because no roster name equals them, with the likely athlete."""
+    return pricing.unlinked_athletes(link_prices(spark, root), distinct_roster(spark, root))
+
+
 def tracked_teams(spark: SparkSession, root: str) -> DataFrame:
     """Roster teams that also appear in the price list, brackets ignored."""
     return pricing.tracked_teams(distinct_roster(spark, root), build_price_list(spark, root))

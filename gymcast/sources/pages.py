@@ -170,3 +170,49 @@ def extract_links(pages: DataFrame, css_class: str | None = None) -> DataFrame:
     rows = pages.select("page_id", F.posexplode(texts).alias("position", "raw"))
     text = strip(_unescape(F.regexp_replace("raw", r"<[^>]*>", "")))
     return rows.select("page_id", F.col("position").cast("int"), text.alias("text")).filter(F.col("text") != "")
+
+
+class _Links(HTMLParser):
+    """The text of each link that has a class."""
+
+    def __init__(self, css_class: str):
+        super().__init__()
+        self.css_class, self.texts, self._open = css_class, [], False
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            self._open = self.css_class in (dict(attrs).get("class") or "").split()
+            if self._open:
+                self.texts.append("")
+
+    def handle_endtag(self, tag):
+        self._open = self._open and tag != "a"
+
+    def handle_data(self, data):
+        if self._open:
+            self.texts[-1] += data
+
+
+def _parse_matchups(batches):
+    for pdf in batches:
+        out = []
+        for league, week, html in zip(pdf["league"], pdf["week"], pdf["html"]):
+            parser = _Links("schedule-link")
+            parser.feed(html)
+            parser.close()
+            shown = [text.strip() for text in parser.texts if text.strip()]
+            out += [(league, week, position, text) for position, text in enumerate(shown, 1)]
+        yield pd.DataFrame(out, columns=["league", "week", "position", "matchup"])
+
+
+def schedule_lines(pages: DataFrame) -> DataFrame:
+    """The meets of each league and week, from the page that was saved last.
+
+    Null and empty pages don't count. Of pages saved at the same time the greater id wins; repeated rows
+    of a page are one page. Meets without text are left out, and a week without any has no rows.
+    """
+    readable = pages.filter(F.col("html") != "")
+    last = readable.groupBy("league", "week").agg(F.max(F.struct("saved_at", "page_id")).alias("_last")).select("league", "week", "_last.*")
+    same = [readable[c].eqNullSafe(last[c]) for c in ("league", "week", "saved_at", "page_id")]
+    chosen = readable.join(last, same, "left_semi").groupBy("league", "week").agg(F.max("html").alias("html"))
+    return chosen.mapInPandas(_parse_matchups, "league string, week int, position int, matchup string")

@@ -38,12 +38,12 @@ def test_series_equal_those_of_the_season_so_far(season, week):
     mine = series.filter(F.col("target_week") == week)
     key = ["athlete_id", "event"]
     columns = [*key, "prior_high", "prior_low", "prior_mean", "lag_1", "lag_2"]
-    _close(mine.filter("n >= 2").select(*columns), features.next_week_features(clean, week).select(*columns), key)
     apparatus = F.col("event").isin(*APPARATUS)
-    _close(mine.filter("variance IS NOT NULL").select(*key, "n", "variance"), uncertainty.robust_variance(clean, week).filter(apparatus), key)
-    _close(mine.select(*key, F.col("prior_high").alias("best")), uncertainty.series_max(clean, week).filter(apparatus), key)
+    _close(mine.filter(apparatus & (F.col("n") >= 2)).select(*columns), features.next_week_features(clean, week).select(*columns), key)
+    _close(mine.filter("variance IS NOT NULL").select(*key, "n", "variance"), uncertainty.robust_variance(clean, week), key)
+    _close(mine.select(*key, F.col("prior_high").alias("best")), uncertainty.series_max(clean, week), key)
     curve = uncertainty.variance_curve(uncertainty.series_moments(clean.filter(F.col("week") < week)))
-    _close(past_weeks.curves_before(mine, [week]).drop("week"), curve.filter(apparatus), ["event"])
+    _close(past_weeks.curves_before(mine, [week]).drop("week"), curve, ["event"])
 
 
 def test_forecasts_equal_fits_of_the_season_so_far(season):
