@@ -58,7 +58,7 @@ def upsert_score_collections(spark: SparkSession, root: str, store: str | None =
     """Merge every collection into a persistent score store and return its current table.
 
     ``store`` names the store folder; by default a new one below the shared folder. Merging
-    into an existing store adds a version (see ``merge_into_store`` for the key-change counts).
+    into an existing store adds a batch (see ``merge_into_store`` for the key-change counts).
     """
     store = store or f"{shared_dir(spark)}/stores/{uuid.uuid4().hex[:12]}"
     merge_into_store(spark, store, tables.meet_scores(spark, root))

@@ -5,16 +5,15 @@ exact repeats collapse. The reduction is an aggregate keyed by the collection ke
 combines repeats map-side before the shuffle, and the result does not depend on how the
 collections were split into batches or in which order they arrive.
 
-The persisted form is a folder of numbered versions. Rows are spread over hash buckets of the
-league, and a version holds new copies of only the buckets its merge touched; readers take each
-bucket from the newest committed version that has it. A merge never changes a committed
-version, so a merge interrupted by a lost executor or driver is simply run again.
+The persisted form is plain Parquet with a partition for each batch. A batch that is written again
+replaces its own partition and no other, so a batch repeated after a stop changes nothing. Reading
+takes the latest row of each key. To shorten a store of many batches, write what it reads as the
+first batch of a new one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from gymcast.sources.tables import COLLECTION_KEY, TABLE_COLUMNS, TABLE_SCHEMAS
 
 SCORE_COLUMNS = TABLE_COLUMNS["meet_scores"]
 SCORE_DDL = TABLE_SCHEMAS["meet_scores"]
-_VERSION_DIR = re.compile(r"^v(\d{9})-(\d{3})(?:-([0-9a-f]{16}))?$")
 _PAYLOAD = tuple(c for c in SCORE_COLUMNS if c not in COLLECTION_KEY and c != "collected_at")
 
 
@@ -44,17 +42,14 @@ def latest_per_key(collections: DataFrame) -> DataFrame:
     )
 
 
-def merge_collections(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_collections(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into the current table and flag what happened to each key.
 
     Adds ``change``: ``inserted`` for a new key, ``replaced`` when the batch brought a later
     row, ``unchanged`` otherwise. The winner is the same as :func:`latest_per_key` over all rows.
     """
     new = batch.select(*SCORE_COLUMNS).withColumn("_old", F.lit(False))
-    if current is None:
-        both = new
-    else:
-        both = current.select(*SCORE_COLUMNS).withColumn("_old", F.lit(True)).unionByName(new)
+    both = current.select(*SCORE_COLUMNS).withColumn("_old", F.lit(True)).unionByName(new)
     row = _row_struct()
     merged = both.groupBy(*COLLECTION_KEY).agg(
         F.max(row).alias("_row"),
@@ -71,120 +66,35 @@ def merge_collections(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+def create_store(spark: SparkSession, store: str) -> None:
+    """Makes sure that the store's folder exists; its rows stay."""
+    spark.createDataFrame([], f"{SCORE_DDL}, batch string").write.mode("append").partitionBy("batch").parquet(store)
 
 
-def _attempts(spark: SparkSession, store: str) -> list[tuple[int, bool, str, str | None]]:
-    """(version, committed, folder, batch key) of every version folder in a store, sorted."""
-    fs, root, jvm = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        match = _VERSION_DIR.match(status.getPath().getName())
-        if status.isDirectory() and match:
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(match.group(1)), bool(done), status.getPath().toString(), match.group(3)))
-    return sorted(out)
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(f"{SCORE_DDL}, batch string").parquet(store)
 
 
-def _next_path(store: str, attempts: list[tuple[int, bool, str, str | None]], key: str | None = None) -> tuple[int, str]:
-    """Number and folder of the next version; failed attempts use up their number."""
-    version = max((attempt[0] for attempt in attempts), default=0) + 1
-    return version, f"{store.rstrip('/')}/v{version:09d}-001" + (f"-{key}" if key else "")
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current table of a score store."""
+    return latest_per_key(_stored_rows(spark, store))
 
 
-# Stored rows are spread over this many buckets by a hash of the league. A merge rewrites only
-# the buckets its batch touches, so its cost follows the leagues in the batch, not the table.
-BUCKETS = 64
+def add_batch(store: str, batch: DataFrame, name: str) -> None:
+    """Adds a batch to a store, in place of an earlier one of that name."""
+    named = batch.select(*SCORE_COLUMNS).withColumn("batch", F.lit(name))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col("league"), F.lit(""))), F.lit(BUCKETS)).cast("int")
+def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, name: str | None = None) -> dict[str, int]:
+    """Adds ``batch`` to the store and counts the keys that it ``inserted``, ``replaced`` or left ``unchanged``.
 
-
-_FULL = "_FULL"
-
-
-def _bucket_paths(spark: SparkSession, store: str) -> dict[int, str]:
-    """For each bucket, the folder holding it in the newest committed version.
-
-    Versions before the newest committed full copy (marked ``_FULL`` by :func:`compact_store`)
-    are not listed at all.
+    A batch without a ``name`` gets one of its own. Merging a named batch again replaces it.
     """
-    fs, _, jvm = _fs(spark, store)
-    paths: dict[int, str] = {}
-    committed = [folder for _, done, folder, _ in _attempts(spark, store) if done]
-    start = 0
-    for i, folder in enumerate(committed):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, _FULL)):
-            start = i
-    for folder in committed[start:]:
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                paths[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return paths
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current table of a score store, or None when nothing is committed."""
-    paths = _bucket_paths(spark, store)
-    if not paths:
-        return None
-    return spark.read.parquet(*paths.values()).select(*SCORE_COLUMNS)
-
-
-def merge_into_store(
-    spark: SparkSession, store: str, batch: DataFrame, source: tuple[str, int] | None = None
-) -> dict[str, int]:
-    """Merge ``batch`` into the store as a new version and return counts of key changes.
-
-    A version folder holds new copies of the buckets the batch touches (``bucket=<n>``); the
-    current table is, for every bucket, its copy in the newest committed version. ``unchanged``
-    counts the untouched keys of the rewritten buckets.
-
-    ``source`` names a stream and its batch. It is kept with the version, so a batch that is
-    replayed after a restart is found committed and skipped, whatever else has been merged or
-    compacted in between. A failed attempt leaves an uncommitted folder behind that readers
-    ignore; the retry writes the next version, so no merge ever deletes or rewrites files.
-    """
-    attempts = _attempts(spark, store)
-    key = hashlib.sha256(repr(source).encode()).hexdigest()[:16] if source else None
-    if key and any(done and known == key for _, done, _, known in attempts):
-        return {"inserted": 0, "replaced": 0, "unchanged": 0, "skipped": 1}
-    _, target = _next_path(store, attempts, key)
-    rows = batch.select(*SCORE_COLUMNS)
-    touched = [r[0] for r in rows.select(_bucket()).distinct().collect()]
-    previous = _bucket_paths(spark, store)
-    old = [previous[b] for b in touched if b in previous]
-    current = spark.read.parquet(*old).select(*SCORE_COLUMNS) if old else None
-    # The change flag is written with the rows, so the counts come from the committed files.
-    merge_collections(current, rows).withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(target)
-    counts = {
-        r["change"]: r["n"]
-        for r in spark.read.parquet(target).groupBy("change").agg(F.count("*").alias("n")).collect()
-    }
-    return {k: int(counts.get(k, 0)) for k in ("inserted", "replaced", "unchanged")} | {"skipped": 0}
-
-
-def compact_store(spark: SparkSession, store: str) -> int:
-    """Write the whole current table as one new full version and return its number.
-
-    Readers then skip every older version, so listing costs stop growing with the number of
-    merges. Older folders are left in place; nothing is deleted.
-    """
-    current = read_store(spark, store)
-    version, target = _next_path(store, _attempts(spark, store))
-    if current is None:
-        current = spark.createDataFrame([], SCORE_DDL)
-    current.withColumn("change", F.lit("unchanged")).withColumn("bucket", _bucket()).write.partitionBy(
-        "bucket"
-    ).parquet(target)
-    fs, _, jvm = _fs(spark, store)
-    fs.create(jvm.org.apache.hadoop.fs.Path(target, _FULL)).close()
-    return version
-
+    name = name or uuid.uuid4().hex
+    create_store(spark, store)
+    add_batch(store, batch, name)
+    rows = _stored_rows(spark, store)
+    changes = merge_collections(rows.filter(F.col("batch") != name), rows.filter(F.col("batch") == name))
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    return {k: int(counts.get(k, 0)) for k in ("inserted", "replaced", "unchanged")}

@@ -1,22 +1,23 @@
-"""Streaming ingestion of score collections into the versioned current-score store.
+"""Streaming ingestion of score collections into the current-score store.
 
-Collections arrive as Parquet files in a folder. Each micro-batch is merged into the store by
-:func:`gymcast.sources.collections.merge_into_store`, which keeps the checkpoint and batch id
-with the version: a batch replayed after a restart is found there and skipped, so nothing is
-counted twice, and the checkpoint records which files were read, so nothing is lost.
+Collections arrive as Parquet files in a folder. Each micro-batch becomes a batch of the store, named
+after the stream's checkpoint and its own number. A batch replayed after a restart replaces itself, so
+nothing is counted twice, and the checkpoint records which files were read, so nothing is lost.
 
 No watermark is used on purpose: late rows (collected weeks after the meet) and corrections
 must replace earlier versions whenever they arrive, and the store itself is the state, so no
-row ever ages out. Because the merge keeps the greatest ``collected_at`` per key, the final
+row ever ages out. Because reading keeps the greatest ``collected_at`` per key, the final
 table does not depend on how the input was split into batches or in which order they came.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gymcast.sources.collections import SCORE_COLUMNS, merge_into_store, read_store
+from gymcast.sources.collections import SCORE_COLUMNS, add_batch, create_store, read_store
 
 SCORE_SCHEMA = (
     "meet_date string, opponent string, vt double, ub double, bb double, fx double, aa double, "
@@ -44,11 +45,13 @@ def start_ingest(
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     stream = reader.parquet(folder).select(*SCORE_COLUMNS)
+    create_store(spark, store)
+    source_key = sha256(checkpoint.encode()).hexdigest()[:16]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch.sparkSession, store, batch, source=(checkpoint, int(batch_id)))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(store, batch, f"{source_key}-{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -57,7 +60,4 @@ def ingest_available(spark: SparkSession, source: str, store: str, checkpoint: s
     """Ingest everything present now, wait for it, and return the current score table."""
     query = start_ingest(spark, source, store, checkpoint, files_per_batch)
     query.awaitTermination()
-    current = read_store(spark, store)
-    if current is None:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return current
+    return read_store(spark, store)

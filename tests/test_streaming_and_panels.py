@@ -80,45 +80,39 @@ def test_venue_factor_example(spark):
     assert factors == pytest.approx({"VT": 0.05, "AA": 0.05})
 
 
-def test_merge_rewrites_only_touched_buckets(spark, small_root):
+def test_merge_leaves_earlier_batches_as_they_are(spark, small_root):
     raw = meet_scores(spark, small_root)
     store = os.path.join(tempfile.mkdtemp(prefix="gymcast-store-"), "s")
-    merge_into_store(spark, store, raw)
+    merge_into_store(spark, store, raw, "first")
+    written = sorted(os.listdir(os.path.join(store, "batch=first")))
     league = raw.select("league").first()[0]
     # A later collection of one league's rows with one score corrected.
     later = raw.filter(F.col("league") == league).orderBy("athlete_id", "meet_date", "opponent", "collected_at").limit(20).withColumn(
         "collected_at", F.col("collected_at") + F.expr("INTERVAL 1 DAY")
     ).withColumn("vt", F.coalesce(F.col("vt"), F.lit(0.0)) + 0.025)
-    counts = merge_into_store(spark, store, later)
-    assert counts["replaced"] >= 1
-    version_two = [d for d in os.listdir(store) if d.startswith("v000000002")][0]
-    buckets = [d for d in os.listdir(os.path.join(store, version_two)) if d.startswith("bucket=")]
-    assert len(buckets) == 1
+    counts = merge_into_store(spark, store, later, "second")
+    assert counts["replaced"] >= 1 and counts["inserted"] == 0
+    # The same batch again, as after a stop, takes its own place and counts the same.
+    assert merge_into_store(spark, store, later, "second") == counts
+    assert sorted(os.listdir(os.path.join(store, "batch=first"))) == written
+    assert sum(d.startswith("batch=") for d in os.listdir(store)) == 2
     want = latest_per_key(raw.unionByName(later))
     got = read_store(spark, store)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
-def test_compaction_keeps_the_table_and_hides_older_versions(spark, small_root):
-    from gymcast.sources.collections import _bucket_paths, compact_store
-
+def test_a_store_can_start_from_the_table_of_another(spark, small_root):
     raw = meet_scores(spark, small_root)
-    store = os.path.join(tempfile.mkdtemp(prefix="gymcast-store-"), "s")
-    merge_into_store(spark, store, raw.filter(F.col("collected_at") < "2026-02-15"))
-    merge_into_store(spark, store, raw.filter(F.col("collected_at") >= "2026-02-15"))
-    before = read_store(spark, store)
-    version = compact_store(spark, store)
-    paths = _bucket_paths(spark, store)
-    assert all(f"v{version:09d}" in p for p in paths.values())
-    after = read_store(spark, store)
-    assert after.count() == before.count() and after.exceptAll(latest_per_key(raw)).count() == 0
-    merge_into_store(spark, store, raw.limit(5))
-    assert read_store(spark, store).exceptAll(latest_per_key(raw)).count() == 0
-
+    old, new = (os.path.join(tempfile.mkdtemp(prefix="gymcast-store-"), "s") for _ in range(2))
+    merge_into_store(spark, old, raw.filter(F.col("collected_at") < "2026-02-15"))
+    merge_into_store(spark, new, read_store(spark, old))
+    merge_into_store(spark, new, raw.filter(F.col("collected_at") >= "2026-02-15"))
+    merge_into_store(spark, new, raw.limit(5))
+    after, want = read_store(spark, new), latest_per_key(raw)
+    assert after.count() == want.count() and after.exceptAll(want).count() == 0
 
-def test_streams_go_on_after_merges_and_compaction(spark, small_root):
-    from gymcast.sources.collections import compact_store
 
+def test_streams_go_on_after_merges(spark, small_root):
     raw = meet_scores(spark, small_root)
     folder = tempfile.mkdtemp(prefix="gymcast-stream-")
     source, store, checkpoint = (os.path.join(folder, x) for x in ("in", "store", "checkpoint"))
@@ -127,7 +121,6 @@ def test_streams_go_on_after_merges_and_compaction(spark, small_root):
     same = lambda got, n: got.exceptAll(latest_per_key(raw.filter(part < n))).isEmpty() and got.count() == latest_per_key(raw.filter(part < n)).count()
     add(0)
     assert same(ingest_available(spark, source, store, checkpoint), 1)
-    compact_store(spark, store)
     add(1)
     assert same(ingest_available(spark, source, store, checkpoint), 2)
     merge_into_store(spark, store, raw.filter(part == 2))
