@@ -172,7 +172,10 @@ def fit(labelled: DataFrame, label: str, max_rows: int = MAX_ROWS) -> AdditiveMo
 
 
 def predict(featured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """The columns of ``_row`` and ``score``, the probability of label 1."""
+    """The columns of ``_row`` and ``score``, the probability of label 1, which takes the place of a column of that name.
+
+    Repeated rows are scored each; null texts are scored as empty ones.
+    """
     shipped = featured.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +184,9 @@ def predict(featured: DataFrame, model: AdditiveModel) -> DataFrame:
             scores = pa.array(shipped.value.predict(x))
             yield pa.RecordBatch.from_arrays([batch.column("_row"), scores], names=["_row", "score"])
 
-    kind = featured.schema["_row"].dataType.simpleString()
-    return featured.mapInArrow(run, f"_row {kind}, score double").select("_row.*", "score")
+    row = featured.schema["_row"].dataType
+    kept = [F.col(f"_row.`{name}`") for name in row.names if name.lower() != "score"]
+    return featured.mapInArrow(run, f"_row {row.simpleString()}, score double").select(*kept, "score")
 
 
 def score_quality(spark: SparkSession, tables: str) -> DataFrame:

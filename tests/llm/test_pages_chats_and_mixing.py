@@ -49,6 +49,26 @@ def test_a_wrapper_named_for_its_side_bar(name, tag, header):
     assert main_text(f"<body><div class='{name}'>{text}{around}</div><div class='site-footer'>Made here.</div></body>") == " ".join(("Flood in the valley", *STORY))
 
 
+@pytest.mark.parametrize(("part", "text"), [
+    ("<ul><li><a href='/map'>Map of the valley</a><li><a href='/levels'>Water levels</a></ul>", "Map of the valley Water levels"),
+    ("<h2><a href='/more'>What comes next</a></h2>", "What comes next"),
+    ("<div class='share-price'>Shares of the insurer fell by four percent in early trading on Monday.</div>", "Shares of the insurer fell by four percent in early trading on Monday."),
+    ("<div class='share-buttons'>Share this</div>", ""),
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_links_and_odd_names_within_a_story(tag, part, text):
+    story = f"<{tag}><h1><a href='/flood'>Flood in the valley</a></h1><p>{STORY[0]}</p>{part}<p>{STORY[1]}</p></{tag}>"
+    beside = "<div><p>Subscribe to our newsletter, and read it every morning.</p></div>"
+    assert main_text(f"<body>{story}{beside}</body>").split() == f"Flood in the valley {STORY[0]} {text} {STORY[1]}".split()
+
+
+def test_a_very_long_page(spark):
+    page = f"<body><article><h1>Flood</h1>{f'<p>{STORY[0]}</p>' * 20_000}</article></body>"
+    found = extract(spark.createDataFrame([(1, page), (1, page)], "page_id long, html string")).collect()
+    assert [r.text for r in found] == [" ".join(["Flood", *[STORY[0]] * 20_000])] * 2
+    assert extract(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_short_parts_of_an_article():
     text = f"<h1>Flood</h1><p>By A. Writer</p><div><p>{STORY[0]}</p><ul><li>rain</li><li>wind</li><li>snow</li></ul><p>{STORY[1]}</p></div>"
     page = f"<body><main><h1>News</h1><article>{text}</article></main><div>Seen today</div></body>"

@@ -82,6 +82,13 @@ def test_classifier_on_texts(spark):
     assert all((found[i] >= 0.5) == bool(q) for i, _, q in good + bad if i % 2)
 
 
+def test_a_score_column_in_the_input_is_replaced(spark):
+    df = spark.createDataFrame([(1, "some text", "old"), (1, None, None)], "doc_id long, text string, Score string")
+    model = quality_model.train(np.zeros((0, len(quality_model.FEATURES))), np.zeros(0))
+    found = quality_model.predict(quality_model.with_features(df), model)
+    assert found.columns == ["doc_id", "score"] and [r.score for r in found.collect()] == [0.5, 0.5]
+
+
 def test_classifier_without_labels():
     assert quality_model.train(np.zeros((0, 3)), np.zeros(0)).predict(np.ones((2, 3))).tolist() == [0.5, 0.5]
 
