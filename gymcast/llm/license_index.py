@@ -1,10 +1,12 @@
 """Licence notices in texts, found with a positional index of rare words.
 
-The index holds, for each telling word of some known notices, its places in them. A text's licence
-words vote for where each notice would begin; words at the right distance from one another vote for
-the same place. Votes weigh by how rare a word is over all texts. A notice is found where its key
-phrase is complete and enough of its weight is in place, however many other notices the text holds.
-The three base phrases are notices that are all key phrase.
+The index holds, for each telling word of some known notices, its places in them. A notice is looked
+up by the rarest word of its key phrase, by how many of all texts hold the word: each place of that word
+in a text says where the notice would begin. From there, the places of the notice's other words
+follow, and are intersected with the places of the text's licence words. A notice is found where its
+key phrase is complete and enough of its weight is in place; as no notice counts without its key phrase,
+the look-up misses none, however many a text holds. The three base phrases are notices that are all
+key phrase.
 
 Everything is a DataFrame expression: texts are split once, next to their source, and only texts
 with licence words take part in what follows.
@@ -65,7 +67,7 @@ def scan(documents: DataFrame, least_share: float = 0.6) -> DataFrame:
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: how many base phrases stand in the text and
     where the first and last of them begin (null if none); ``base_labels`` and ``found_labels``, sorted
     arrays; ``score``: the largest share of a notice's weight in place at a complete key phrase, else 0.
-    ``least_share`` is the share that a notice needs.
+    ``least_share`` is the share that a notice needs. Null texts are empty; repeated rows are scanned each.
     """
     spark = documents.sparkSession
     postings = _postings(spark)
@@ -85,8 +87,12 @@ def scan(documents: DataFrame, least_share: float = 0.6) -> DataFrame:
     whole = postings.groupBy("notice").agg(F.sum("weight").alias("whole"), F.sum(F.col("key").cast("int")).alias("keys"))
     postings = stored(postings.join(whole, "notice"), "licence-postings")
 
-    votes = hits.join(F.broadcast(postings), "word")
-    aligned = votes.groupBy("_id", "notice", "label", "base", "whole", "keys", (F.col("at") - F.col("place")).alias("begin")).agg(
+    notice = ["notice", "label", "base", "whole", "keys"]
+    rarest = F.max_by(F.struct("word", "place"), F.struct("weight", -F.col("place")))
+    leads = postings.where("key").groupBy("notice").agg(rarest.alias("lead")).select("notice", "lead.*")
+    begins = hits.join(F.broadcast(leads), "word").select("_id", "notice", (F.col("at") - F.col("place")).alias("begin"))
+    expected = begins.join(F.broadcast(postings), "notice").withColumn("at", F.col("begin") + F.col("place"))
+    aligned = expected.join(hits, ["_id", "at", "word"]).groupBy("_id", *notice, "begin").agg(
         F.sum("weight").alias("held"), F.sum(F.col("key").cast("int")).alias("found")
     ).where("found = keys")
     share = F.least(F.lit(1.0), F.col("held") / F.col("whole"))

@@ -2,7 +2,7 @@
 
 An archive is a row of gzip members, one per record, so a reader can start at any of them. Pages
 with a payload that another page has are revisit records: they hold the headers of the response and
-refer to the record with the payload. Archives are written by Spark tasks, a file each, with Spark's
+refer to the record with the payload. Archives of bounded size are written by Spark tasks with Spark's
 own writer, and so land wherever the session's file systems reach.
 """
 
@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from gymcast.session import shared_dir
 
 VERSION = b"WARC/1.1"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 4096
+# An archive ends with the record that takes it past this size; readers hold one archive at a time.
+ARCHIVE_BYTES = 1 << 26
 PIECE = 1 << 16
 
 
@@ -68,17 +70,21 @@ def write(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2026-0
     rows = rows.join(stored(equal.where("n > 1").select("sum", "first"), "equal-payloads"), "sum", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256).to_pylist()
                 # The writer ends each row with a zero byte. A member's last byte is the highest of its
                 # length and thus zero below 16 MB; after a longer one, the zero is padding.
-                members = (record(r["page_id"], r["url"], r["html"], r["first"], date) for r in part)
-                yield pa.RecordBatch.from_arrays([pa.array([m.removesuffix(b"\0") if m[-1] == 0 else m for m in members], pa.binary())], names=["member"])
-
-    packed = rows.select("page_id", "url", "html", "first").mapInArrow(run, "member binary")
-    writer = packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("compression", "none")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+                members = [record(r["page_id"], r["url"], r["html"], r["first"], date).removesuffix(b"\0") for r in part]
+                before = written + np.cumsum([0, *map(len, members)])
+                written = before[-1]
+                numbers = pa.array((before[:-1] // ARCHIVE_BYTES).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), numbers], names=["member", "archive"])
+
+    packed = rows.select("page_id", "url", "html", "first").mapInArrow(run, "member binary, archive int")
+    writer = packed.select(F.col("member").cast("string"), "archive").write.option("lineSep", "\0").option("compression", "none")
+    writer.partitionBy("archive").text(path)
 
 
 class Damaged(ValueError):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,19 @@ def test_archives(spark):
     assert all(r.payload_bytes == len(texts[r.page_id].encode()) and r.payload_digest == warc.digest(texts[r.page_id].encode()) for r in found)
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4000)
+    rng = random.Random(4)
+    rows = [(i, None, "".join(chr(rng.randrange(32, 0x2FF)) for _ in range(500))) for i in range(60)]
+    path = tempfile.mkdtemp(prefix="gymcast-warc-") + "/archives"
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    assert len(list(Path(path).glob("archive=*/part-*"))) > 5
+    assert sorted((r.page_id, r.payload) for r in warc.read(spark, path).collect()) == [(i, html) for i, _, html in rows]
+    none = tempfile.mkdtemp(prefix="gymcast-warc-") + "/archives"
+    warc.write(spark.createDataFrame([], "page_id long, url string, html string"), none)
+    assert warc.read(spark, none).count() == 0
+
+
 def test_damaged_archives():
     whole = warc.record(1, "http://a", "text", None, "2026-01-01T00:00:00Z")
     assert next(warc.read_archive(whole + b"\0" + whole))["payload"] == "text"
