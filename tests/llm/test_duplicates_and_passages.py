@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gymcast.llm import license_index, near_duplicates, phrase_index
+from gymcast.llm.storage import stored
 
 
 def copies(seed: int) -> list[tuple]:
@@ -96,13 +97,15 @@ def test_passages(spark, monkeypatch):
         return len(w), len({j for _, k, n in found for j in range(k, k + n)}), sorted({i for i, _, _ in found})
 
     docs, benchmark = (spark.createDataFrame(x, f"{c} long, text string") for x, c in ((rows, "doc_id"), (items, "item_id")))
+    index = stored(phrase_index.build_index(docs), "test-index")
     for block in (1 << 21, 20):
         monkeypatch.setattr(phrase_index, "BLOCK_WORDS", block)
-        found = phrase_index.find_passages(docs, benchmark).collect()
-        covered = lambda spans: sum(spans[1::2]) - sum(spans[::2])
-        got = sorted((r["_row"]["doc_id"], r["n_words"], covered(r["spans"]), r["items"]) for r in found)
-        assert got == sorted((i, *plain(t)) for i, t in rows)
-        assert all(set(r["items"]) - {50, 52} <= set(r["near_items"]) for r in found)
+        for result in (phrase_index.find_passages(docs, benchmark), phrase_index.search_index(index, benchmark)):
+            found = result.collect()
+            covered = lambda spans: sum(spans[1::2]) - sum(spans[::2])
+            got = sorted((r["_row"]["doc_id"], r["n_words"], covered(r["spans"]), r["items"]) for r in found)
+            assert got == sorted((i, *plain(t)) for i, t in rows)
+            assert all(set(r["items"]) - {50, 52} <= set(r["near_items"]) for r in found)
 
 
 def test_a_changed_word_is_a_near_match(spark):
