@@ -31,6 +31,7 @@ from gymcast.llm.words import Words, in_chunks, split_words
 
 END = np.uint64(0)  # stands for the end token among word fingerprints
 END_FORM = -1  # its ending
+NO_WORD = np.uint64(2**64 - 1)  # fills the head of a model without words
 
 # Partial counts are passed on whenever a task holds more distinct words than this.
 FLUSH_WORDS = 1 << 20
@@ -38,7 +39,7 @@ FLUSH_WORDS = 1 << 20
 
 @dataclass
 class LanguageModel:
-    """Counts and class probabilities; its size depends on the parameters only, not on the corpus."""
+    """Counts and class probabilities. The counts of all words stay a table; the rest is bounded by the parameters of ``fit``."""
 
     head: np.ndarray  # sorted fingerprints of the most frequent words
     head_count: np.ndarray
@@ -155,17 +156,29 @@ def train_classes(
     return (logits - np.log(np.exp(logits).sum(1, keepdims=True))) / np.log(10)
 
 
-def fit(documents: DataFrame, head: int = 1 << 17, own: int = 512, endings: int = 511) -> LanguageModel:
+def class_count(tokens: int, most: int) -> int:
+    """How many classes a corpus of so many tokens can teach: they grow with its cube root, from 1024 to ``most``."""
+    return min(max(1024, round(6 * tokens ** (1 / 3))), most)
+
+
+def fit(
+    documents: DataFrame, head: int = 1 << 17, own: int | None = None, endings: int | None = None, most_classes: int = 2048
+) -> LanguageModel:
     """Learns from every text of ``documents`` (column ``text``).
 
     ``head`` words are kept in the model with their counts, ``own`` of them as classes of their own;
-    ``endings`` classes hold the words with the same last three bytes, one class holds the rest.
+    ``endings`` classes hold the words with the same last three bytes, one class holds the rest. By
+    default there are more of both the larger the corpus is, up to ``most_classes`` in all. That bounds
+    memory: each task counts pairs of classes in a table of 8 bytes a pair, 32 MB by default.
     """
     spark = documents.sparkSession
     texts = documents.select("text")
     counted = texts.mapInArrow(_count_words, "word long, form int, n long")
     counts = stored(counted.groupBy("word").agg(F.first("form").alias("form"), F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    classes = class_count(totals[0], most_classes)
+    own = classes // 2 if own is None else own
+    endings = classes - own - 1 if endings is None else endings
     # The most frequent words, cut where counts differ by about a hundredth, so no more than ``head``
     # rows leave the tasks. Levels are few, whatever the size of the corpus.
     level = F.floor(F.log2("n") * 64)
@@ -191,7 +204,7 @@ def fit(documents: DataFrame, head: int = 1 << 17, own: int = 512, endings: int
     mass[: len(own_words)] -= 1
     top, frequent = top.sort_values("key"), frequent.assign(cls=len(own_words) + np.arange(len(frequent))).sort_values("form")
     model = LanguageModel(
-        head=top["key"].to_numpy() if len(top) else np.zeros(1, np.uint64),
+        head=top["key"].to_numpy() if len(top) else np.full(1, NO_WORD),
         head_count=top["n"].to_numpy() if len(top) else np.zeros(1, np.int64),
         head_class=top["cls"].to_numpy() if len(top) else np.full(1, -1),
         forms=frequent["form"].to_numpy(), form_class=frequent["cls"].to_numpy(), other_class=size - 1,
@@ -215,7 +228,7 @@ def fit(documents: DataFrame, head: int = 1 << 17, own: int = 512, endings: int
     seen = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(size * size)
     pairs[seen["pair"].to_numpy(dtype=np.int64)] = seen["n"].to_numpy()
-    model.table = train_classes(pairs.reshape(size, size))
+    model.table = train_classes(pairs.reshape(size, size)).astype(np.float32)
     return model
 
 
@@ -249,7 +262,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 rare = at < 0
                 counted = by_text(np.where(rare, 0.0, head_score[at]))
                 # Of a word class with one member, the member's count over the class's mass is 1.
-                fitted = known.table[_contexts(known, cls), cls] - known.class_mass[cls]
+                fitted = known.table[_contexts(known, cls), cls].astype(np.float64) - known.class_mass[cls]
                 lengths = by_text(rare.astype(np.int64))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(key[rare].view(np.int64))

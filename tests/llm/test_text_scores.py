@@ -56,8 +56,14 @@ def test_probabilities_sum_to_one(spark):
     assert shared + (len(model.class_mass) - len(own)) == pytest.approx((10.0 ** model.class_mass[len(own):]).sum())
 
 
+def test_classes_grow_with_the_corpus():
+    assert [language_model.class_count(n, 2048) for n in (0, 10**6, 10**7, 10**12)] == [1024, 1024, 1293, 2048]
+
+
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
+    (row,) = language_model.score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), language_model.fit(none)).collect()
+    assert (row.n_tokens, row.n_known, row.base_score) == (2, 0, 0.0)
     assert language_model.score(none, language_model.fit(none)).count() == 0
 
 
