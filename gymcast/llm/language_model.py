@@ -162,14 +162,15 @@ def class_count(tokens: int, most: int) -> int:
 
 
 def fit(
-    documents: DataFrame, head: int = 1 << 17, own: int | None = None, endings: int | None = None, most_classes: int = 2048
+    documents: DataFrame, head: int = 1 << 17, own: int | None = None, endings: int | None = None, most_classes: int = 1448
 ) -> LanguageModel:
     """Learns from every text of ``documents`` (column ``text``).
 
     ``head`` words are kept in the model with their counts, ``own`` of them as classes of their own;
     ``endings`` classes hold the words with the same last three bytes, one class holds the rest. By
     default there are more of both the larger the corpus is, up to ``most_classes`` in all. That bounds
-    memory: each task counts pairs of classes in a table of 8 bytes a pair, 32 MB by default.
+    memory: each task counts pairs of classes in a table of 8 bytes a pair, 17 MB by default, and
+    training holds about 120 bytes a pair on the driver.
     """
     spark = documents.sparkSession
     texts = documents.select("text")

@@ -57,7 +57,7 @@ def test_probabilities_sum_to_one(spark):
 
 
 def test_classes_grow_with_the_corpus():
-    assert [language_model.class_count(n, 2048) for n in (0, 10**6, 10**7, 10**12)] == [1024, 1024, 1293, 2048]
+    assert [language_model.class_count(n, 1448) for n in (0, 10**6, 10**7, 10**12)] == [1024, 1024, 1293, 1448]
 
 
 def test_empty_corpus(spark):
