@@ -2,8 +2,7 @@
 
 Training features use one window per series ordered by meet day, meet id and score, so
 Catalyst plans max, min, mean and the three lags as a single Window node over one sort.
-Serving features need only aggregates plus the last two scores, which are found with a
-rank bounded by a literal so Spark limits each group before the shuffle.
+Serving features for the next week come from the last row of the same window over the past.
 """
 
 from __future__ import annotations
@@ -63,56 +62,23 @@ def default_target_week(clean: DataFrame) -> int:
     return int(latest) + 1 if latest is not None else 1
 
 
-def next_week_features_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
-    """Serving features for several target weeks in one aggregation.
-
-    ``targets`` has a ``target_week`` column with a few distinct weeks (bounded by the season
-    length); it is broadcast and joined by ``week < target_week``, so each scored row feeds
-    every later target. Output: one row per (target_week, series) with at least two scores.
-    """
-    t = F.broadcast(targets.select(F.col("target_week").cast("int")).distinct())
-    hist = (
-        scored(clean)
-        .filter(F.col("event").isin(*APPARATUS))
-        .select(*SERIES, *SERIES_ORDER, "week")
-        .join(t, F.col("week") < F.col("target_week"))
-    )
-    s = F.col("score_adj")
-    # The latest score is the one with the greatest order struct; the one before needs a rank.
-    order = F.struct(*[F.col(c) for c in SERIES_ORDER])
-    stats = hist.groupBy("target_week", *SERIES).agg(
-        F.max(s).alias("prior_high"), F.min(s).alias("prior_low"), F.avg(s).alias("prior_mean"),
-        F.count("*").alias("n"), F.max_by(s, order).alias("lag_1"),
-    )
-    latest_first = Window.partitionBy("target_week", *SERIES).orderBy(
-        *[F.col(c).desc() for c in SERIES_ORDER]
-    )
-    second = (
-        hist.withColumn("rn", F.row_number().over(latest_first))
-        .filter(F.col("rn") == 2)
-        .select("target_week", *SERIES, s.alias("lag_2"))
-    )
-    return (
-        stats.filter(F.col("n") >= 2)
-        .join(second, ["target_week", *SERIES])
-        .select(
-            "target_week", *SERIES, "prior_high", "prior_low", "prior_mean", "lag_1", "lag_2",
-        )
-    )
-
-
 def next_week_features(clean: DataFrame, target_week: int | None = None) -> DataFrame:
     """Serving features for ``target_week`` from scores of earlier weeks only.
 
-    One row per apparatus series with at least two earlier scores.
+    One row per apparatus series with at least two earlier scores. One window carries the running
+    statistics along each series, and its last row holds the result.
     """
     if target_week is None:
         target_week = default_target_week(clean)
-    targets = clean.sparkSession.range(1).select(F.lit(int(target_week)).alias("target_week"))
-    return next_week_features_for(clean, targets).select(
-        *SERIES, F.col("target_week").alias("week"), "prior_high", "prior_low", "prior_mean",
-        "lag_1", "lag_2",
+    w = Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = F.col("score_adj")
+    past = scored(clean).filter(F.col("athlete_id").isNotNull() & F.col("event").isin(*APPARATUS) & (F.col("week") < int(target_week)))
+    running = past.select(
+        *SERIES, F.lit(int(target_week)).alias("week"), F.max(s).over(so_far).alias("prior_high"), F.min(s).over(so_far).alias("prior_low"),
+        F.avg(s).over(so_far).alias("prior_mean"), s.alias("lag_1"), F.lag(s).over(w).alias("lag_2"), F.lead(s).over(w).alias("_next"),
     )
+    return running.filter(F.col("_next").isNull() & F.col("lag_2").isNotNull()).drop("_next")
 
 
 def athlete_league(clean: DataFrame) -> DataFrame:

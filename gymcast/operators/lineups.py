@@ -142,20 +142,20 @@ def best_of_two_boost(candidates: DataFrame, curve: DataFrame) -> DataFrame:
     return out.select(*KEY, "a", "b", best_of_two_gain(F.col("_m"), F.col("a"), F.col("b"), ceiling).alias("boost"))
 
 
-def double_header_boost(boosted: DataFrame, curve: DataFrame, personal: DataFrame, best: DataFrame) -> DataFrame:
+def double_header_boost(boosted: DataFrame, curve: DataFrame, series: DataFrame) -> DataFrame:
     """Adds ``double_header_boost`` to rows of :func:`home_boost` (which carry ``pred_score``).
 
+    ``series`` holds the robust ``variance`` (null below three scores) and best score ``prior_high``
+    of each series before each ``target_week``.
+
     Only teams with two or more meets gain. From week 7 the athlete's robust variance of
     earlier weeks is used (no gain without one); earlier weeks use the variance curve. The
     gain is capped by max(0, best earlier score - mean).
     """
-    pv = personal.select(F.col("target_week").alias("week"), "athlete_id", "event", F.col("variance").alias("_pv"))
-    bs = best.select(F.col("target_week").alias("week"), "athlete_id", "event", F.col("best").alias("_best"))
-    rows = _coef(
-        boosted.join(pv, ["week", "athlete_id", "event"], "left")
-        .join(bs, ["week", "athlete_id", "event"], "left"),
-        curve,
+    known = series.select(
+        F.col("target_week").alias("week"), "athlete_id", "event", F.col("variance").alias("_pv"), F.col("prior_high").alias("_best")
     )
+    rows = _coef(boosted.join(known, ["week", "athlete_id", "event"], "left"), curve)
     ceiling = event_ceiling(F.col("event"))
     late = F.col("week") >= PERSONAL_VARIANCE_FROM_WEEK
     # Intermediate columns are materialised step by step: the shapes feed six log-gamma terms,
@@ -435,9 +435,9 @@ def stage_counts(
     """Row counts of the weekly run per (league, week) and metric; zero counts are kept."""
     t = targets.select("league", F.col("week").alias("target_week")).distinct()
     cut = (
-        clean.select("league", "week").join(t, "league")
+        clean.groupBy("league", "week").agg(F.count("*").alias("n")).join(t, "league")
         .filter(F.col("week") >= F.col("target_week"))
-        .groupBy("league", F.col("target_week").alias("week")).agg(F.count("*").alias("cut_off"))
+        .groupBy("league", F.col("target_week").alias("week")).agg(F.sum("n").alias("cut_off"))
     )
     unp = unpriced.groupBy("league").agg(F.count("*").alias("unpriced"))
     bye = (

@@ -100,32 +100,20 @@ def participation_panel(grid: DataFrame) -> DataFrame:
 def next_participation_features_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
     """Serving participation features for several target weeks at once.
 
-    ``targets`` holds one ``target_week`` column with a few distinct weeks; it is broadcast
-    (its size is bounded by the season length) and joined to the clean rows by ``week < T``,
-    so every target week is computed in the same aggregation. For each target T the grid is
-    that of the rows with week < T: athletes of those rows x five events x weeks 1..M(T).
+    ``targets`` holds one ``target_week`` column with a few distinct weeks; it is broadcast (its size
+    is bounded by the season length). The rows are reduced once to the events and weeks of each
+    athlete, and every target week T reads the part of them before T. Each athlete seen before T has
+    a row for all five events.
     """
     t = F.broadcast(targets.select(F.col("target_week").cast("int")).distinct())
-    hist = clean.select("athlete_id", "event", "week").join(t, F.col("week") < F.col("target_week"))
-    last = hist.groupBy("target_week").agg(F.max("week").alias("_m"))
-    athletes = hist.select("target_week", "athlete_id").distinct()
-    per_series = (
-        hist.filter(F.col("week") >= 1)
-        .join(F.broadcast(last), "target_week")
-        .groupBy("target_week", "athlete_id", "event")
-        .agg(
-            F.count_distinct("week").alias("_weeks"),
-            F.max((F.col("week") == F.col("_m")).cast("int")).alias("_last"),
-        )
-    )
-    rows = athletes.select("target_week", "athlete_id", F.explode(_events_array()).alias("event"))
-    rate = F.when(
-        F.col("target_week") > 1,
-        F.coalesce(F.col("_weeks"), F.lit(0)).cast("double") / (F.col("target_week") - 1),
-    ).otherwise(F.lit(0.0))
-    return rows.join(per_series, ["target_week", "athlete_id", "event"], "left").select(
-        "target_week", "athlete_id", "event", rate.alias("prior_rate"),
-        F.coalesce(F.col("_last"), F.lit(0)).cast("int").alias("competed_last"),
+    last = clean.select("week").distinct().join(t, F.col("week") < F.col("target_week")).groupBy("target_week").agg(F.max("week").alias("_last"))
+    athletes = clean.groupBy("athlete_id").agg(F.collect_set(F.struct("event", "week")).alias("_seen"), F.min("week").alias("_first"))
+    rows = athletes.join(F.broadcast(last), F.col("_first") < F.col("target_week")).select("*", F.explode(_events_array()).alias("event"))
+    target = F.col("target_week")
+    weeks = F.filter("_seen", lambda s: (s["event"] == F.col("event")) & (s["week"] >= 1) & (s["week"] < target))["week"]
+    rate = F.when(target > 1, F.size("_weeks").cast("double") / (target - 1)).otherwise(F.lit(0.0))
+    return rows.withColumn("_weeks", weeks).select(
+        "target_week", "athlete_id", "event", rate.alias("prior_rate"), F.array_contains("_weeks", F.col("_last")).cast("int").alias("competed_last")
     )
 
 

@@ -23,7 +23,7 @@ from gymcast.operators.uncertainty import curve_slope
 
 def _later(weeks: Sequence[int]) -> Column:
     """The target weeks after a row's week."""
-    return F.filter(F.array(*[F.lit(int(w)) for w in weeks]), lambda w: w > F.col("week"))
+    return F.filter(F.array(*[F.lit(int(w)) for w in weeks]).cast("array<int>"), lambda w: w > F.col("week"))
 
 
 def _median(values: Column, n: Column) -> Column:

@@ -94,28 +94,6 @@ def series_max(clean: DataFrame, target_week: int | None = None) -> DataFrame:
     return _scored(clean, target_week).groupBy(*SERIES).agg(F.max("score_adj").alias("best"))
 
 
-def robust_variance_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
-    """:func:`robust_variance` for several target weeks at once (``target_week`` column)."""
-    t = F.broadcast(targets.select(F.col("target_week").cast("int")).distinct())
-    rows = _scored(clean).select(*SERIES, "week", "score_adj").join(t, F.col("week") < F.col("target_week"))
-    keys = ["target_week", *SERIES]
-    med = rows.groupBy(*keys).agg(F.median("score_adj").alias("med"), F.count("*").alias("n")).filter(
-        F.col("n") >= MIN_SERIES_SCORES
-    )
-    dev = rows.join(med, keys).groupBy(*keys).agg(
-        F.first("n").alias("n"), F.median(F.abs(F.col("score_adj") - F.col("med"))).alias("mad")
-    )
-    variance = F.greatest(F.pow(F.col("mad") / F.lit(MAD_TO_SIGMA), F.lit(2.0)), F.lit(VARIANCE_FLOOR))
-    return dev.select(*keys, "n", variance.alias("variance"))
-
-
-def series_max_for(clean: DataFrame, targets: DataFrame) -> DataFrame:
-    """:func:`series_max` for several target weeks at once (``target_week`` column)."""
-    t = F.broadcast(targets.select(F.col("target_week").cast("int")).distinct())
-    rows = _scored(clean).select(*SERIES, "week", "score_adj").join(t, F.col("week") < F.col("target_week"))
-    return rows.groupBy("target_week", *SERIES).agg(F.max("score_adj").alias("best"))
-
-
 def event_ceiling(event: F.Column) -> F.Column:
     """Highest possible score of the event: 40 for the all-around, else 10."""
     return F.when(event == COMPOSITE, F.lit(COMPOSITE_CEILING)).otherwise(F.lit(CEILING))

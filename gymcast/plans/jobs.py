@@ -193,9 +193,7 @@ def scenario_lineups(spark: SparkSession, root: str, scenarios: DataFrame, statu
     aliases = tables.team_aliases(spark, root)
     kept = lineups.exclude_byes(cands, status, aliases)
     home = lineups.home_boost(kept, status, tables.home_factors(spark, root), aliases)
-    boosted = lineups.double_header_boost(
-        home, curves, series.filter("variance IS NOT NULL"), series.withColumn("best", F.col("prior_high"))
-    )
+    boosted = lineups.double_header_boost(home, curves, series)
     _write(lineups.candidate_board(boosted, cands), f"{out}/board")
     board = spark.read.parquet(f"{out}/board")
     _write(lineups.scenario_pool(board, scenarios), f"{out}/pool")

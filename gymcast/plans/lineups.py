@@ -1,7 +1,7 @@
 """Lineup jobs over a table folder: stand-in candidates, boosts, the board and the lineups.
 
-The target weeks are those of the lineup scenarios; serving features, robust variances and
-best scores are computed for all of them in one pass each.
+The target weeks are those of the lineup scenarios. What each series had shown before each of them
+(its mean, best score and robust variance) comes from one pass over the scores.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymcast.operators import features, lineups, participation, uncertainty
+from gymcast.config import APPARATUS
+from gymcast.operators import lineups, participation, past_weeks
 from gymcast.plans import pricing as pricing_jobs
 from gymcast.plans import scores
 from gymcast.plans.staging import staged
@@ -27,17 +28,26 @@ def _target_weeks(spark: SparkSession, root: str) -> DataFrame:
 ALL_INPUTS = ("meet_scores", "home_factors", "price_pages", "schedule_lines", "team_aliases", "lineup_scenarios")
 
 
+def series_before(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every series before each scenario week (staged)."""
+
+    def build() -> DataFrame:
+        weeks = sorted(r.target_week for r in _target_weeks(spark, root).collect() if r.target_week is not None)
+        return past_weeks.series_before(scores.clean_rows(spark, root), weeks)
+
+    return staged(spark, root, "series_before", ("meet_scores", "home_factors", "lineup_scenarios"), build)
+
+
 def stand_in_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates per scenario league and week from form, participation and price (staged)."""
 
     def build() -> DataFrame:
         clean = scores.clean_rows(spark, root)
-        weeks = _target_weeks(spark, root)
         return lineups.stand_in_candidates(
             _targets(spark, root),
             scores.distinct_roster(spark, root),
-            features.next_week_features_for(clean, weeks),
-            participation.next_participation_features_for(clean, weeks),
+            series_before(spark, root).filter(F.col("event").isin(*APPARATUS) & (F.col("n") >= 2)),
+            participation.next_participation_features_for(clean, _target_weeks(spark, root)),
             lineups.cheapest_prices(pricing_jobs.link_prices(spark, root)),
         )
 
@@ -74,12 +84,7 @@ def best_of_two_boost(spark: SparkSession, root: str) -> DataFrame:
 
 def _with_boosts(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
-        clean = scores.clean_rows(spark, root)
-        weeks = _target_weeks(spark, root)
-        return lineups.double_header_boost(
-            _home(spark, root), scores.variance_curve(spark, root),
-            uncertainty.robust_variance_for(clean, weeks), uncertainty.series_max_for(clean, weeks),
-        )
+        return lineups.double_header_boost(_home(spark, root), scores.variance_curve(spark, root), series_before(spark, root))
 
     return staged(spark, root, "boosted_candidates", ALL_INPUTS, build)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gymcast.operators import lineups, models, uncertainty
+from gymcast.operators import features, lineups, models, participation, uncertainty
 
 
 def _clean(spark, rows):
@@ -41,14 +41,10 @@ def _boosted(spark, week, best, variance=None):
         "pred_prob double, price double, home_boost double, _double boolean",
     )
     curve = spark.createDataFrame([("VT", 0.5)], "event string, coef double")
-    personal = spark.createDataFrame(
-        [] if variance is None else [(week, 1, "VT", 3, variance)],
-        "target_week int, athlete_id long, event string, n long, variance double",
+    series = spark.createDataFrame(
+        [(week, 1, "VT", variance, best)], "target_week int, athlete_id long, event string, variance double, prior_high double"
     )
-    bests = spark.createDataFrame(
-        [] if best is None else [(week, 1, "VT", best)], "target_week int, athlete_id long, event string, best double"
-    )
-    return lineups.double_header_boost(boosted, curve, personal, bests).first().double_header_boost
+    return lineups.double_header_boost(boosted, curve, series).first().double_header_boost
 
 
 def test_double_header_gain_caps_and_late_season(spark):
@@ -101,3 +97,25 @@ def test_roster_join_and_random_split(spark):
     b = random_split(rows, 7).toPandas().sort_values("athlete_id").reset_index(drop=True)
     assert a.equals(b)
     assert 0.75 < (a["split"] == "train").mean() < 0.85
+
+
+def test_features_of_the_next_week_use_earlier_scores_only(spark):
+    """Ties within a series, a series with one earlier score, and scores of the target week itself."""
+    rows = [(1, "VT", 1, "2025-01-03", "m1", 9.5), (1, "VT", 2, "2025-01-10", "m2", 9.7), (1, "VT", 2, "2025-01-10", "m2", 9.7),
+            (1, "VT", 3, "2025-01-17", "m3", 9.9), (2, "VT", 1, "2025-01-03", "m1", 9.1), (2, "VT", 3, "2025-01-17", "m3", 9.2)]
+    clean = spark.createDataFrame(rows, "athlete_id long, event string, week int, meet_day string, meet_id string, score_adj double")
+    got = features.next_week_features(clean, 3).collect()
+    assert [tuple(r)[:5] for r in got] == [(1, "VT", 3, 9.7, 9.5)]
+    assert got[0].prior_mean == pytest.approx(28.9 / 3) and (got[0].lag_1, got[0].lag_2) == (9.7, 9.7)
+    assert {r.athlete_id: r.lag_2 for r in features.next_week_features(clean).collect()} == {1: 9.7, 2: 9.1}
+
+
+def test_participation_before_each_target_week(spark):
+    """Each week reads what came before it; athletes first seen later have no rows yet."""
+    clean = spark.createDataFrame([(1, "VT", 1), (1, "VT", 1), (1, "VT", 2), (1, "UB", 1), (2, "VT", 3)], "athlete_id long, event string, week int")
+    targets = spark.createDataFrame([(1,), (3,), (4,)], "target_week int")
+    rows = participation.next_participation_features_for(clean, targets).collect()
+    got = {(r.target_week, r.athlete_id, r.event): (r.prior_rate, r.competed_last) for r in rows}
+    assert len(rows) == len(got) == 15 and {k[:2] for k in got} == {(3, 1), (4, 1), (4, 2)}
+    assert got[3, 1, "VT"] == (1.0, 1) and got[3, 1, "UB"] == (0.5, 0) and got[3, 1, "AA"] == (0.0, 0)
+    assert got[4, 1, "VT"] == (pytest.approx(2 / 3), 0) and got[4, 2, "VT"] == (pytest.approx(1 / 3), 1)
