@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gymcast.operators import features, lineups, models, participation, uncertainty
+from gymcast.operators import features, lineups, models, participation, past_weeks, uncertainty
 
 
 def _clean(spark, rows):
@@ -119,3 +119,12 @@ def test_participation_before_each_target_week(spark):
     assert len(rows) == len(got) == 15 and {k[:2] for k in got} == {(3, 1), (4, 1), (4, 2)}
     assert got[3, 1, "VT"] == (1.0, 1) and got[3, 1, "UB"] == (0.5, 0) and got[3, 1, "AA"] == (0.0, 0)
     assert got[4, 1, "VT"] == (pytest.approx(2 / 3), 0) and got[4, 2, "VT"] == (pytest.approx(1 / 3), 1)
+
+
+def test_no_target_weeks_give_an_empty_table_that_can_be_written(spark, tmp_path):
+    clean = spark.createDataFrame(
+        [(1, "VT", 1, "2025-01-03", "m1", 9.5)], "athlete_id long, event string, week int, meet_day string, meet_id string, score_adj double"
+    )
+    path = str(tmp_path / "series")
+    past_weeks.series_before(clean, []).write.parquet(path)
+    assert spark.read.parquet(path).count() == 0
