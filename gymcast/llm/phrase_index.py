@@ -30,6 +30,7 @@ from gymcast.llm.words import NOT_ALPHANUMERIC, Words, in_chunks, split_words
 
 BLOCK_WORDS = 1 << 21
 PHRASE_WORDS = 10
+GROUP_SEGMENTS = 8  # segments of a stored index that a task holds at once
 
 
 @dataclass
@@ -284,7 +285,7 @@ def search_index(index: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORD
 def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Which words of each document stand in a run of ten words of a benchmark item."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    index = stored(build_index(documents), "passage-index")
+    index = stored(build_index(documents), "passage-index", GROUP_SEGMENTS)
     found = search_index(index, spark.read.parquet(f"{tables}/benchmark.parquet"))
     ends, begins = (F.expr(f"aggregate(filter(spans, (x, i) -> i % 2 = {i}), 0L, (a, x) -> a + x)") for i in (1, 0))
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")

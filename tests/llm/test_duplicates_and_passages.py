@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,22 @@ def test_passages(spark, monkeypatch):
             assert all(set(r["items"]) - {50, 52} <= set(r["near_items"]) for r in found)
 
 
+def test_a_stored_index_is_read_a_few_segments_at_a_time(spark, tmp_path):
+    """However many texts a file indexes, a task holds only some of its segments."""
+    text = "word " * 420_000 + "rare end"
+    docs = spark.range(0, 20, 1, 1).selectExpr("id AS doc_id").withColumn("text", F.lit(text))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "rare end")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = phrase_index.find_benchmark_passages(spark, str(tmp_path))
+    assert found.agg(F.sum("n_hit")).first()[0] == 20 * 2
+    groups = [
+        file.row_group(i).num_rows
+        for path in found.inputFiles() if "passage-index" in path
+        for file in [pq.ParquetFile(path.removeprefix("file:")).metadata] for i in range(file.num_row_groups)
+    ]
+    assert sum(groups) == 20 and max(groups) <= phrase_index.GROUP_SEGMENTS
+
+
 def test_a_changed_word_is_a_near_match(spark):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     docs = spark.createDataFrame([(1, "x " + passage.replace("gamma", "other") + " y")], "doc_id long, text string")
