@@ -1,9 +1,9 @@
 """Participation: who competes on which event in which week.
 
 The dense grid (athlete x event x season week) is built without a cross join against the
-data: each athlete row is expanded by a literal event list and a week sequence whose bound is a
-one-row aggregate, so the grid grows linearly with the number of athletes. Flags come from a
-join with the distinct (athlete, event, week) triples that have a score.
+data: the weeks of each athlete and event are gathered in one row, which is then expanded by a week
+sequence whose bound is a one-row aggregate. Flags and earlier counts come from the gathered weeks,
+so neither the grid nor the panel is shuffled or sorted.
 
 Team activity is an aggregate by (team, week) with map-side partial aggregation, so a team
 holding a large share of rows (such as unattached athletes) is reduced before the shuffle.
@@ -13,7 +13,7 @@ target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymcast.config import EVENTS
@@ -26,11 +26,6 @@ def _events_array() -> F.Column:
     return F.array(*[F.lit(e) for e in EVENTS])
 
 
-def athlete_teams(clean: DataFrame) -> DataFrame:
-    """Each athlete of the clean rows with their smallest team."""
-    return clean.groupBy("athlete_id").agg(F.min("team").alias("team"))
-
-
 def competed_triples(clean: DataFrame) -> DataFrame:
     """Distinct (athlete_id, event, week) with a clean row in a season week (week >= 1)."""
     return (
@@ -41,25 +36,31 @@ def competed_triples(clean: DataFrame) -> DataFrame:
     )
 
 
+def attendance(clean: DataFrame) -> DataFrame:
+    """One row per athlete and event: the team, the season weeks with a score and the last week of the clean rows.
+
+    The scores are shuffled once, by athlete. The cells of the grid and of the panel are made from these rows
+    where they lie, as there are many times more of them.
+    """
+    last = clean.filter("week >= 1").agg(F.max("week").alias("last"))
+    scores = clean.select("athlete_id", "team", "event", "week").repartition("athlete_id")
+    weeks = [F.collect_set(F.when((F.col("event") == e) & (F.col("week") >= 1), F.col("week"))).alias(e) for e in EVENTS]
+    athletes = scores.groupBy("athlete_id").agg(F.min("team").alias("team"), *weeks)
+    series = F.inline(F.array(*[F.struct(F.lit(e).alias("event"), F.col(e).alias("weeks")) for e in EVENTS]))
+    return athletes.select("athlete_id", "team", series).crossJoin(F.broadcast(last.filter("last IS NOT NULL")))
+
+
+def grid_attendance(grid: DataFrame) -> DataFrame:
+    """The attendance rows that a dense grid was made from."""
+    return grid.groupBy(*SERIES).agg(
+        F.min("team").alias("team"), F.collect_set(F.when(F.col("competed") == 1, F.col("week"))).alias("weeks"), F.max("week").alias("last")
+    )
+
+
 def dense_week_grid(clean: DataFrame) -> DataFrame:
     """Every athlete x event x week 1..M of the clean rows, with ``competed`` 0/1 and the team."""
-    last = clean.agg(F.max("week").alias("_m"))
-    cells = (
-        athlete_teams(clean)
-        .crossJoin(F.broadcast(last))
-        .select(
-            "athlete_id", "team",
-            F.explode(_events_array()).alias("event"),
-            F.when(F.col("_m") >= 1, F.sequence(F.lit(1), F.col("_m"))).otherwise(
-                F.array().cast("array<int>")
-            ).alias("_weeks"),
-        )
-        .select("athlete_id", "event", F.explode("_weeks").alias("week"), "team")
-    )
-    return cells.join(competed_triples(clean), ["athlete_id", "event", "week"], "left").select(
-        "athlete_id", "event", F.col("week").cast("int").alias("week"), "team",
-        F.coalesce(F.col("competed"), F.lit(0)).cast("int").alias("competed"),
-    )
+    cells = attendance(clean).select("*", F.explode(F.sequence(F.lit(1), "last")).alias("week"))
+    return cells.select("athlete_id", "event", "week", "team", F.array_contains("weeks", F.col("week")).cast("int").alias("competed"))
 
 
 def team_activity(grid: DataFrame) -> DataFrame:
@@ -68,24 +69,31 @@ def team_activity(grid: DataFrame) -> DataFrame:
 
 
 def participation_panel(grid: DataFrame) -> DataFrame:
-    """Per grid row: team activity, earlier participation counts and rate, last week's flag.
+    """The panel of a dense grid, as :func:`attendance_panel` makes it."""
+    return attendance_panel(grid_attendance(grid))
+
+
+def attendance_panel(series: DataFrame) -> DataFrame:
+    """Per athlete, event and week: team activity, earlier participation counts and rate, last week's flag.
 
-    The team activity table is joined null-safely on (team, week); it has one row per team and
-    week, and adaptive execution broadcasts it when it is small or splits a hot team's partition.
+    Each series gets the active weeks of its team before it is spread over the weeks, so only one row per
+    series is joined. That join is null-safe; adaptive execution broadcasts the teams when they are few or
+    splits a hot team's partition.
     """
-    act = team_activity(grid).withColumnRenamed("team", "_team").withColumnRenamed("week", "_week")
-    joined = grid.join(
-        act, F.col("team").eqNullSafe(F.col("_team")) & (F.col("week") == F.col("_week")), "left"
-    ).drop("_team", "_week")
-    w = Window.partitionBy(*SERIES).orderBy("week")
-    past = w.rowsBetween(Window.unboundedPreceding, -1)
-    prior_weeks = F.coalesce(F.sum("competed").over(past), F.lit(0)).cast("long")
-    prior_team = F.coalesce(F.sum("team_competed").over(past), F.lit(0)).cast("long")
-    panel = joined.select(
-        "athlete_id", "event", "week", "competed",
-        F.coalesce(F.col("team_competed"), F.lit(0)).cast("int").alias("team_competed"),
-        prior_weeks.alias("prior_weeks"), prior_team.alias("prior_team_weeks"),
-        F.lag("competed", 1, 0).over(w).cast("int").alias("competed_last"),
+    active = series.select("team", F.explode("weeks").alias("week")).distinct()
+    teams = active.groupBy(F.col("team").alias("_team")).agg(F.collect_set("week").alias("_active"))
+    joined = series.join(teams, F.col("team").eqNullSafe(F.col("_team")), "left")
+    cells = joined.select("*", F.explode(F.sequence(F.lit(1), "last")).alias("week"))
+
+    def earlier(weeks: str) -> F.Column:
+        return F.size(F.filter(weeks, lambda w: w < F.col("week"))).cast("long")
+
+    panel = cells.select(
+        "athlete_id", "event", "week", F.array_contains("weeks", F.col("week")).cast("int").alias("competed"),
+        F.coalesce(F.array_contains("_active", F.col("week")), F.lit(False)).cast("int").alias("team_competed"),
+        earlier("weeks").alias("prior_weeks"),
+        F.when(F.col("_active").isNull(), F.lit(0)).otherwise(earlier("_active")).cast("long").alias("prior_team_weeks"),
+        F.array_contains("weeks", F.col("week") - 1).cast("int").alias("competed_last"),
     )
     rate = F.coalesce(
         F.try_divide(F.col("prior_weeks").cast("double"), F.col("prior_team_weeks").cast("double")),

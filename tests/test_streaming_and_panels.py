@@ -65,6 +65,27 @@ def test_participation_rates(spark):
     assert serving.prior_rate == pytest.approx(0.75) and serving.competed_last == 1
 
 
+def _above_the_weeks(df):
+    """The plan's steps after the rows are spread over the weeks."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "explode(sequence(" in plan
+    return plan[: plan.index("explode(sequence(")]
+
+
+def test_grid_and_panel_are_not_shuffled_or_sorted(spark):
+    clean = _clean(spark, [(1, "VT", w, 9.5) for w in (0, 1, 2, 4)] + [(2, "AA", 3, 38.0)])
+    for cells in (participation.dense_week_grid(clean), participation.attendance_panel(participation.attendance(clean))):
+        assert not any(step in _above_the_weeks(cells) for step in ("Exchange", "Sort", "Window"))
+        assert cells.count() == 2 * 5 * 4
+
+
+def test_panel_of_a_stored_grid(spark):
+    clean = _clean(spark, [(1, "VT", w, 9.5) for w in (0, 1, 2, 4)] + [(2, "AA", 3, 38.0)])
+    panel = participation.attendance_panel(participation.attendance(clean))
+    again = participation.participation_panel(participation.dense_week_grid(clean))
+    assert panel.exceptAll(again).count() == 0 and again.exceptAll(panel).count() == 0
+
+
 def test_venue_factor_example(spark):
     # Athlete 1: home weeks 9.9, 9.8 and away 9.7, 9.8; athlete 2: home 9.7, away 9.75, 9.75.
     rows = [(1, 1, "H", 9.9), (1, 2, "H", 9.8), (1, 3, "A", 9.7), (1, 4, "A", 9.8),
