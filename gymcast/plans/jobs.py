@@ -149,7 +149,7 @@ def next_season_setup(spark: SparkSession, root: str, out: str | None = None) ->
     _write(cleaning.clean_scores(scores.long_rows(spark, root), factors), f"{out}/scores_adjusted", "week")
     clean = spark.read.parquet(f"{out}/scores_adjusted")
     _write(features.score_features(clean), f"{out}/score_features")
-    _write(participation.participation_panel(participation.dense_week_grid(clean)), f"{out}/participation_panel")
+    _write(participation.attendance_panel(participation.attendance(clean)), f"{out}/participation_panel")
     _write(models.score_model_table(spark.read.parquet(f"{out}/score_features")), f"{out}/models/score_model")
     panel = spark.read.parquet(f"{out}/participation_panel")
     _write(models.participation_model_table(panel), f"{out}/models/participation_model")
