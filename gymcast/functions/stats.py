@@ -32,6 +32,14 @@ class Moments:
         comoment = self.comoment + other.comoment + np.outer(d, d) * (self.n * other.n / n)
         return Moments(n, mean, comoment)
 
+    @staticmethod
+    def of_rows(x: np.ndarray) -> Moments:
+        """Moments of the rows of a matrix."""
+        if not len(x):
+            return Moments.empty(x.shape[1])
+        mean = x.mean(axis=0)
+        return Moments(float(len(x)), mean, (x - mean).T @ (x - mean))
+
     @staticmethod
     def empty(k: int) -> Moments:
         return Moments(0.0, np.zeros(k), np.zeros((k, k)))

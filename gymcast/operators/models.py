@@ -1,11 +1,10 @@
 """Score and participation models: fits, forecasts, backtests and evaluation tables.
 
-Linear fits never move rows to the driver. One aggregate computes, per group (all rows, a
-week or a fold), the count, the means and the population co-moments of the regressors and the
-response with Spark's numerically stable ``covar_pop``; folds are formed by merging the
-per-week moments. The solved coefficients (a dozen numbers per fold) go back into Spark as
-literals or as a small broadcast table keyed by fold, and predictions and error metrics are
-computed there.
+Linear fits never move rows to the driver. One pass computes, per group (all rows, a week or a
+fold), the count, the means and the centred cross-products of the regressors and the response,
+batch by batch in the tasks; folds are formed by merging the per-week moments. The solved
+coefficients (a dozen numbers per fold) go back into Spark as literals or as a small broadcast
+table keyed by fold, and predictions and error metrics are computed there.
 
 The participation model has three regressors whose values repeat heavily: week, a rate that
 is a ratio of two week counts, and a 0/1 flag. The panel is first reduced to distinct
@@ -15,7 +14,10 @@ length, not by the number of athletes, so Newton's method runs on that reduced t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,29 +39,43 @@ OLS_TERMS = (
 # Moments.
 
 
-def moment_aggregates(cols: tuple[str, ...]) -> list[Column]:
-    """Count, means and population co-moments of ``cols`` as aggregate columns."""
-    k = len(cols)
-    aggs = [F.count("*").alias("_n")] + [F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"_c{i}_{j}"))
-    return aggs
+def partial_moments(rows: DataFrame, k: int) -> DataFrame:
+    """Count, means and centred cross-products of the columns ``_x0`` to ``_x<k-1>``, per task and value of ``_group``.
+
+    A batch of rows is one matrix product, where an aggregate would update each pair of columns row by row.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int | None, Moments] = {}
+        for batch in batches:
+            x = np.column_stack([batch.column(f"_x{i}").to_numpy(zero_copy_only=False) for i in range(k)])
+            groups = batch.column("_group").dictionary_encode(null_encoding="encode")
+            at = groups.indices.to_numpy(zero_copy_only=False)
+            for i, group in enumerate(groups.dictionary.to_pylist()):
+                found[group] = found.get(group, Moments.empty(k)).merge(Moments.of_rows(x[at == i]))
+        values = [[m.n, *m.mean, *m.comoment.ravel()] for m in found.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(values, pa.list_(pa.float64()))], names=["_group", "moments"])
 
+    return rows.mapInArrow(run, "_group long, moments array<double>")
 
-def collect_moments(df: DataFrame, cols: tuple[str, ...], by: tuple[str, ...] = ()) -> dict[tuple, Moments]:
-    """Moments of ``cols`` per group of ``by`` (rows with a null in ``cols`` are skipped)."""
-    rows = df.dropna(subset=list(cols))
+
+def collect_moments(df: DataFrame, cols: tuple[str, ...], by: str | None = None) -> dict[int | None, Moments]:
+    """Moments of ``cols`` per value of the whole-number column ``by`` (rows with a null in ``cols`` are skipped).
+
+    Without ``by``, all rows are the group ``None``.
+    """
     k = len(cols)
-    out = {}
-    for r in rows.groupBy(*by).agg(*moment_aggregates(cols)).collect():
-        mean = np.array([float(r[f"_m{i}"]) for i in range(k)])
-        c = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                c[i, j] = c[j, i] = float(r[f"_c{i}_{j}"]) * r["_n"]
-        out[tuple(r[b] for b in by)] = Moments(float(r["_n"]), mean, c)
-    return out
+    group = (F.col(by) if by else F.lit(None)).cast("long").alias("_group")
+    rows = df.dropna(subset=list(cols)).select(group, *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
+
+    def merged(key: tuple, parts: pa.Table) -> pa.Table:
+        total = Moments.empty(k)
+        for n, *values in parts.column("moments").to_pylist():
+            total = total.merge(Moments(n, np.array(values[:k]), np.array(values[k:]).reshape(k, k)))
+        return pa.table({"_group": parts.column("_group")[:1], "moments": [[total.n, *total.mean, *total.comoment.ravel()]]})
+
+    whole = partial_moments(rows, k).groupBy("_group").applyInArrow(merged, "_group long, moments array<double>")
+    return {r[0]: Moments(r[1][0], np.array(r[1][1 : k + 1]), np.array(r[1][k + 1 :]).reshape(k, k)) for r in whole.collect()}
 
 
 def linear_prediction(coefs: dict[str, float], terms: tuple[str, ...]) -> Column:
@@ -101,7 +117,7 @@ def solve_linear(m: Moments, terms: tuple[str, ...]) -> dict[str, float]:
 def fit_score_model(features: DataFrame, target_week: int | None = None) -> tuple[dict[str, float], int]:
     """Minimum-norm OLS of the next adjusted score; returns coefficients and row count."""
     cols = SCORE_TERMS + ("score_adj",)
-    m = collect_moments(score_training_rows(features, target_week), cols).get((), Moments.empty(len(cols)))
+    m = collect_moments(score_training_rows(features, target_week), cols).get(None, Moments.empty(len(cols)))
     if m.n == 0:
         raise ValueError("no training rows for the score model")
     return solve_linear(m, SCORE_TERMS), int(m.n)
@@ -129,14 +145,14 @@ def forecast_scores(serving: DataFrame, coefs: dict[str, float], target_week: in
 def backtest_folds(features: DataFrame, start_index: int = 2) -> tuple[list[int], dict[int, tuple[dict[str, float], int]]]:
     """Rolling-origin folds: for each distinct week from the third, the fit on earlier weeks."""
     cols = SCORE_TERMS + ("score_adj",)
-    per_week = collect_moments(score_training_rows(features), cols, ("week",))
-    weeks = sorted(k[0] for k in per_week)
+    per_week = collect_moments(score_training_rows(features), cols, "week")
+    weeks = sorted(per_week)
     folds = {}
     acc = Moments.empty(len(cols))
     for i, w in enumerate(weeks):
         if i >= start_index and acc.n > 0:
             folds[w] = (solve_linear(acc, SCORE_TERMS), int(acc.n))
-        acc = acc.merge(per_week[(w,)])
+        acc = acc.merge(per_week[w])
     return weeks, folds
 
 
@@ -208,7 +224,7 @@ def ols_summary(features: DataFrame) -> DataFrame:
     """OLS on the tree feature rows with standard errors, t statistics, p-values and R squared."""
     rows = features.filter(F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull() & F.col("lag_3").isNotNull())
     cols = OLS_TERMS + ("score_adj",)
-    m = collect_moments(rows, cols)[()]
+    m = collect_moments(rows, cols)[None]
     p = len(OLS_TERMS)
     sxx, sxy, syy = m.comoment[:p, :p], m.comoment[:p, p], m.comoment[p, p]
     inv = np.linalg.pinv(sxx, rcond=1e-10, hermitian=True)
@@ -242,12 +258,12 @@ def kfold_linear(features: DataFrame, k: int = 5, seed: int = 1001) -> DataFrame
     fold = F.pmod(F.xxhash64(F.lit(seed), "athlete_id", "event", "meet_id", "week", "score_adj"), F.lit(k)).cast("int")
     rows = rows.withColumn("fold", fold)
     cols = terms + ("score_adj",)
-    per_fold = collect_moments(rows, cols, ("fold",))
+    per_fold = collect_moments(rows, cols, "fold")
     table_rows = []
     for f in range(k):
         train = Moments.empty(len(cols))
         for g, m in per_fold.items():
-            if g[0] != f:
+            if g != f:
                 train = train.merge(m)
         if train.n == 0:
             continue

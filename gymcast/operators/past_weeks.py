@@ -82,11 +82,11 @@ def score_forecasts(features: DataFrame, series: DataFrame, weeks: Sequence[int]
     A week without earlier training rows has none. All fits come from one aggregate of ``features``.
     """
     columns = (*models.SCORE_TERMS, "score_adj")
-    per_week = models.collect_moments(models.score_training_rows(features), columns, ("week",))
+    per_week = models.collect_moments(models.score_training_rows(features), columns, "week")
     fits = {}
     for target in weeks:
         past = Moments.empty(len(columns))
-        for (week,), moments in sorted(per_week.items()):
+        for week, moments in sorted(per_week.items()):
             past = past.merge(moments) if week < target else past
         if past.n:
             fits[target] = models.solve_linear(past, models.SCORE_TERMS)

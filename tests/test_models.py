@@ -253,3 +253,16 @@ def test_random_search_is_repeatable_and_ranked(spark):
     assert first.equals(again)
     best = first.sort_values("rank").iloc[0]
     assert best["cv_rmse"] == first["cv_rmse"].min()
+
+
+def test_moments_of_each_week(spark):
+    """Moments gathered over several tasks equal those of all rows; rows with a null don't count."""
+    x = np.random.default_rng(3).normal(1000.0, 0.01, (60, 2))
+    rows = [(i % 3, *map(float, v)) for i, v in enumerate(x)]
+    df = spark.createDataFrame([*rows, (1, None, 1.0)], "week int, a double, b double").repartition(5)
+    found = models.collect_moments(df, ("a", "b"), "week")
+    assert sorted(found) == [0, 1, 2]
+    for group, m in [*found.items(), (None, models.collect_moments(df, ("a", "b"))[None])]:
+        part = x if group is None else x[group::3]
+        assert m.n == len(part) and m.mean == pytest.approx(part.mean(axis=0))
+        assert m.comoment == pytest.approx(np.cov(part.T, bias=True) * len(part), rel=1e-6)
