@@ -33,7 +33,7 @@ def series_before(spark: SparkSession, root: str) -> DataFrame:
 
     def build() -> DataFrame:
         weeks = sorted(r.target_week for r in _target_weeks(spark, root).collect() if r.target_week is not None)
-        return past_weeks.series_before(scores.clean_rows(spark, root), weeks)
+        return past_weeks.series_before(scores.clean_rows_by_athlete(spark, root), weeks)
 
     return staged(spark, root, "series_before", ("meet_scores", "home_factors", "lineup_scenarios"), build)
 
