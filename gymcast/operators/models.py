@@ -286,8 +286,12 @@ def kfold_linear(features: DataFrame, k: int = 5, seed: int = 1001) -> DataFrame
 
 
 def compressed_panel(panel: DataFrame) -> list[tuple[int, float, int, int, int]]:
-    """Distinct (week, prior_rate, competed_last, competed) with counts; bounded by season length."""
-    rows = panel.groupBy("week", "prior_rate", "competed_last", "competed").agg(F.count("*").alias("n"))
+    """Distinct (week, prior_rate, competed_last, competed) with counts; bounded by season length.
+
+    A panel with a column ``n`` stands for that many rows each.
+    """
+    n = F.sum("n") if "n" in panel.columns else F.count("*")
+    rows = panel.groupBy("week", "prior_rate", "competed_last", "competed").agg(n.alias("n"))
     return [(int(r[0]), float(r[1]), int(r[2]), int(r[3]), int(r[4])) for r in rows.collect()]
 
 

@@ -73,6 +73,13 @@ def participation_panel(grid: DataFrame) -> DataFrame:
     return attendance_panel(grid_attendance(grid))
 
 
+def _with_team_weeks(series: DataFrame) -> DataFrame:
+    """Adds ``_active``: the weeks in which anyone of the team competed; null if there are none."""
+    active = series.select("team", F.explode("weeks").alias("week")).distinct()
+    teams = active.groupBy(F.col("team").alias("_team")).agg(F.collect_set("week").alias("_active"))
+    return series.join(teams, F.col("team").eqNullSafe(F.col("_team")), "left")
+
+
 def attendance_panel(series: DataFrame) -> DataFrame:
     """Per athlete, event and week: team activity, earlier participation counts and rate, last week's flag.
 
@@ -80,16 +87,29 @@ def attendance_panel(series: DataFrame) -> DataFrame:
     series is joined. That join is null-safe; adaptive execution broadcasts the teams when they are few or
     splits a hot team's partition.
     """
-    active = series.select("team", F.explode("weeks").alias("week")).distinct()
-    teams = active.groupBy(F.col("team").alias("_team")).agg(F.collect_set("week").alias("_active"))
-    joined = series.join(teams, F.col("team").eqNullSafe(F.col("_team")), "left")
-    cells = joined.select("*", F.explode(F.sequence(F.lit(1), "last")).alias("week"))
+    return _panel_cells(_with_team_weeks(series), "athlete_id", "event")
+
+
+def panel_counts(series: DataFrame) -> DataFrame:
+    """How many rows of the panel share a week, a rate, last week's flag and an outcome, in ``n``.
+
+    Series with the same weeks, in teams with the same weeks, have the same rows. They are counted before they
+    are spread over the weeks, so the panel itself is never made.
+    """
+    weeks = [F.sort_array(c).alias(c) for c in ("weeks", "_active")]
+    alike = _with_team_weeks(series).groupBy(*weeks, "last").agg(F.count("*").alias("n"))
+    return _panel_cells(alike, "n").groupBy("week", "prior_rate", "competed_last", "competed").agg(F.sum("n").alias("n"))
+
+
+def _panel_cells(series: DataFrame, *keys: str) -> DataFrame:
+    """One row per series and week, with the columns ``keys`` of the series."""
+    cells = series.select("*", F.explode(F.sequence(F.lit(1), "last")).alias("week"))
 
     def earlier(weeks: str) -> F.Column:
         return F.size(F.filter(weeks, lambda w: w < F.col("week"))).cast("long")
 
     panel = cells.select(
-        "athlete_id", "event", "week", F.array_contains("weeks", F.col("week")).cast("int").alias("competed"),
+        *keys, "week", F.array_contains("weeks", F.col("week")).cast("int").alias("competed"),
         F.coalesce(F.array_contains("_active", F.col("week")), F.lit(False)).cast("int").alias("team_competed"),
         earlier("weeks").alias("prior_weeks"),
         F.when(F.col("_active").isNull(), F.lit(0)).otherwise(earlier("_active")).cast("long").alias("prior_team_weeks"),
@@ -100,7 +120,7 @@ def attendance_panel(series: DataFrame) -> DataFrame:
         F.lit(0.0),
     )
     return panel.select(
-        "athlete_id", "event", "week", "competed", "team_competed", "prior_weeks",
+        *keys, "week", "competed", "team_competed", "prior_weeks",
         "prior_team_weeks", rate.alias("prior_rate"), "competed_last",
     )
 

@@ -54,9 +54,8 @@ def collect_scores(spark: SparkSession, root: str, out: str | None = None) -> Da
 def clean_scores_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Write roster, long table (null scores kept), adjusted scores and the undated quarantine."""
     raw = tables.meet_scores(spark, root)
-    current = cleaning.current_scores(raw)
     _write(cleaning.distinct_roster(raw), f"{out}/roster")
-    _write(cleaning.undated_scores(current), f"{out}/quarantine_dates")
+    _write(scores.quarantined_dates(spark, root), f"{out}/quarantine_dates")
     long = scores.long_rows(spark, root)
     _write(long, f"{out}/scores_long", "week")
     adjusted = scores.clean_rows(spark, root)
@@ -120,7 +119,7 @@ def season_training(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or f"{shared_dir(spark)}/training/{uuid.uuid4().hex[:12]}"
     feats = model_jobs.feature_rows(spark, root)
-    panel = model_jobs.panel_rows(spark, root)
+    panel = model_jobs.panel_counts(spark, root)
     _, folds = models.backtest_folds(feats)
     _write(models.fold_coefficients(spark, folds), f"{out}/score_fold_coefficients")
     _write(models.backtest_predictions(feats, folds), f"{out}/score_backtest_predictions", "week")

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gymcast.operators import participation, venue
+from gymcast.operators import models, participation, venue
+from gymcast.plans import scores
 from gymcast.sources.collections import latest_per_key, merge_into_store, read_store
 from gymcast.sources.tables import meet_scores
 from gymcast.streaming.collections import ingest_available
@@ -150,3 +151,10 @@ def test_streams_go_on_after_merges(spark, small_root):
     # A new checkpoint reads all files again, into the same store.
     add(4)
     assert same(ingest_available(spark, source, store, checkpoint + "-2"), 5)
+
+
+def test_panel_counts_are_those_of_the_panel(spark, small_root):
+    series = participation.attendance(scores.clean_rows(spark, small_root))
+    panel, counts = participation.attendance_panel(series), participation.panel_counts(series)
+    assert counts.count() < panel.count() / 10
+    assert sorted(models.compressed_panel(panel)) == sorted(models.compressed_panel(counts))
