@@ -71,22 +71,23 @@ def variance_curve(moments: DataFrame) -> DataFrame:
     return per_event.unionByName(composite)
 
 
+def median_of(values: str, n: str) -> F.Column:
+    """The median of a sorted array of ``n`` numbers."""
+    return (F.get(values, F.floor((F.col(n) - 1) / 2).cast("int")) + F.get(values, F.floor(F.col(n) / 2).cast("int"))) / 2
+
+
 def robust_variance(clean: DataFrame, target_week: int | None = None) -> DataFrame:
     """(MAD / 0.6745)^2 per series with at least three scores, floored at 0.0001.
 
-    Medians are exact: a first aggregate finds each series' median, a join brings it back
-    to the rows, and a second aggregate takes the median absolute deviation.
+    Medians are exact. The scores of a series, a season's at most, are gathered once, and both medians are
+    taken from them.
     """
-    rows = _scored(clean, target_week).select(*SERIES, "score_adj")
-    med = rows.groupBy(*SERIES).agg(F.median("score_adj").alias("med"), F.count("*").alias("n")).filter(
-        F.col("n") >= MIN_SERIES_SCORES
-    )
-    dev = rows.join(med, list(SERIES)).groupBy(*SERIES).agg(
-        F.first("n").alias("n"),
-        F.median(F.abs(F.col("score_adj") - F.col("med"))).alias("mad"),
-    )
-    variance = F.greatest(F.pow(F.col("mad") / F.lit(MAD_TO_SIGMA), F.lit(2.0)), F.lit(VARIANCE_FLOOR))
-    return dev.select(*SERIES, "n", variance.alias("variance"))
+    series = _scored(clean, target_week).groupBy(*SERIES).agg(F.array_sort(F.collect_list("score_adj")).alias("scores"))
+    known = series.withColumn("n", F.size("scores").cast("long")).filter(F.col("n") >= MIN_SERIES_SCORES)
+    centred = known.withColumn("_median", median_of("scores", "n"))
+    off = centred.withColumn("_off", F.array_sort(F.transform("scores", lambda x: F.abs(x - F.col("_median")))))
+    variance = F.greatest(F.pow(median_of("_off", "n") / F.lit(MAD_TO_SIGMA), F.lit(2.0)), F.lit(VARIANCE_FLOOR))
+    return off.select(*SERIES, "n", variance.alias("variance"))
 
 
 def series_max(clean: DataFrame, target_week: int | None = None) -> DataFrame:

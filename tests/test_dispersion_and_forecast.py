@@ -128,3 +128,13 @@ def test_no_target_weeks_give_an_empty_table_that_can_be_written(spark, tmp_path
     path = str(tmp_path / "series")
     past_weeks.series_before(clean, []).write.parquet(path)
     assert spark.read.parquet(path).count() == 0
+
+
+def test_robust_variance_groups_the_scores_once(spark):
+    clean = spark.createDataFrame(
+        [(1, "VT", 1, s) for s in (9.8, 9.85, 9.9, 9.0)] + [(2, "VT", 1, s) for s in (9.5, 9.5, 9.5)] + [(3, "VT", 1, 9.0), (3, "VT", 2, 9.1)],
+        "athlete_id long, event string, week int, score_adj double",
+    )
+    found = uncertainty.robust_variance(clean)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.athlete_id: (r.n, round(r.variance, 6)) for r in found.collect()} == {1: (4, 0.005495), 2: (3, 0.0001)}
