@@ -75,7 +75,7 @@ def model_store(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGE
     clean = scores.clean_rows(spark, root)
     score_coefs = load_model(spark, folder, "score_model")
     prob_coefs = load_model(spark, folder, "participation_model")
-    preds = models.forecast_scores(feature_ops.next_week_features(clean, target_week), score_coefs, target_week)
+    preds = models.forecast_scores(feature_ops.next_week_features(scores.clean_rows_by_athlete(spark, root), target_week), score_coefs, target_week)
     probs = models.forecast_participation(
         participation_ops.next_participation_features(clean, target_week), prob_coefs, target_week
     )
@@ -86,7 +86,7 @@ def model_store(spark: SparkSession, root: str, target_week: int = DEFAULT_TARGE
 
 def mixed_intercept(spark: SparkSession, root: str, before_week: int | None = None) -> DataFrame:
     """REML random-intercept estimates (optionally on weeks before ``before_week``)."""
-    rows = mixed.design_rows(scores.clean_rows(spark, root), before_week=before_week)
+    rows = mixed.design_rows(scores.stored_clean_rows(spark, root), before_week=before_week)
     return mixed.estimates_table(spark, mixed.fit_random_intercept(rows))
 
 
@@ -105,7 +105,7 @@ def athlete_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def team_effects(spark: SparkSession, root: str) -> DataFrame:
     """Each team's difference from the average score, beside its athletes' own levels and the meet days."""
-    return mixed.team_effects(scores.clean_rows(spark, root), meets=True)[1]
+    return mixed.team_effects(scores.stored_clean_rows(spark, root), meets=True)[1]
 
 
 def compare_models(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
@@ -141,11 +141,11 @@ def stream_score_collections(spark: SparkSession, root: str) -> DataFrame:
 def mixed_nested(spark: SparkSession, root: str, grouping: str = "athlete") -> DataFrame:
     """Nested mixed model: a per-athlete (or per-series) intercept with meets nested inside."""
     group = ("athlete_id",) if grouping == "athlete" else ("athlete_id", "event")
-    rows = mixed.design_rows(scores.clean_rows(spark, root), group)
+    rows = mixed.design_rows(scores.stored_clean_rows(spark, root), group)
     return mixed.nested_table(spark, mixed.nested_model(rows, group), grouping)
 
 
 def backtest_mixed(spark: SparkSession, root: str) -> DataFrame:
     """Rolling backtest of the nested model (maximum likelihood) from the fourth week."""
-    rows = mixed.design_rows(scores.clean_rows(spark, root))
+    rows = mixed.design_rows(scores.stored_clean_rows(spark, root))
     return mixed.backtest_nested(rows)

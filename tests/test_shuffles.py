@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gymcast.operators import cleaning
+from gymcast.operators import cleaning, mixed
 from gymcast.plans import scores
 from gymcast.sources import tables
 
@@ -38,3 +38,13 @@ def test_placed_rows_are_the_current_ones(spark):
     assert placed.columns == wanted.columns
     assert sorted(map(str, placed.collect())) == sorted(map(str, wanted.collect()))
     assert placed.count() == 4
+
+
+def test_repeated_fits_read_an_athletes_scores_where_they_lie(spark, small_root):
+    clean = scores.stored_clean_rows(spark, small_root)
+    assert clean.exceptAll(scores.clean_rows(spark, small_root)).count() == 0
+    assert clean.count() == scores.clean_rows(spark, small_root).count()
+    for group in (("athlete_id",), ("team", "athlete_id")):
+        meets = mixed.meet_sums(mixed.centred_design(mixed.design_rows(clean, group), 9.0, 5.0), group)
+        plan = _plan(mixed.group_rows(mixed.size_sums(meets, group), group))
+        assert plan.count("Exchange") == plan.count("BroadcastExchange")
