@@ -26,16 +26,6 @@ def _events_array() -> F.Column:
     return F.array(*[F.lit(e) for e in EVENTS])
 
 
-def competed_triples(clean: DataFrame) -> DataFrame:
-    """Distinct (athlete_id, event, week) with a clean row in a season week (week >= 1)."""
-    return (
-        clean.filter(F.col("week") >= 1)
-        .select("athlete_id", "event", "week")
-        .distinct()
-        .withColumn("competed", F.lit(1))
-    )
-
-
 def attendance(clean: DataFrame) -> DataFrame:
     """One row per athlete and event: the team, the season weeks with a score and the last week of the clean rows.
 

@@ -102,19 +102,31 @@ def _weeks_of(mask: str, before: str) -> Column:
     return F.bit_count(F.expr(f"{mask} & (shiftleft(1L, {before} - 1) - 1)"))
 
 
-def attendance_before(clean: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """Per target week and athlete seen before it: the weeks competed on each event, and those of their team, as bit masks."""
-    days = clean.groupBy("athlete_id", "week").agg(F.min("team").alias("team"), *[F.max(F.col("event") == e).alias(e) for e in EVENTS])
-    bits = [F.bit_or(F.expr(f"if(week >= 1 and {e}, shiftleft(1L, week - 1), 0L)")).alias(e) for e in EVENTS]
-    athletes = days.select("*", F.explode(_later(weeks)).alias("target_week")).groupBy("target_week", "athlete_id").agg(F.min("team").alias("team"), *bits)
-    teams = athletes.groupBy("target_week", "team").agg(F.bit_or(F.expr(" | ".join(EVENTS))).alias("team_weeks"))
+def attendance_before(clean: DataFrame, weeks: Sequence[int], outcome: bool = False) -> DataFrame:
+    """Per target week and athlete seen before it: the weeks competed on each event, and those of their team, as bit masks.
+
+    The scores are shuffled once, by athlete, and every target week reads the part of an athlete's season before it.
+    ``outcome`` adds whether they ``competed`` in the target week itself, by which forecasts can be judged.
+    """
+    rows = clean.select("athlete_id", "team", "event", "week").repartition("athlete_id")
+    bits = [F.bit_or(F.expr(f"if(event = '{e}' and week between 1 and 64, shiftleft(1L, week - 1), 0L)")).alias(e) for e in EVENTS]
+    seasons = rows.groupBy("athlete_id").agg(F.collect_set(F.struct("week", "team")).alias("seen"), F.min("week").alias("week"), *bits)
+    team = F.array_min(F.filter("seen", lambda s: s["week"] < F.col("target_week"))["team"])
+    athletes = seasons.select("*", F.explode(_later(weeks)).alias("target_week")).select("target_week", "athlete_id", team.alias("team"), *EVENTS)
+    before = "if(target_week > 64, -1L, shiftleft(1L, greatest(target_week, 1) - 1) - 1)"
+    teams = athletes.groupBy("target_week", "team").agg(F.bit_or(F.expr(f"({' | '.join(EVENTS)}) & {before}")).alias("team_weeks"))
     same = (F.col("a.target_week") == F.col("t.target_week")) & F.col("a.team").eqNullSafe(F.col("t.team"))
-    events = F.inline(F.array(*[F.struct(F.lit(e).alias("event"), F.col(f"a.{e}").alias("weeks")) for e in EVENTS]))
-    return athletes.alias("a").join(teams.alias("t"), same).select("a.target_week", "a.athlete_id", "t.team_weeks", events)
+    events = F.inline(F.array(*[F.struct(F.lit(e).alias("event"), F.col(f"a.{e}").alias("season")) for e in EVENTS]))
+    cells = athletes.alias("a").join(teams.alias("t"), same).select("a.target_week", "a.athlete_id", "t.team_weeks", events)
+    competed = [F.expr("shiftright(season, target_week - 1) & 1 = 1").alias("competed")] if outcome else []
+    return cells.select("target_week", "athlete_id", "team_weeks", "event", F.expr(f"season & {before}").alias("weeks"), *competed)
 
 
 def participation_forecasts(clean: DataFrame, attendance: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """The chance of each athlete to compete on each event of the target weeks, by the model fitted on the weeks before."""
+    """The chance of each athlete to compete on each event of the target weeks, by the model fitted on the weeks before.
+
+    The outcome is kept if ``attendance`` has it.
+    """
     seen = sorted(r.week for r in clean.select("week").distinct().collect())
     last = {w: max([s for s in seen if 1 <= s < w], default=0) for w in weeks}
     latest = F.broadcast(clean.sparkSession.createDataFrame([(int(w), int(v)) for w, v in last.items()], "target_week int, last_week int"))
@@ -132,13 +144,14 @@ def participation_forecasts(clean: DataFrame, attendance: DataFrame, weeks: Sequ
         rows.setdefault(target, []).append(cell)
     fits = {target: models.fit_participation(sorted(found)) for target, found in rows.items()}
 
+    outcome = [c for c in ("competed",) if c in attendance.columns]
     serving = known.select(
-        "target_week", "athlete_id", "event", F.col("target_week").alias("week"),
+        "target_week", "athlete_id", "event", *outcome, F.col("target_week").alias("week"),
         F.when(F.col("target_week") > 1, F.bit_count("weeks") / (F.col("target_week") - 1)).otherwise(0.0).alias("prior_rate"),
         F.expr("if(last_week > 0, cast(shiftright(weeks, last_week - 1) & 1 as int), 0)").alias("competed_last"),
     )
     serving, z = _with_fits(serving, fits, models.PARTICIPATION_TERMS)
-    return serving.select("week", *SERIES, (1 / (1 + F.exp(-z))).alias("pred_prob"))
+    return serving.select("week", *SERIES, (1 / (1 + F.exp(-z))).alias("pred_prob"), *outcome)
 
 
 def priced_candidates(scores: DataFrame, chances: DataFrame, prices: DataFrame, dated: DataFrame) -> DataFrame:

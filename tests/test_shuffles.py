@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gymcast.operators import cleaning, mixed
+from gymcast.operators import cleaning, mixed, past_weeks
 from gymcast.plans import scores
 from gymcast.sources import tables
 
@@ -48,3 +48,17 @@ def test_repeated_fits_read_an_athletes_scores_where_they_lie(spark, small_root)
         meets = mixed.meet_sums(mixed.centred_design(mixed.design_rows(clean, group), 9.0, 5.0), group)
         plan = _plan(mixed.group_rows(mixed.size_sums(meets, group), group))
         assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
+def test_seasons_are_gathered_before_they_are_spread_over_target_weeks(spark):
+    # Made-up scores: athlete 2 changes team, athlete 3 competes for nobody, and week 9 is after every target.
+    rows = [(1, "Alder", "VT", 1), (1, "Alder", "UB", 3), (2, "Birch", "VT", 2), (2, "Alder", "VT", 4), (3, None, "VT", 4), (3, None, "FX", 9)]
+    clean = spark.createDataFrame(rows, "athlete_id long, team string, event string, week int")
+    got = past_weeks.attendance_before(clean, [3, 5], outcome=True)
+    plan = _plan(got)
+    assert "Generate explode" not in plan.split("REPARTITION_BY_COL")[-1]
+    found = {(r.target_week, r.athlete_id, r.event): (r.weeks, r.team_weeks, r.competed) for r in got.collect()}
+    assert len(found) == 5 * 5
+    assert found[3, 1, "VT"] == (0b1, 0b1, False) and found[3, 1, "UB"] == (0, 0b1, True)
+    assert found[3, 2, "VT"] == (0b10, 0b10, False) and found[5, 2, "VT"] == (0b1010, 0b1111, False)
+    assert found[5, 1, "UB"] == (0b100, 0b1111, False) and found[5, 3, "FX"] == (0, 0b1000, False)
