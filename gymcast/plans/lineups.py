@@ -1,7 +1,8 @@
 """Lineup jobs over a table folder: stand-in candidates, boosts, the board and the lineups.
 
 The target weeks are those of the lineup scenarios. What each series had shown before each of them
-(its mean, best score and robust variance) comes from one pass over the scores.
+(its mean, best score and robust variance) comes from one pass over the scores. Form, participation and the
+variance curve all read an athlete's scores from one stage, which holds them together.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymcast.config import APPARATUS
-from gymcast.operators import lineups, participation, past_weeks
+from gymcast.operators import lineups, participation, past_weeks, uncertainty
 from gymcast.plans import pricing as pricing_jobs
 from gymcast.plans import scores
 from gymcast.plans.staging import staged
@@ -33,7 +34,7 @@ def series_before(spark: SparkSession, root: str) -> DataFrame:
 
     def build() -> DataFrame:
         weeks = sorted(r.target_week for r in _target_weeks(spark, root).collect() if r.target_week is not None)
-        return past_weeks.series_before(scores.clean_rows_by_athlete(spark, root), weeks)
+        return past_weeks.series_before(scores.stored_clean_rows(spark, root), weeks)
 
     return staged(spark, root, "series_before", ("meet_scores", "home_factors", "lineup_scenarios"), build)
 
@@ -42,7 +43,7 @@ def stand_in_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates per scenario league and week from form, participation and price (staged)."""
 
     def build() -> DataFrame:
-        clean = scores.clean_rows(spark, root)
+        clean = scores.stored_clean_rows(spark, root)
         return lineups.stand_in_candidates(
             _targets(spark, root),
             scores.distinct_roster(spark, root),
@@ -54,6 +55,10 @@ def stand_in_candidates(spark: SparkSession, root: str) -> DataFrame:
     return staged(spark, root, "stand_in_candidates", ALL_INPUTS, build)
 
 
+def _variance_curve(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.variance_curve(uncertainty.series_moments(scores.stored_clean_rows(spark, root)))
+
+
 def _kept(spark: SparkSession, root: str) -> DataFrame:
     return lineups.exclude_byes(
         stand_in_candidates(spark, root), pricing_jobs.team_status(spark, root), tables.team_aliases(spark, root)
@@ -79,12 +84,12 @@ def home_boost(spark: SparkSession, root: str) -> DataFrame:
 
 def best_of_two_boost(spark: SparkSession, root: str) -> DataFrame:
     """Beta shapes and the best-of-two gain of every stand-in candidate."""
-    return lineups.best_of_two_boost(stand_in_candidates(spark, root), scores.variance_curve(spark, root))
+    return lineups.best_of_two_boost(stand_in_candidates(spark, root), _variance_curve(spark, root))
 
 
 def _with_boosts(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
-        return lineups.double_header_boost(_home(spark, root), scores.variance_curve(spark, root), series_before(spark, root))
+        return lineups.double_header_boost(_home(spark, root), _variance_curve(spark, root), series_before(spark, root))
 
     return staged(spark, root, "boosted_candidates", ALL_INPUTS, build)
 

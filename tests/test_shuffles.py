@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gymcast.operators import cleaning, mixed, past_weeks
+from gymcast.operators import cleaning, mixed, participation, past_weeks
 from gymcast.plans import scores
 from gymcast.sources import tables
 
@@ -62,3 +62,16 @@ def test_seasons_are_gathered_before_they_are_spread_over_target_weeks(spark):
     assert found[3, 1, "VT"] == (0b1, 0b1, False) and found[3, 1, "UB"] == (0, 0b1, True)
     assert found[3, 2, "VT"] == (0b10, 0b10, False) and found[5, 2, "VT"] == (0b1010, 0b1111, False)
     assert found[5, 1, "UB"] == (0b100, 0b1111, False) and found[5, 3, "FX"] == (0, 0b1000, False)
+
+
+def test_lineup_inputs_read_an_athletes_scores_where_they_lie(spark, small_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = scores.stored_clean_rows(spark, small_root)
+        weeks = spark.createDataFrame([(3,), (5,)], "target_week int")
+        form = _plan(past_weeks.series_before(clean, [3, 5]))
+        chances = _plan(participation.next_participation_features_for(clean, weeks))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert form.count("Exchange") == form.count("BroadcastExchange")
+    assert "hashpartitioning(athlete_id" not in chances
