@@ -32,10 +32,6 @@ LINEUP_SCHEMA = (
 )
 
 
-def _events() -> F.Column:
-    return F.array(*[F.lit(e) for e in APPARATUS])
-
-
 def roster_identity(roster: DataFrame) -> DataFrame:
     """One row per (league, athlete_id): the smallest name and the smallest team."""
     return roster.groupBy("league", "athlete_id").agg(F.min("name").alias("name"), F.min("team").alias("team"))
@@ -57,10 +53,9 @@ def stand_in_candidates(
 
     ``targets`` holds distinct (league, week); ``form`` and ``participation`` are serving
     features keyed by (target_week, athlete_id, event). Rows missing any input are absent.
+    Athletes meet their prices before they are spread over the weeks, so that only priced ones are.
     """
-    base = targets.join(roster_identity(roster), "league").select(
-        "league", "week", "athlete_id", "name", "team", F.explode(_events()).alias("event")
-    )
+    priced = roster_identity(roster).join(prices.filter(F.col("event").isin(*APPARATUS)), ["league", "athlete_id"])
     f = form.select(
         F.col("target_week").alias("week"), "athlete_id", "event", F.col("prior_mean").alias("pred_score")
     )
@@ -68,9 +63,9 @@ def stand_in_candidates(
         F.col("target_week").alias("week"), "athlete_id", "event", F.col("prior_rate").alias("pred_prob")
     )
     return (
-        base.join(f, ["week", "athlete_id", "event"])
+        priced.join(targets, "league")
+        .join(f, ["week", "athlete_id", "event"])
         .join(p, ["week", "athlete_id", "event"])
-        .join(prices, ["league", "athlete_id", "event"])
         .select(*KEY, "name", "team", "pred_score", "pred_prob", "price")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gymcast.operators import cleaning, mixed, participation, past_weeks
+from gymcast.operators import cleaning, lineups, mixed, participation, past_weeks
 from gymcast.plans import scores
 from gymcast.sources import tables
 
@@ -75,3 +75,14 @@ def test_lineup_inputs_read_an_athletes_scores_where_they_lie(spark, small_root)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert form.count("Exchange") == form.count("BroadcastExchange")
     assert "hashpartitioning(athlete_id" not in chances
+
+
+def test_candidates_are_athletes_with_every_input(spark):
+    # Made-up athletes: 2 has no price on the vault, 3 no form, and 4 is in a league without a target week.
+    targets = spark.createDataFrame([("North", 3), ("North", 5)], "league string, week int")
+    roster = spark.createDataFrame([("North" if a < 4 else "South", a, n, "Alder") for a in (1, 2, 3, 4) for n in ("Zoe", "Ada")], "league string, athlete_id long, name string, team string")
+    form = spark.createDataFrame([(w, a, "VT", 9.5) for w in (3, 5) for a in (1, 2, 4)], "target_week int, athlete_id long, event string, prior_mean double")
+    chance = spark.createDataFrame([(w, a, "VT", 0.5) for w in (3, 5) for a in (1, 2, 3, 4)], "target_week int, athlete_id long, event string, prior_rate double")
+    prices = spark.createDataFrame([("North", 1, "VT", 1500.0), ("North", 1, "AA", 9.0), ("North", 2, "UB", 9.0), ("North", 3, "VT", 9.0), ("South", 4, "VT", 9.0)], "league string, athlete_id long, event string, price double")
+    got = lineups.stand_in_candidates(targets, roster, form, chance, prices)
+    assert sorted(map(tuple, got.collect())) == [("North", w, 1, "VT", "Ada", "Alder", 9.5, 0.5, 1500.0) for w in (3, 5)]
